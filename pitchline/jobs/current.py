@@ -71,3 +71,61 @@ def current_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state table with its declared types (``id`` BIGINT, kickoff without zone)."""
     return conform(read_current(spark, tables_dir))
 
+
+
+# DuckDB statements stating what the jobs above return, over the landed tables registered as
+# views under their own names. Tests compare each job with its statement.
+
+_STATUS_SQL = "CASE state_id WHEN 1 THEN 'Scheduled' WHEN 2 THEN 'Ongoing' WHEN 3 THEN 'Completed' ELSE 'Unknown' END"
+
+ENRICH_MATCHES_SQL = f"""
+SELECT m.venue_id, m.league_id, m.id, m.sport_id, m.season_id, m.stage_id, m.group_id, m.aggregate_id, m.round_id,
+  m.state_id, m.name, m.starting_at, m.result_info, m.leg, m.details, m.length, m.placeholder, m.has_odds,
+  m.has_premium_odds, m.starting_at_timestamp, {_STATUS_SQL} AS match_status, l.avg_match_length, v.total_matches
+FROM matches_current m
+LEFT JOIN (SELECT league_id, avg(length) AS avg_match_length FROM matches_current GROUP BY league_id) l ON m.league_id = l.league_id
+LEFT JOIN (SELECT venue_id, count(*) AS total_matches FROM matches_current GROUP BY venue_id) v ON m.venue_id = v.venue_id"""
+
+MATCH_STATUS_SQL = f"SELECT id, state_id, {_STATUS_SQL} AS match_status FROM matches_current"
+
+LEAGUE_AVG_LENGTH_SQL = "SELECT league_id, avg(length) AS avg_match_length FROM matches_current GROUP BY league_id"
+
+VENUE_MATCH_COUNT_SQL = "SELECT venue_id, count(*) AS total_matches FROM matches_current GROUP BY venue_id"
+
+JOIN_LEAGUE_AVG_SQL = """
+SELECT m.league_id, m.id, m.sport_id, m.season_id, m.stage_id, m.group_id, m.aggregate_id, m.round_id, m.state_id,
+  m.venue_id, m.name, m.starting_at, m.result_info, m.leg, m.details, m.length, m.placeholder, m.has_odds,
+  m.has_premium_odds, m.starting_at_timestamp, l.avg_match_length
+FROM matches_current m
+LEFT JOIN (SELECT league_id, avg(length) AS avg_match_length FROM matches_current GROUP BY league_id) l ON m.league_id = l.league_id"""
+
+JOIN_VENUE_COUNT_SQL = """
+SELECT m.venue_id, m.id, m.sport_id, m.league_id, m.season_id, m.stage_id, m.group_id, m.aggregate_id, m.round_id,
+  m.state_id, m.name, m.starting_at, m.result_info, m.leg, m.details, m.length, m.placeholder, m.has_odds,
+  m.has_premium_odds, m.starting_at_timestamp, v.total_matches
+FROM matches_current m
+LEFT JOIN (SELECT venue_id, count(*) AS total_matches FROM matches_current GROUP BY venue_id) v ON m.venue_id = v.venue_id"""
+
+STATUS_COUNTS_PER_LEAGUE_SQL = f"""
+SELECT league_id, {_STATUS_SQL} AS match_status, count(*) AS matches FROM matches_current GROUP BY 1, 2"""
+
+LEAGUE_SEASON_SUMMARY_SQL = """
+SELECT league_id, season_id, count(*) AS matches, avg(length) AS avg_match_length,
+  count(*) FILTER (WHERE state_id = 1) AS scheduled, count(*) FILTER (WHERE state_id = 2) AS ongoing,
+  count(*) FILTER (WHERE state_id = 3) AS completed,
+  count(*) FILTER (WHERE state_id IS NULL OR state_id NOT IN (1, 2, 3)) AS unknown
+FROM matches_current GROUP BY league_id, season_id"""
+
+VENUE_LOAD_TOP_SQL = """
+WITH c AS (SELECT venue_id, count(*) AS total_matches FROM matches_current WHERE venue_id IS NOT NULL GROUP BY venue_id),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY total_matches DESC, venue_id ASC) AS INTEGER) AS rank FROM c)
+SELECT r.rank, r.venue_id, v.name, v.city, r.total_matches FROM r LEFT JOIN venues v ON v.id = r.venue_id
+WHERE r.rank <= 10"""
+
+LEAGUE_SEASON_LOOKUP_SQL = f"""
+SELECT * FROM matches_current WHERE league_id = {LOOKUP_LEAGUE_ID} AND season_id = {LOOKUP_SEASON_ID}"""
+
+INGEST_TIME_RANGE_LOOKUP_SQL = f"""
+SELECT * FROM matches_current WHERE starting_at_timestamp >= {INGEST_FROM} AND starting_at_timestamp < {INGEST_TO}"""
+
+CURRENT_TABLE_SCAN_SQL = "SELECT * FROM matches_current"

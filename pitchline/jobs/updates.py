@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from pitchline.operators import enrich, history, monitoring, state, validation
-from pitchline.session import materialize
+from pitchline.session import materialize, run_folder
+from pitchline.sinks import files
 from pitchline.sources.tables import ParentKeys, read_current, read_updates
 
 _WIRE_TEXT = ["name", "result_info", "leg"]
@@ -52,11 +53,19 @@ def validate_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct update rows that fail a rule, with all their reasons."""
+    """The distinct update rows that fail a rule, with all their reasons (lazy)."""
     rejected = validation.rejected(validated_updates(spark, tables_dir))
     return monitoring.one_row_per_seq(rejected.select("seq", "id", "reasons"))
 
 
+def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every rejected update row with its reasons to a new quarantine table, and return
+    that table."""
+    folder = run_folder(spark, "quarantine")
+    files.write_new(quarantine_rows(spark, tables_dir), folder)
+    return spark.read.parquet(folder)
+
+
 def current_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state from the log alone: per id, the accepted row with the largest ``seq``."""
     return state.latest_per_match(validation.accepted(validated_updates(spark, tables_dir)))
@@ -97,10 +106,18 @@ def updates_to_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_matches(materialize(latest.drop("seq")))
 
 
-def merged_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``matches_current`` merged with the latest accepted update of each match (lazy)."""
-    accepted = validation.accepted(validated_updates(spark, tables_dir))
-    return state.merge_latest(read_current(spark, tables_dir), accepted, ["seq"])
+def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the latest accepted update of each match into ``matches_current`` and write the
+    result as a new snapshot; rejected rows go to a quarantine folder beside it.
+
+    The snapshot being read is never written: the new one gets its own folder.
+    """
+    folder = run_folder(spark, "merge_upsert")
+    validated = validated_updates(spark, tables_dir)
+    files.write_new(monitoring.one_row_per_seq(validation.rejected(validated).select("seq", "id", "reasons")), f"{folder}/quarantine")
+    merged = state.merge_latest(read_current(spark, tables_dir), validation.accepted(validated), ["seq"])
+    files.write_new(merged, f"{folder}/snapshot")
+    return spark.read.parquet(f"{folder}/snapshot")
 
 
 def daily_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +126,161 @@ def daily_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_status_history(read_current(spark, tables_dir), accepted)
 
 
+
+# DuckDB statements stating what the jobs above return, over the landed tables registered as
+# views under their own names. Tests compare each job with its statement.
+
+_KICKOFF_RE = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?))?"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?"
+)
+
+_CHECKED_SQL = f"""
+kicked AS (
+  SELECT *, CASE WHEN regexp_full_match(starting_at, '{_KICKOFF_RE}') THEN TRY_CAST(
+      regexp_extract(starting_at, '{_KICKOFF_RE}', 1) || ' ' ||
+      CASE WHEN regexp_extract(starting_at, '{_KICKOFF_RE}', 2) = '' THEN '00:00:00'
+           ELSE regexp_extract(starting_at, '{_KICKOFF_RE}', 2) END AS TIMESTAMP) END AS kickoff
+  FROM match_updates),
+checked AS (
+  SELECT seq, id, sport_id, league_id, season_id, stage_id, group_id, aggregate_id, round_id, state_id,
+    venue_id,
+    CASE WHEN name IS NULL OR length(rtrim(name, ' ')) <= 255 THEN substr(name, 1, 255) ELSE name END AS name,
+    kickoff AS starting_at,
+    CASE WHEN result_info IS NULL OR length(rtrim(result_info, ' ')) <= 100 THEN substr(result_info, 1, 100) ELSE result_info END AS result_info,
+    CASE WHEN leg IS NULL OR length(rtrim(leg, ' ')) <= 50 THEN substr(leg, 1, 50) ELSE leg END AS leg,
+    details, length, placeholder, has_odds, has_premium_odds, starting_at_timestamp,
+    list_filter([
+      CASE WHEN id IS NULL THEN 'null:id' END,
+      CASE WHEN sport_id IS NULL THEN 'null:sport_id' END,
+      CASE WHEN league_id IS NULL THEN 'null:league_id' END,
+      CASE WHEN season_id IS NULL THEN 'null:season_id' END,
+      CASE WHEN stage_id IS NULL THEN 'null:stage_id' END,
+      CASE WHEN round_id IS NULL THEN 'null:round_id' END,
+      CASE WHEN state_id IS NULL THEN 'null:state_id' END,
+      CASE WHEN venue_id IS NULL THEN 'null:venue_id' END,
+      CASE WHEN name IS NULL THEN 'null:name' END,
+      CASE WHEN leg IS NULL THEN 'null:leg' END,
+      CASE WHEN length IS NULL THEN 'null:length' END,
+      CASE WHEN placeholder IS NULL THEN 'null:placeholder' END,
+      CASE WHEN has_odds IS NULL THEN 'null:has_odds' END,
+      CASE WHEN has_premium_odds IS NULL THEN 'null:has_premium_odds' END,
+      CASE WHEN starting_at_timestamp IS NULL THEN 'null:starting_at_timestamp' END,
+      CASE WHEN starting_at IS NOT NULL AND kickoff IS NULL THEN 'kickoff' END,
+      CASE WHEN length(rtrim(name, ' ')) > 255 THEN 'length:name' END,
+      CASE WHEN length(rtrim(result_info, ' ')) > 100 THEN 'length:result_info' END,
+      CASE WHEN length(rtrim(leg, ' ')) > 50 THEN 'length:leg' END,
+      CASE WHEN sport_id NOT IN (SELECT id FROM sports WHERE id IS NOT NULL) THEN 'orphan:sport_id' END,
+      CASE WHEN league_id NOT IN (SELECT id FROM leagues WHERE id IS NOT NULL) THEN 'orphan:league_id' END,
+      CASE WHEN season_id NOT IN (SELECT id FROM seasons WHERE id IS NOT NULL) THEN 'orphan:season_id' END,
+      CASE WHEN stage_id NOT IN (SELECT id FROM stages WHERE id IS NOT NULL) THEN 'orphan:stage_id' END,
+      CASE WHEN round_id NOT IN (SELECT id FROM rounds WHERE id IS NOT NULL) THEN 'orphan:round_id' END,
+      CASE WHEN state_id NOT IN (SELECT id FROM states WHERE id IS NOT NULL) THEN 'orphan:state_id' END,
+      CASE WHEN venue_id NOT IN (SELECT id FROM venues WHERE id IS NOT NULL) THEN 'orphan:venue_id' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM kicked),
+accepted AS (SELECT DISTINCT * EXCLUDE (reasons) FROM checked WHERE len(reasons) = 0),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM accepted) WHERE rn = 1)
+"""
+
+VALIDATE_UPDATES_SQL = f"WITH {_CHECKED_SQL} SELECT * FROM accepted"
+
+QUARANTINE_SQL = f"WITH {_CHECKED_SQL} SELECT DISTINCT seq, id, reasons FROM checked WHERE len(reasons) > 0"
+
+CURRENT_MATCHES_SQL = f"WITH {_CHECKED_SQL} SELECT * FROM latest"
+
+REJECT_REASON_COUNTS_SQL = f"""WITH {_CHECKED_SQL}
+SELECT reason, count(DISTINCT seq) AS rows FROM (SELECT seq, unnest(reasons) AS reason FROM checked) GROUP BY reason"""
+
+CHECK_REQUIRED_SQL = f"""WITH {_CHECKED_SQL}
+SELECT DISTINCT seq,
+  list_filter(list_transform(reasons, lambda r: CASE WHEN starts_with(r, 'null:') THEN substr(r, 6) END), lambda x: x IS NOT NULL) AS missing,
+  len(list_filter(reasons, lambda r: starts_with(r, 'null:'))) = 0 AS passed
+FROM checked"""
+
+CHECK_REFERENCES_SQL = f"""WITH {_CHECKED_SQL}
+SELECT DISTINCT seq,
+  list_filter(list_transform(reasons, lambda r: CASE WHEN starts_with(r, 'orphan:') THEN substr(r, 8) END), lambda x: x IS NOT NULL) AS orphans,
+  len(list_filter(reasons, lambda r: starts_with(r, 'orphan:'))) = 0 AS refs_ok
+FROM checked"""
+
+COERCE_KICKOFF_SQL = f"""WITH {_CHECKED_SQL}
+SELECT DISTINCT seq, starting_at, kickoff, starting_at IS NULL OR kickoff IS NOT NULL AS kickoff_ok FROM kicked"""
+
+CHECK_LENGTHS_SQL = """
+SELECT DISTINCT seq,
+  CASE WHEN name IS NULL OR length(rtrim(name, ' ')) <= 255 THEN substr(name, 1, 255) ELSE name END AS name,
+  CASE WHEN result_info IS NULL OR length(rtrim(result_info, ' ')) <= 100 THEN substr(result_info, 1, 100) ELSE result_info END AS result_info,
+  CASE WHEN leg IS NULL OR length(rtrim(leg, ' ')) <= 50 THEN substr(leg, 1, 50) ELSE leg END AS leg,
+  list_filter([CASE WHEN length(rtrim(name, ' ')) > 255 THEN 'name' END,
+               CASE WHEN length(rtrim(result_info, ' ')) > 100 THEN 'result_info' END,
+               CASE WHEN length(rtrim(leg, ' ')) > 50 THEN 'leg' END], lambda x: x IS NOT NULL) AS too_long,
+  coalesce(length(rtrim(name, ' ')) <= 255, true) AND coalesce(length(rtrim(result_info, ' ')) <= 100, true)
+    AND coalesce(length(rtrim(leg, ' ')) <= 50, true) AS lengths_ok
+FROM match_updates"""
+
+LATEST_PER_MATCH_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM match_updates WHERE id IS NOT NULL)
+WHERE rn = 1"""
+
+UPDATES_PER_MATCH_SQL = """
+SELECT id, count(DISTINCT seq) AS updates, min(seq) AS first_seq, max(seq) AS last_seq
+FROM match_updates WHERE id IS NOT NULL GROUP BY id"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT id, seq, starting_at_timestamp FROM match_updates WHERE id IS NOT NULL),
+f AS (SELECT *, max(starting_at_timestamp) OVER (PARTITION BY id ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d)
+SELECT id, count(*) FILTER (WHERE prior > starting_at_timestamp) AS late_rows, count(*) AS updates
+FROM f GROUP BY id HAVING count(*) FILTER (WHERE prior > starting_at_timestamp) > 0"""
+
+ORPHAN_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, sport_id, league_id, season_id, stage_id, round_id, state_id, venue_id FROM match_updates),
+m AS (
+  SELECT 'sport_id' AS field, sport_id AS missing_id, seq FROM d WHERE sport_id NOT IN (SELECT id FROM sports WHERE id IS NOT NULL)
+  UNION ALL SELECT 'league_id', league_id, seq FROM d WHERE league_id NOT IN (SELECT id FROM leagues WHERE id IS NOT NULL)
+  UNION ALL SELECT 'season_id', season_id, seq FROM d WHERE season_id NOT IN (SELECT id FROM seasons WHERE id IS NOT NULL)
+  UNION ALL SELECT 'stage_id', stage_id, seq FROM d WHERE stage_id NOT IN (SELECT id FROM stages WHERE id IS NOT NULL)
+  UNION ALL SELECT 'round_id', round_id, seq FROM d WHERE round_id NOT IN (SELECT id FROM rounds WHERE id IS NOT NULL)
+  UNION ALL SELECT 'state_id', state_id, seq FROM d WHERE state_id NOT IN (SELECT id FROM states WHERE id IS NOT NULL)
+  UNION ALL SELECT 'venue_id', venue_id, seq FROM d WHERE venue_id NOT IN (SELECT id FROM venues WHERE id IS NOT NULL))
+SELECT field, CAST(missing_id AS INTEGER) AS missing_id, count(DISTINCT seq) AS rows FROM m GROUP BY field, missing_id"""
+
+_STATUS_SQL = "CASE state_id WHEN 1 THEN 'Scheduled' WHEN 2 THEN 'Ongoing' WHEN 3 THEN 'Completed' ELSE 'Unknown' END"
+
+UPDATES_TO_ENRICHED_SQL = f"""WITH {_CHECKED_SQL}
+SELECT m.venue_id, m.league_id, m.id, m.sport_id, m.season_id, m.stage_id, m.group_id, m.aggregate_id, m.round_id,
+  m.state_id, m.name, m.starting_at, m.result_info, m.leg, m.details, m.length, m.placeholder, m.has_odds,
+  m.has_premium_odds, m.starting_at_timestamp, {_STATUS_SQL} AS match_status, l.avg_match_length, v.total_matches
+FROM latest m
+LEFT JOIN (SELECT league_id, avg(length) AS avg_match_length FROM latest GROUP BY league_id) l ON m.league_id = l.league_id
+LEFT JOIN (SELECT venue_id, count(*) AS total_matches FROM latest GROUP BY venue_id) v ON m.venue_id = v.venue_id"""
+
+_MERGED_SQL = f"""{_CHECKED_SQL},
+merged AS (
+  SELECT CAST(id AS BIGINT) AS id, sport_id, league_id, season_id, stage_id, group_id, aggregate_id, round_id,
+    state_id, venue_id, name, starting_at, result_info, leg, details, length, placeholder, has_odds,
+    has_premium_odds, starting_at_timestamp FROM latest
+  UNION ALL
+  SELECT * FROM matches_current WHERE id NOT IN (SELECT id FROM latest))
+"""
+
+MERGE_UPSERT_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
+
+DAILY_STATUS_HISTORY_SQL = f"""WITH {_CHECKED_SQL},
+days AS (SELECT unnest(range(min(d), max(d) + 1)) AS day FROM (
+  SELECT CAST(floor(starting_at_timestamp / 86400) AS BIGINT) AS d FROM accepted)),
+best AS (
+  SELECT days.day, a.id, arg_max(a.state_id, a.seq) AS state_id
+  FROM days JOIN accepted a ON CAST(floor(a.starting_at_timestamp / 86400) AS BIGINT) <= days.day
+  GROUP BY days.day, a.id),
+state AS (
+  SELECT days.day, CAST(c.id AS BIGINT) AS id, c.state_id FROM days, matches_current c
+  WHERE c.id NOT IN (SELECT id FROM best b WHERE b.day = days.day)
+  UNION ALL SELECT day, id, state_id FROM best)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS day, {_STATUS_SQL} AS match_status, count(*) AS matches
+FROM state GROUP BY 1, 2"""

@@ -1,0 +1 @@
+"""Writers: Parquet folders, partitioned layouts, snapshot chains and catalog tables."""
