@@ -93,11 +93,9 @@ def topic_keyed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "topic_keyed_sink")
     checked = validation.check_required(read_updates(spark, tables_dir))
     files.write_new(checked.where(~F.col("passed")).select("seq", "missing"), f"{folder}/not_published")
-    encoded = messages.encode_messages(checked.where(F.col("passed")), carry="seq")
+    encoded = messages.encode_messages(checked.where(F.col("passed")), carry=("seq",))
     published = topic_sink.assign_offsets(encoded, "seq")
-    landed = topic_sink.to_topic_rows(published, SCORE_TOPIC).withColumn(
-        "seq", F.floor(F.col("offset") / topic_sink.COPIES).cast("long")
-    )
+    landed = topic_sink.to_topic_rows(published, SCORE_TOPIC, extra=("seq",))
     files.write_new(landed, f"{folder}/{SCORE_TOPIC}")
     return spark.read.parquet(f"{folder}/{SCORE_TOPIC}").select("seq", F.col("key").cast("string").alias("key"), "partition", "offset", "value")
 

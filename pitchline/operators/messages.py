@@ -7,6 +7,8 @@ of the plan (deduplication, validation, joins) stays in the JVM.
 
 from __future__ import annotations
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,11 @@ from pitchline.schema import FIELDS, RELAY_PREFIX, WIRE_COLUMNS, wire_schema
 
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
 
-DECODED_SCHEMA = (
-    "partition int, offset bigint, key string, error string, "
-    + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wire_schema().fields)
-)
+_RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wire_schema().fields)
 
 
-def _decode_batches(batches):
+def _decode_batches(passed, batches):
     reader = ContainerReader()
-    out_schema = pa.schema(
-        [("partition", pa.int32()), ("offset", pa.int64()), ("key", pa.string()), ("error", pa.string())]
-        + [(f.name, _ARROW[f.kind]) for f in FIELDS]
-    )
     for batch in batches:
         columns = {name: [] for name in WIRE_COLUMNS}
         errors = []
@@ -37,13 +32,9 @@ def _decode_batches(batches):
             errors.append(error)
             for name in WIRE_COLUMNS:
                 columns[name].append(record[name] if record else None)
-        arrays = [
-            batch.column("partition").cast(pa.int32()),
-            batch.column("offset").cast(pa.int64()),
-            batch.column("key").cast(pa.string()),
-            pa.array(errors, pa.string()),
-        ] + [pa.array(columns[f.name], _ARROW[f.kind]) for f in FIELDS]
-        yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+        arrays = [batch.column(c) for c in passed] + [pa.array(errors, pa.string())]
+        arrays += [pa.array(columns[f.name], _ARROW[f.kind]) for f in FIELDS]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*passed, "error", *WIRE_COLUMNS])
 
 
 def distinct_messages(topic: DataFrame) -> DataFrame:
@@ -51,27 +42,27 @@ def distinct_messages(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(["partition", "offset"])
 
 
-def decode_messages(topic: DataFrame) -> DataFrame:
+def decode_messages(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each message's first record as typed wire columns, or the reason it cannot be decoded.
 
-    Keeps ``partition``, ``offset`` and ``key`` (the key bytes as UTF-8 text). ``error`` is one
-    of ``null_value``, ``not_avro``, ``truncated``, ``unsupported_codec``,
-    ``unsupported_schema``, ``no_record``, or null.
+    Keeps ``partition``, ``offset``, ``key`` (the key bytes as UTF-8 text) and the ``carry``
+    columns. ``error`` is one of ``null_value``, ``not_avro``, ``truncated``,
+    ``unsupported_codec``, ``unsupported_schema``, ``no_record``, or null.
     """
-    slim = topic.select("partition", "offset", utf8_text("key").alias("key"), "value")
-    return slim.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    passed = ["partition", "offset", "key", *carry]
+    slim = topic.select("partition", "offset", utf8_text("key").alias("key"), *carry, "value")
+    types = dict(slim.dtypes)
+    schema = ", ".join(f"`{c}` {types[c]}" for c in passed) + ", error string, " + _RECORD_DDL
+    return slim.mapInArrow(functools.partial(_decode_batches, passed), schema)
 
 
-def _encode_batches(batches):
+def _encode_batches(carry, batches):
     writer = ContainerWriter()
-    out_schema = pa.schema([("__carry", pa.int64()), ("key", pa.string()), ("value", pa.binary())])
     for batch in batches:
         rows = batch.select(list(WIRE_COLUMNS)).to_pylist()
         values = [writer.container(encode_record(r)) for r in rows]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("__carry").cast(pa.int64()), batch.column("key"), pa.array(values, pa.binary())],
-            schema=out_schema,
-        )
+        arrays = [batch.column(c) for c in carry] + [batch.column("key"), pa.array(values, pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*carry, "key", "value"])
 
 
 def wire_columns(df: DataFrame) -> list:
@@ -89,16 +80,21 @@ def wire_columns(df: DataFrame) -> list:
     return cols
 
 
-def encode_messages(df: DataFrame, carry: str = "id") -> DataFrame:
-    """Each match row as a keyed message: the ``carry`` column (a BIGINT identifying the row),
-    ``key`` (decimal text of id) and ``value``, a one-record Avro container with the wire
-    schema. Rows with a null required field get a null value; callers publish only rows that
-    pass the required-field check."""
-    prepared = df.select(
-        F.col(carry).cast("long").alias("__carry"), F.col("id").cast("string").alias("key"), *wire_columns(df)
-    )
-    encoded = prepared.mapInArrow(_encode_batches, "__carry bigint, key string, value binary")
-    return encoded.withColumnRenamed("__carry", carry)
+def encode_messages(df: DataFrame, carry: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Each match row as a keyed message: the ``carry`` columns (identifying the row, ``id`` by
+    default, as BIGINT), ``key`` (decimal text of id) and ``value``, a one-record Avro container
+    with the wire schema. Rows with a null required field get a null value; callers publish only
+    rows that pass the required-field check."""
+    names = [f"__carry{i}" for i in range(len(carry))]
+    types = dict(df.dtypes)
+    carried = [
+        (F.col(c).cast("long") if c == "id" else F.col(c)).alias(n) for c, n in zip(carry, names, strict=True)
+    ]
+    prepared = df.select(*carried, F.col("id").cast("string").alias("key"), *wire_columns(df))
+    out_types = ["bigint" if c == "id" else types[c] for c in carry]
+    schema = ", ".join(f"{n} {t}" for n, t in zip(names, out_types, strict=True)) + ", key string, value binary"
+    encoded = prepared.mapInArrow(functools.partial(_encode_batches, names), schema)
+    return encoded.select(*[F.col(n).alias(c) for n, c in zip(names, carry, strict=True)], "key", "value")
 
 
 def relay_text(topic: DataFrame) -> DataFrame:

@@ -17,17 +17,32 @@ DEFAULT_PARTITIONS = 12
 COPIES = 16
 
 
-def assign_offsets(messages: DataFrame, arrival: str, num_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Adds ``partition`` (hash of the key) and ``offset`` (from the arrival position, with a
-    copy number for repeated publications of the same arrival)."""
-    copy = F.row_number().over(Window.partitionBy(arrival).orderBy(F.col("value"))) - 1
+def assign_offsets(
+    messages: DataFrame, arrival: str, num_partitions: int = DEFAULT_PARTITIONS, copies: int = COPIES
+) -> DataFrame:
+    """Adds ``partition`` (hash of the key) and ``offset`` (the arrival position times
+    ``copies``, plus a copy number when the same arrival is published more than once).
+
+    Copies of one arrival are a handful of rows, so numbering them is a small window per
+    arrival. An arrival too large to scale fails the job rather than wrapping around.
+    """
+    scaled = F.try_multiply(F.col(arrival).cast("long"), F.lit(copies).cast("long"))
+    scaled = F.when(scaled.isNotNull(), scaled).otherwise(F.raise_error(F.lit("arrival position too large for an offset")))
+    if copies > 1:
+        copy = F.row_number().over(Window.partitionBy(arrival).orderBy(F.col("value"))) - 1
+        offset = scaled + copy
+    else:
+        offset = scaled
     return messages.withColumn(
         "partition", F.pmod(F.hash(F.col("key")), F.lit(num_partitions)).cast("int")
-    ).withColumn("offset", (F.col(arrival) * COPIES + copy).cast("long"))
+    ).withColumn("offset", offset.cast("long"))
 
 
-def to_topic_rows(messages: DataFrame, topic: str, timestamp: str | None = None) -> DataFrame:
-    """Kafka-shaped rows: key and value as bytes, topic, partition, offset, timestamp."""
+def to_topic_rows(
+    messages: DataFrame, topic: str, timestamp: str | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Kafka-shaped rows: key and value as bytes, topic, partition, offset, timestamp, then the
+    ``extra`` columns, which name the source of each message."""
     ts = F.col(timestamp) if timestamp else F.current_timestamp()
     return messages.select(
         F.col("key").cast("binary").alias("key"),
@@ -37,6 +52,7 @@ def to_topic_rows(messages: DataFrame, topic: str, timestamp: str | None = None)
         "offset",
         ts.alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *extra,
     )
 
 
