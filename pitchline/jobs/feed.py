@@ -107,13 +107,13 @@ def publishable(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", F.concat(type_reasons, null_reasons)).drop("type_faults")
 
 
-def publish_feed_records(records: DataFrame, folder: str) -> None:
+def publish_feed_records(records: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Publish records without type faults or null required fields to the score topic in
     ``folder`` (keyed by id, arrival order poll_id then pos); quarantine the others with their
     reasons, and write the number of elements per response."""
     checked = publishable(records)
-    files.write_new(
-        checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons"), f"{folder}/quarantine"
+    checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons").write.mode(mode).parquet(
+        f"{folder}/quarantine"
     )
     good = checked.where(F.size("reasons") == 0).withColumn(
         "__arrival",
@@ -130,7 +130,7 @@ def publish_feed_records(records: DataFrame, folder: str) -> None:
     encoded = messages.encode_messages(good, carry=("poll_id", "pos", "__arrival"))
     published = topic_sink.assign_offsets(encoded, "__arrival", copies=1)
     landed = topic_sink.to_topic_rows(published, SCORE_TOPIC, extra=("poll_id", "pos"))
-    files.write_new(landed, f"{folder}/{SCORE_TOPIC}")
+    landed.write.mode(mode).parquet(f"{folder}/{SCORE_TOPIC}")
 
 
 def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
