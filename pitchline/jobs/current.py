@@ -129,3 +129,10 @@ INGEST_TIME_RANGE_LOOKUP_SQL = f"""
 SELECT * FROM matches_current WHERE starting_at_timestamp >= {INGEST_FROM} AND starting_at_timestamp < {INGEST_TO}"""
 
 CURRENT_TABLE_SCAN_SQL = "SELECT * FROM matches_current"
+
+
+def match_length_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn match length from the current-state table; held-out matches with predictions."""
+    from pitchline.operators.model import match_length_predictions
+
+    return match_length_predictions(read_current(spark, tables_dir))

@@ -1,6 +1,5 @@
 """Jobs compared with the DuckDB statements that state what they return."""
 
-import math
 import os
 
 import duckdb
@@ -58,4 +57,3 @@ def test_odd_tables_run(spark, data_root):
     odd = os.path.join(data_root, "odd")
     for job in (updates.current_matches, updates.quarantine, current.enrich_matches, topic.topic_latest_per_match):
         assert job(spark, odd).count() >= 0
-    assert not math.isnan(0.0)
