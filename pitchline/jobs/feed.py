@@ -13,7 +13,7 @@ from pitchline.operators import feed, messages, state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import run_folder
 from pitchline.sinks import files, topic as topic_sink
-from pitchline.sources.tables import ParentKeys, read_current, read_table
+from pitchline.sources.tables import ParentKeys, read_current, read_table, spread
 
 # Offsets of published feed messages pack the arrival (poll_id, pos); a response holds far
 # fewer elements than this.
@@ -21,7 +21,7 @@ MAX_ELEMENTS_PER_RESPONSE = 1024
 
 
 def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_polls")
+    return spread(read_table(spark, tables_dir, "feed_polls"), "poll_id")
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def explode_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 top-level record fields of every element, with defaults and type faults."""
     normalized = feed.normalize(feed.explode_elements(read_polls(spark, tables_dir)))
-    return normalized.drop("fetched_at", "__e")
+    return normalized.drop("fetched_at", "__kickoff_text", "__kickoff_fault")
 
 
 def extract_kickoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested kickoff text of every element."""
-    elements = feed.explode_elements(read_polls(spark, tables_dir))
-    return elements.select("poll_id", "pos", feed.kickoff_text(F.col("__e")).alias("starting_at"))
+    records = feed.match_records(feed.explode_elements(read_polls(spark, tables_dir)))
+    return records.select("poll_id", "pos", "starting_at")
 
 
 def stamp_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pitchline.operators import enrich, messages, topic_state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
-from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates
+from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates, spread
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "score_topic")
+    """The landed score topic, spread over the task slots when small (decoding is per row)."""
+    return spread(read_table(spark, tables_dir, "score_topic"), "partition", "offset")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

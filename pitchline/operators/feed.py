@@ -36,7 +36,9 @@ def _get(v: Column, path: str) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the variant is a JSON object. Reading it as a struct with one variant field
+    succeeds exactly for objects and looks at one key only, unlike inferring its whole schema."""
+    return F.try_variant_get(v, "$", "struct<k:variant>").isNotNull()
 
 
 def _present_not_object(v: Column) -> Column:
@@ -73,32 +75,41 @@ def _element_malformed(e: Column) -> Column:
     )
 
 
+def _elements_of(parsed: Column) -> Column:
+    """The ``data`` array of a parsed body as an array of variants (null unless an array).
+
+    Used inline by the functions that consume it: storing the array as a column costs a copy
+    of every element."""
+    return F.try_variant_get(parsed, "$.data", "array<variant>")
+
+
 def with_elements(classified: DataFrame) -> DataFrame:
-    """Adds ``__data`` (the element array of a usable response, else null) and ``cause``, the
-    reason a response yields no elements: 'no_response', 'http_error', 'bad_json',
-    'no_data' or 'malformed_element' (null when it yields elements)."""
-    data = _get(F.col("__json"), "$.data")
-    array = F.try_variant_get(F.col("__json"), "$.data", "array<variant>")
-    is_array = F.coalesce(F.schema_of_variant(data).startswith("ARRAY"), F.lit(False))
-    no_data = data.isNull() | F.is_variant_null(data) | (is_array & (F.size(array) == 0))
-    malformed = ~is_array | F.exists(array, _element_malformed)
-    usable = (F.col("outcome") == "ok") & (F.col("status") == 200)
+    """Adds ``cause``, the reason a response yields no elements: 'no_response',
+    'http_error', 'bad_json', 'no_data' or 'malformed_element' (null when it yields
+    elements), and ``__usable`` (the response yields its elements)."""
+    parsed = F.col("__json")
+    data = _get(parsed, "$.data")
+    array = _elements_of(parsed)
+    no_data = data.isNull() | F.is_variant_null(data) | (F.coalesce(F.size(array), F.lit(-1)) == 0)
+    malformed = array.isNull() | F.exists(array, _element_malformed)
     cause = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(F.col("status") != 200, F.lit("http_error"))
         .when(no_data, F.lit("no_data"))
         .when(malformed, F.lit("malformed_element"))
     )
-    return classified.withColumn("cause", cause).withColumn(
-        "__data", F.when(usable & F.col("cause").isNull(), array)
-    )
+    out = classified.withColumn("cause", cause)
+    return out.withColumn("__usable", (F.col("outcome") == "ok") & (F.col("status") == 200) & F.col("cause").isNull())
 
 
 def explode_elements(polls: DataFrame) -> DataFrame:
     """One row per element of every usable response: poll_id, fetched_at, pos, ``__e`` (the
     element as a variant)."""
-    rows = with_elements(classify_responses(polls)).where(F.col("__data").isNotNull())
-    return rows.select("poll_id", "fetched_at", F.posexplode("__data").alias("pos", "__e"))
+    rows = with_elements(classify_responses(polls))
+    # An unusable response explodes a null array, which gives no rows; filtering first would
+    # make the optimizer repeat the parse inside the filter.
+    elements = F.when(F.col("__usable"), _elements_of(F.col("__json")))
+    return rows.select("poll_id", "fetched_at", F.posexplode(elements).alias("pos", "__e"))
 
 
 def element_json(elements: DataFrame) -> DataFrame:
@@ -106,10 +117,31 @@ def element_json(elements: DataFrame) -> DataFrame:
     return elements.select("poll_id", "pos", F.to_json(F.col("__e")).alias("element"))
 
 
-def _field_value(e: Column, name: str, kind: str, default) -> tuple[Column, Column]:
-    """(typed value with defaults applied, type-fault flag) of one top-level field."""
-    v = _get(e, f"$.{name}")
-    typ = F.schema_of_variant(v)
+def _value_col(name: str) -> str:
+    return f"__v_{name}"
+
+
+def _type_col(name: str) -> str:
+    return f"__t_{name}"
+
+
+_KICKOFF = "starting_at"
+
+
+def stage_fields(elements: DataFrame) -> DataFrame:
+    """Adds, per top-level field and for the nested kickoff, the raw value (``__v_<name>``,
+    SQL NULL when the key is absent) and its JSON type (``__t_<name>``), each looked up once."""
+    e = F.col("__e")
+    values = [_get(e, f"$.{f.name}").alias(_value_col(f.name)) for f in FEED_FIELDS]
+    values.append(_get(e, "$.time.starting_at.date_time").alias(_value_col(_KICKOFF)))
+    staged = elements.select("*", *values)
+    names = [f.name for f in FEED_FIELDS] + [_KICKOFF]
+    return staged.select("*", *[F.schema_of_variant(F.col(_value_col(n))).alias(_type_col(n)) for n in names])
+
+
+def _field_value(name: str, kind: str, default) -> tuple[Column, Column]:
+    """(typed value with defaults applied, type-fault flag) of one staged top-level field."""
+    v, typ = F.col(_value_col(name)), F.col(_type_col(name))
     if kind == "int":
         wide = F.try_variant_get(v, "$", "bigint")
         ok = typ.isin(*INT_TYPES) & wide.between(_INT_MIN, _INT_MAX)
@@ -127,34 +159,36 @@ def _field_value(e: Column, name: str, kind: str, default) -> tuple[Column, Colu
     return value, fault
 
 
-def kickoff_text(e: Column) -> Column:
+def kickoff_text() -> Column:
     """``time.starting_at.date_time`` as text: '' when a level is absent, null when null; any
     other JSON value is kept as its JSON text (and counts as a type fault)."""
-    v = _get(e, "$.time.starting_at.date_time")
+    v, typ = F.col(_value_col(_KICKOFF)), F.col(_type_col(_KICKOFF))
     return (
         F.when(v.isNull(), F.lit(""))
         .when(F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(typ == "STRING", F.try_variant_get(v, "$", "string"))
         .otherwise(F.to_json(v))
     )
 
 
-def kickoff_fault(e: Column) -> Column:
-    v = _get(e, "$.time.starting_at.date_time")
-    return v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != "STRING")
+def kickoff_fault() -> Column:
+    v, typ = F.col(_value_col(_KICKOFF)), F.col(_type_col(_KICKOFF))
+    return v.isNotNull() & ~F.is_variant_null(v) & (typ != "STRING")
 
 
 def normalize(elements: DataFrame) -> DataFrame:
     """The 18 top-level fields of each element with defaults, plus ``type_faults`` (fields with
     a wrong JSON type, in wire order)."""
-    e = F.col("__e")
+    staged = stage_fields(elements)
     cols, faults = [], []
     for f in FEED_FIELDS:
-        value, fault = _field_value(e, f.name, f.kind, f.default)
+        value, fault = _field_value(f.name, f.kind, f.default)
         cols.append(value.alias(f.name))
         faults.append(F.when(fault, F.lit(f.name)))
-    return elements.select(
-        "poll_id", "pos", "fetched_at", "__e", *cols, F.array_compact(F.array(*faults)).alias("type_faults")
+    return staged.select(
+        "poll_id", "pos", "fetched_at", *cols,
+        F.array_compact(F.array(*faults)).alias("type_faults"),
+        kickoff_text().alias("__kickoff_text"), kickoff_fault().alias("__kickoff_fault"),
     )
 
 
@@ -167,12 +201,10 @@ def match_records(elements: DataFrame) -> DataFrame:
     """Wire records of the elements: the normalized fields, the kickoff text and the ingest
     second, plus ``type_faults`` (the kickoff included when it is neither text nor null)."""
     normalized = normalize(elements)
-    e = F.col("__e")
     faults = F.when(
-        kickoff_fault(e),
-        F.concat(F.col("type_faults"), F.array(F.lit("starting_at"))),
+        F.col("__kickoff_fault"), F.concat(F.col("type_faults"), F.array(F.lit(_KICKOFF)))
     ).otherwise(F.col("type_faults"))
-    out = normalized.withColumn("starting_at", kickoff_text(e)).withColumn(
+    out = normalized.withColumn("starting_at", F.col("__kickoff_text")).withColumn(
         "starting_at_timestamp", ingest_seconds()
     ).withColumn("type_faults", faults)
     return out.select("poll_id", "pos", *WIRE_COLUMNS, "type_faults")
@@ -181,38 +213,35 @@ def match_records(elements: DataFrame) -> DataFrame:
 def fault_counts(elements: DataFrame) -> DataFrame:
     """Per field (the 18 top-level ones and ``starting_at``): elements lacking it, sending an
     explicit null, and sending a wrong JSON type."""
-    e = F.col("__e")
+    staged = stage_fields(elements)
     entries = []
     for f in FEED_FIELDS:
-        v = _get(e, f"$.{f.name}")
-        _, fault = _field_value(e, f.name, f.kind, f.default)
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("field"),
-                v.isNull().alias("absent"),
-                F.coalesce(F.is_variant_null(v), F.lit(False)).alias("nulls"),
-                F.coalesce(fault, F.lit(False)).alias("wrong_type"),
+        v = F.col(_value_col(f.name))
+        _, fault = _field_value(f.name, f.kind, f.default)
+        entries.append((f.name, v, fault))
+    entries.append((_KICKOFF, F.col(_value_col(_KICKOFF)), kickoff_fault()))
+    flags = staged.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("field"),
+                        v.isNull().alias("absent"),
+                        F.coalesce(F.is_variant_null(v), F.lit(False)).alias("nulls"),
+                        F.coalesce(fault, F.lit(False)).alias("wrong_type"),
+                    )
+                    for name, v, fault in entries
+                ]
             )
-        )
-    k = _get(e, "$.time.starting_at.date_time")
-    entries.append(
-        F.struct(
-            F.lit("starting_at").alias("field"),
-            k.isNull().alias("absent"),
-            F.coalesce(F.is_variant_null(k), F.lit(False)).alias("nulls"),
-            F.coalesce(kickoff_fault(e), F.lit(False)).alias("wrong_type"),
-        )
-    )
-    flags = elements.select(F.explode(F.array(*entries)).alias("f")).select("f.*")
+        ).alias("f")
+    ).select("f.*")
     counts = flags.groupBy("field").agg(
         F.count(F.when(F.col("absent"), 1)).alias("absent"),
         F.count(F.when(F.col("nulls"), 1)).alias("nulls"),
         F.count(F.when(F.col("wrong_type"), 1)).alias("wrong_type"),
     )
     # Every field gets a row, zeros included, even when no element exists.
-    names = elements.sparkSession.createDataFrame(
-        [(f.name,) for f in FEED_FIELDS] + [("starting_at",)], "field string"
-    )
+    names = elements.sparkSession.createDataFrame([(name,) for name, _, _ in entries], "field string")
     return names.join(counts, "field", "left").select(
         "field", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("absent", "nulls", "wrong_type")]
     )
@@ -221,5 +250,6 @@ def fault_counts(elements: DataFrame) -> DataFrame:
 def ingest_counts(polls: DataFrame) -> DataFrame:
     """Per response, the number of match elements it yields; ``empty`` when none."""
     rows = with_elements(classify_responses(polls))
-    matches = F.coalesce(F.size("__data"), F.lit(0)).cast("long")
+    sizes = F.size(_elements_of(F.col("__json")))
+    matches = F.when(F.col("__usable"), sizes).otherwise(F.lit(0)).cast("long")
     return rows.select("poll_id", matches.alias("matches"), (matches == 0).alias("empty"))

@@ -1,23 +1,27 @@
 """A model of match length learned from the current-state table.
 
-Features are the match's status, its odds flags and placeholder flag, and its league's mean
-length on the training rows (a per-league encoding computed without the held-out rows). A
-linear regression is fit with Spark ML, so training scales with the table; the held-out rows
-are scored to measure it.
+Features are the match's status, its odds flags and its placeholder flag. A linear
+regression is fit with Spark ML, its regularization chosen by cross-validation on the training
+rows, so training scales with the table and the model falls back to the mean when the features
+carry no signal. Held-out matches, chosen by a hash of their id, are scored to measure it
+against the training mean. Per-league mean lengths are deliberately not a feature: computed on
+the training rows they leak each validation fold's own labels into the model choice.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.joins import bounded_broadcast
 from pitchline.functions.status import match_status
 
 HOLDOUT_BUCKETS = 5  # one bucket in five of the ids is held out
+REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
 
 
 def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,15 +30,13 @@ def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(bucket != 0), df.where(bucket == 0)
 
 
-def _features(df: DataFrame, league_means: DataFrame, overall: float) -> DataFrame:
+def _features(df: DataFrame) -> DataFrame:
     return (
         df.where(F.col("length").isNotNull())
-        .join(league_means, "league_id", "left")
         .select(
             "id",
             F.col("length").cast("double").alias("length"),
             match_status("state_id").alias("status"),
-            F.coalesce(F.col("league_mean"), F.lit(overall)).alias("league_mean"),
             F.col("has_odds").cast("double").alias("has_odds"),
             F.col("has_premium_odds").cast("double").alias("has_premium_odds"),
             F.col("placeholder").cast("double").alias("placeholder"),
@@ -46,23 +48,28 @@ def match_length_predictions(current: DataFrame) -> DataFrame:
     """Held-out matches with their length, the model's prediction and the baseline prediction
     (the training mean)."""
     train, held_out = split(current)
-    league_means = bounded_broadcast(
-        train.groupBy("league_id").agg(F.avg("length").alias("league_mean")), cut_lineage=True
-    )
     overall = train.agg(F.avg("length")).first()[0] or 0.0
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="status", outputCol="status_index", handleInvalid="keep"),
             OneHotEncoder(inputCols=["status_index"], outputCols=["status_vec"]),
             VectorAssembler(
-                inputCols=["status_vec", "league_mean", "has_odds", "has_premium_odds", "placeholder"],
+                inputCols=["status_vec", "has_odds", "has_premium_odds", "placeholder"],
                 outputCol="features",
             ),
-            LinearRegression(featuresCol="features", labelCol="length", regParam=0.01),
+            LinearRegression(featuresCol="features", labelCol="length"),
         ]
     )
-    model = pipeline.fit(_features(train, league_means, overall))
-    scored = model.transform(_features(held_out, league_means, overall))
+    regression = pipeline.getStages()[-1]
+    search = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
+        evaluator=RegressionEvaluator(labelCol="length", metricName="rmse"),
+        numFolds=5,
+        seed=7,
+    )
+    model = search.fit(_features(train)).bestModel
+    scored = model.transform(_features(held_out))
     return scored.select(
         "id", "length", F.col("prediction").alias("predicted_length"), F.lit(float(overall)).alias("baseline_length")
     )

@@ -64,16 +64,23 @@ def _ref_col(field: str) -> str:
 
 
 def with_parent_flags(df: DataFrame, parents: ParentKeys) -> DataFrame:
-    """Adds one ``__known_<field>`` column per parent field: the id when the parent holds it."""
+    """Adds one boolean ``__known_<field>`` column per parent field: whether the parent table
+    holds the value.
+
+    Each flag is an EXISTS subquery, which Spark plans as an existence join against the
+    broadcast parent ids: one narrow pass over the rows, no deduplication of the parent ids
+    needed, and never more than one output row per input row.
+    """
     out = df
     for f in PARENT_FIELDS:
-        ids = parents.ids_by_field[f.name].select(F.col("id").alias(_ref_col(f.name)))
-        out = out.join(ids, out[f.name].cast("long") == ids[_ref_col(f.name)], "left")
+        ids = parents.ids_by_field[f.name]
+        known = ids.where(F.col("id") == F.col(f.name).cast("long").outer()).exists()
+        out = out.withColumn(_ref_col(f.name), known)
     return out
 
 
 def _orphan(field: str) -> Column:
-    return F.col(field).isNotNull() & F.col(_ref_col(field)).isNull()
+    return F.col(field).isNotNull() & ~F.col(_ref_col(field))
 
 
 def orphan_fields(prefix: str = "") -> Column:

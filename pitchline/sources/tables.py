@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.joins import bounded_broadcast
+from pitchline.functions.joins import BROADCAST_MAX_ROWS
 from pitchline.schema import PARENT_FIELDS
 
 
@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over the session's task slots when it is stored in
+    fewer files than there are slots, so a small landed input whose rows are costly to process
+    (JSON bodies, Avro values, validation) does not run as one task. ``keys`` identify a row
+    (arrival positions), so no key is hot, and a later deduplication on them needs no further
+    shuffle. A large input, stored in many files, is read as it is."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed update log ``match_updates``."""
     return read_table(spark, tables_dir, "match_updates")
@@ -31,26 +43,35 @@ def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class ParentKeys:
-    """The id sets of the seven parent tables, keyed by the match field that refers to them.
+    """The id columns of the seven parent tables, keyed by the match field that refers to them.
 
-    Each set is deduplicated and, when its size is proven small, marked for broadcast, so the
-    referential check runs as map-side joins without shuffling the matches.
+    Each is marked for broadcast when its size is proven small, so the referential check runs
+    as map-side existence joins without shuffling the matches. Repeated ids are harmless there.
     """
 
     def __init__(self, ids_by_field: dict[str, DataFrame]):
         self.ids_by_field = ids_by_field
 
     @classmethod
-    def from_tables(cls, parents: dict[str, DataFrame]) -> "ParentKeys":
-        """``parents`` maps a parent table name (``sports`` …) to its DataFrame."""
+    def from_tables(cls, parents: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> "ParentKeys":
+        """``parents`` maps a parent table name (``sports`` …) to its DataFrame.
+
+        A set is broadcast only when the row count of its table, which bounds the number of
+        distinct ids, proves it small.
+        """
         ids = {}
         for field in PARENT_FIELDS:
             table = parents[field.parent]
-            distinct_ids = table.select(F.col("id").cast("long").alias("id")).where(
-                F.col("id").isNotNull()
-            ).distinct()
-            ids[field.name] = bounded_broadcast(distinct_ids)
-        return cls(ids)
+            ids[field.name] = table.select(F.col("id").cast("long").alias("id")).where(F.col("id").isNotNull())
+        # A table's row count bounds its distinct ids; one job counts all seven tables.
+        tagged = [parents[f.parent].select(F.lit(f.name).alias("field")) for f in PARENT_FIELDS]
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
+        sizes = {r["field"]: r["count"] for r in union.groupBy("field").count().collect()}
+        return cls(
+            {name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df for name, df in ids.items()}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "ParentKeys":
