@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.status import match_status
 
 HOLDOUT_BUCKETS = 5  # one bucket in five of the ids is held out
-REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
+REG_PARAMS = (0.1, 10.0, 1000.0)
 
 
 def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +65,7 @@ def match_length_predictions(current: DataFrame) -> DataFrame:
         estimator=pipeline,
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
         evaluator=RegressionEvaluator(labelCol="length", metricName="rmse"),
-        numFolds=5,
+        numFolds=3,
         seed=7,
     )
     model = search.fit(_features(train)).bestModel

@@ -53,9 +53,7 @@ def too_long() -> Column:
 
 def check_lengths(df: DataFrame) -> DataFrame:
     """Adds ``too_long`` and ``lengths_ok``; values that fit are cut to their limit."""
-    out = df.withColumn("too_long", too_long())
-    for f in LIMITED_FIELDS:
-        out = out.withColumn(f.name, cut(f.name, f.max_chars))
+    out = df.withColumns({"too_long": too_long(), **{f.name: cut(f.name, f.max_chars) for f in LIMITED_FIELDS}})
     return out.withColumn("lengths_ok", F.size("too_long") == 0)
 
 
@@ -68,15 +66,11 @@ def with_parent_flags(df: DataFrame, parents: ParentKeys) -> DataFrame:
     holds the value.
 
     Each flag is an EXISTS subquery, which Spark plans as an existence join against the
-    broadcast parent ids: one narrow pass over the rows, no deduplication of the parent ids
-    needed, and never more than one output row per input row.
+    broadcast parent keys (one broadcast, reused by all seven joins): one narrow pass over the
+    rows, no deduplication of the parent ids needed, and never more than one output row per
+    input row.
     """
-    out = df
-    for f in PARENT_FIELDS:
-        ids = parents.ids_by_field[f.name]
-        known = ids.where(F.col("id") == F.col(f.name).cast("long").outer()).exists()
-        out = out.withColumn(_ref_col(f.name), known)
-    return out
+    return df.withColumns({_ref_col(f.name): parents.known(f.name) for f in PARENT_FIELDS})
 
 
 def _orphan(field: str) -> Column:
@@ -117,11 +111,10 @@ def validate(df: DataFrame, parents: ParentKeys) -> DataFrame:
     """
     columns = df.columns
     flagged = with_parent_flags(df.withColumn("__kickoff", parse_kickoff("starting_at")), parents)
-    out = flagged.withColumn("reasons", rejection_reasons())
-    out = out.withColumn("starting_at", F.col("__kickoff"))
-    for f in LIMITED_FIELDS:
-        out = out.withColumn(f.name, cut(f.name, f.max_chars))
-    return out.select(*columns, "reasons")
+    converted = {"starting_at": F.col("__kickoff"), **{f.name: cut(f.name, f.max_chars) for f in LIMITED_FIELDS}}
+    return flagged.select(
+        *[converted.get(c, F.col(c)).alias(c) for c in columns], rejection_reasons().alias("reasons")
+    )
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.joins import BROADCAST_MAX_ROWS
 from pitchline.schema import PARENT_FIELDS
 
 
@@ -42,39 +41,52 @@ def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "matches_current")
 
 
+# Parent ids are packed with the index of their field into one key, so the seven id sets form a
+# single broadcast table; ids this far from zero cannot equal an INT match field anyway.
+_FIELD_SLOTS = 8
+_PACKABLE = 2**59
+
+
+def parent_key(field_index: int, value) -> F.Column:
+    """The packed key of a parent id (or a match field's value) for the field at
+    ``field_index``; null when the value is null or out of the packable range."""
+    v = value.cast("long")
+    return F.when(v.between(-_PACKABLE, _PACKABLE), v * _FIELD_SLOTS + field_index)
+
+
 class ParentKeys:
-    """The id columns of the seven parent tables, keyed by the match field that refers to them.
+    """The ids of the seven parent tables in one table of packed keys (field index, id).
 
-    Each is marked for broadcast when its size is proven small, so the referential check runs
-    as map-side existence joins without shuffling the matches. Repeated ids are harmless there.
+    The referential check runs as existence joins against this table. Its size is known to the
+    planner from the Parquet files it scans, so Spark broadcasts it when it is below
+    ``spark.sql.autoBroadcastJoinThreshold`` (the parent tables are small dimensions), and all
+    seven joins reuse that one broadcast without shuffling the matches; a parent table too big
+    to broadcast gets a shuffle join instead. Repeated ids are harmless in an existence join.
     """
 
-    def __init__(self, ids_by_field: dict[str, DataFrame]):
-        self.ids_by_field = ids_by_field
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
 
     @classmethod
-    def from_tables(cls, parents: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> "ParentKeys":
-        """``parents`` maps a parent table name (``sports`` …) to its DataFrame.
-
-        A set is broadcast only when the row count of its table, which bounds the number of
-        distinct ids, proves it small.
-        """
-        ids = {}
-        for field in PARENT_FIELDS:
-            table = parents[field.parent]
-            ids[field.name] = table.select(F.col("id").cast("long").alias("id")).where(F.col("id").isNotNull())
-        # A table's row count bounds its distinct ids; one job counts all seven tables.
-        tagged = [parents[f.parent].select(F.lit(f.name).alias("field")) for f in PARENT_FIELDS]
-        union = tagged[0]
-        for t in tagged[1:]:
-            union = union.unionByName(t)
-        sizes = {r["field"]: r["count"] for r in union.groupBy("field").count().collect()}
-        return cls(
-            {name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df for name, df in ids.items()}
-        )
+    def from_tables(cls, parents: dict[str, DataFrame]) -> "ParentKeys":
+        """``parents`` maps a parent table name (``sports`` …) to its DataFrame."""
+        parts = [
+            parents[f.parent].select(parent_key(i, F.col("id")).alias("key"))
+            for i, f in enumerate(PARENT_FIELDS)
+        ]
+        keys = parts[0]
+        for p in parts[1:]:
+            keys = keys.unionByName(p)
+        return cls(keys.where(F.col("key").isNotNull()))
+
+    def known(self, field: str) -> F.Column:
+        """Whether the parent table of ``field`` holds the row's value (an EXISTS subquery)."""
+        index = [f.name for f in PARENT_FIELDS].index(field)
+        return self.keys.where(F.col("key") == parent_key(index, F.col(field).outer())).exists()
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "ParentKeys":
+        """The parent tables of ``tables_dir``; only their ``id`` column is read."""
         return cls.from_tables(
-            {f.parent: read_table(spark, tables_dir, f.parent) for f in PARENT_FIELDS}
+            {f.parent: spark.read.schema("id bigint").parquet(table_path(tables_dir, f.parent)) for f in PARENT_FIELDS}
         )
