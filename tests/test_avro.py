@@ -93,3 +93,34 @@ def test_we_read_jvm_containers(spark, scratch):
                          F.lit(None).cast("binary").alias("key"), F.col("content").alias("value"))
     (row,) = messages.decode_messages(topic).collect()
     assert row["error"] is None and row["id"] == 1
+
+
+def test_decoding_the_landed_topic_agrees_with_the_jvm_reader(spark, sf_small, scratch):
+    from pitchline.operators.messages import decode_messages, distinct_messages
+    from pitchline.sources.tables import read_table
+
+    topic = distinct_messages(read_table(spark, sf_small, "score_topic"))
+    folder = f"{scratch}/landed_values"
+    os.makedirs(folder)
+    for r in topic.where(F.col("value").isNotNull()).select("partition", "offset", "value").collect():
+        with open(f"{folder}/m_{r['partition']}_{r['offset']}.avro", "wb") as out:
+            out.write(r["value"])
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    try:
+        jvm = (spark.read.format(AVRO_FORMAT).option("avroSchema", avro_schema_json()).load(folder)
+               .withColumn("file", F.input_file_name()).collect())
+    finally:
+        spark.conf.set("spark.sql.files.ignoreCorruptFiles", "false")
+    first = {}
+    for r in jvm:
+        name = r["file"].rsplit("/", 1)[-1][2:-5]
+        first.setdefault(name, r)
+    ours = {f"{r['partition']}_{r['offset']}": r for r in decode_messages(topic).collect()}
+    decoded = {k: r for k, r in ours.items() if r["error"] is None}
+    assert decoded, "the landed topic should hold decodable messages"
+    for key, r in decoded.items():
+        assert key in first, key
+        for field in SAMPLE:
+            assert r[field] == first[key][field], (key, field)
+    for key in first:
+        assert ours[key]["error"] is None or ours[key]["error"] in ("unsupported_codec", "unsupported_schema"), key
