@@ -120,6 +120,12 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/snapshot")
 
 
+def ingest_order_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose current state depends on ordering accepted updates by arrival rather than
+    by ingest second, with the columns that would differ."""
+    return monitoring.ingest_order_drift(validation.accepted(validated_updates(spark, tables_dir)))
+
+
 def daily_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per status at the end of each day of the log, replayed over the base table."""
     accepted = validation.accepted(validated_updates(spark, tables_dir))
@@ -284,3 +290,34 @@ state AS (
   UNION ALL SELECT day, id, state_id FROM best)
 SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS day, {_STATUS_SQL} AS match_status, count(*) AS matches
 FROM state GROUP BY 1, 2"""
+
+INGEST_ORDER_DRIFT_SQL = f"""WITH {_CHECKED_SQL},
+picks AS (
+  SELECT id, max(seq) AS arrival_seq, arg_max(seq, (starting_at_timestamp, seq)) AS ingest_seq
+  FROM accepted GROUP BY id)
+SELECT p.id, p.arrival_seq, p.ingest_seq,
+  list_filter([
+    CASE WHEN a.sport_id IS DISTINCT FROM t.sport_id THEN 'sport_id' END,
+    CASE WHEN a.league_id IS DISTINCT FROM t.league_id THEN 'league_id' END,
+    CASE WHEN a.season_id IS DISTINCT FROM t.season_id THEN 'season_id' END,
+    CASE WHEN a.stage_id IS DISTINCT FROM t.stage_id THEN 'stage_id' END,
+    CASE WHEN a.group_id IS DISTINCT FROM t.group_id THEN 'group_id' END,
+    CASE WHEN a.aggregate_id IS DISTINCT FROM t.aggregate_id THEN 'aggregate_id' END,
+    CASE WHEN a.round_id IS DISTINCT FROM t.round_id THEN 'round_id' END,
+    CASE WHEN a.state_id IS DISTINCT FROM t.state_id THEN 'state_id' END,
+    CASE WHEN a.venue_id IS DISTINCT FROM t.venue_id THEN 'venue_id' END,
+    CASE WHEN a.name IS DISTINCT FROM t.name THEN 'name' END,
+    CASE WHEN a.starting_at IS DISTINCT FROM t.starting_at THEN 'starting_at' END,
+    CASE WHEN a.result_info IS DISTINCT FROM t.result_info THEN 'result_info' END,
+    CASE WHEN a.leg IS DISTINCT FROM t.leg THEN 'leg' END,
+    CASE WHEN a.details IS DISTINCT FROM t.details THEN 'details' END,
+    CASE WHEN a.length IS DISTINCT FROM t.length THEN 'length' END,
+    CASE WHEN a.placeholder IS DISTINCT FROM t.placeholder THEN 'placeholder' END,
+    CASE WHEN a.has_odds IS DISTINCT FROM t.has_odds THEN 'has_odds' END,
+    CASE WHEN a.has_premium_odds IS DISTINCT FROM t.has_premium_odds THEN 'has_premium_odds' END,
+    CASE WHEN a.starting_at_timestamp IS DISTINCT FROM t.starting_at_timestamp THEN 'starting_at_timestamp' END
+  ], lambda x: x IS NOT NULL) AS columns
+FROM picks p
+JOIN (SELECT DISTINCT * FROM accepted) a ON a.seq = p.arrival_seq
+JOIN (SELECT DISTINCT * FROM accepted) t ON t.seq = p.ingest_seq
+WHERE p.arrival_seq <> p.ingest_seq"""

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.schema import PARENT_FIELDS
+from pitchline.schema import PARENT_FIELDS, WIRE_COLUMNS
 from pitchline.sources.tables import ParentKeys
 from pitchline.operators.validation import validate, with_parent_flags, _orphan
 
@@ -124,3 +124,29 @@ def orphan_counts(updates: DataFrame, parents: ParentKeys) -> DataFrame:
     )
     exploded = flagged.select("seq", F.explode(missing).alias("m")).select("seq", "m.field", "m.missing_id")
     return exploded.groupBy("field", "missing_id").agg(F.count_distinct("seq").alias("rows"))
+
+
+def ingest_order_drift(accepted_updates: DataFrame) -> DataFrame:
+    """Matches whose current state would differ if updates were ordered by their ingest second
+    instead of by arrival: ``arrival_seq`` (the row arrival order picks), ``ingest_seq`` (the
+    row a time ordering picks, ties to the later arrival) and the differing columns.
+
+    Both picks come from one keyed aggregation with map-side partial aggregation, so a hot
+    match costs no more than any other.
+    """
+    others = [c for c in WIRE_COLUMNS if c != "id"]
+    row = F.struct(F.col("seq"), *[F.col(c) for c in others])
+    picks = (
+        accepted_updates.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.max_by(row, F.col("seq")).alias("a"),
+            F.max_by(row, F.struct(F.col("starting_at_timestamp"), F.col("seq"))).alias("t"),
+        )
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in others])
+    )
+    return picks.select(
+        "id", F.col("a.seq").alias("arrival_seq"), F.col("t.seq").alias("ingest_seq"), differing.alias("columns")
+    ).where(F.col("arrival_seq") != F.col("ingest_seq"))

@@ -19,6 +19,7 @@ CASES = {
     "orphan_counts": (updates.orphan_counts, updates.ORPHAN_COUNTS_SQL),
     "daily_status_history": (updates.daily_status_history, updates.DAILY_STATUS_HISTORY_SQL),
     "duplicate_deliveries": (topic.duplicate_deliveries, topic.DUPLICATE_DELIVERIES_SQL),
+    "ingest_order_drift": (updates.ingest_order_drift, updates.INGEST_ORDER_DRIFT_SQL),
 }
 
 
