@@ -65,12 +65,14 @@ def with_parent_flags(df: DataFrame, parents: ParentKeys) -> DataFrame:
     """Adds one boolean ``__known_<field>`` column per parent field: whether the parent table
     holds the value.
 
-    Each flag is an EXISTS subquery, which Spark plans as an existence join against the
-    broadcast parent keys (one broadcast, reused by all seven joins): one narrow pass over the
-    rows, no deduplication of the parent ids needed, and never more than one output row per
-    input row.
+    Each flag comes from a left join with the distinct parent keys, broadcast once and reused
+    by all seven joins: one narrow pass over the rows, never more than one output row per input
+    row. The flags are plain columns, so later filters and projections never repeat the joins.
     """
-    return df.withColumns({_ref_col(f.name): parents.known(f.name) for f in PARENT_FIELDS})
+    out = df
+    for f in PARENT_FIELDS:
+        out = parents.flag(out, f.name, _ref_col(f.name))
+    return out
 
 
 def _orphan(field: str) -> Column:

@@ -55,13 +55,14 @@ def parent_key(field_index: int, value) -> F.Column:
 
 
 class ParentKeys:
-    """The ids of the seven parent tables in one table of packed keys (field index, id).
+    """The distinct ids of the seven parent tables in one table of packed keys (field index, id).
 
-    The referential check runs as existence joins against this table. Its size is known to the
-    planner from the Parquet files it scans, so Spark broadcasts it when it is below
+    The referential check left-joins the matches to this table once per parent field. Its size
+    is known to the planner from the Parquet files it scans (and, with adaptive execution, from
+    the small shuffle that deduplicates it), so Spark broadcasts it when it is below
     ``spark.sql.autoBroadcastJoinThreshold`` (the parent tables are small dimensions), and all
     seven joins reuse that one broadcast without shuffling the matches; a parent table too big
-    to broadcast gets a shuffle join instead. Repeated ids are harmless in an existence join.
+    to broadcast gets a shuffle join instead. Keys are distinct, so no join adds rows.
     """
 
     def __init__(self, keys: DataFrame):
@@ -77,12 +78,14 @@ class ParentKeys:
         keys = parts[0]
         for p in parts[1:]:
             keys = keys.unionByName(p)
-        return cls(keys.where(F.col("key").isNotNull()))
+        return cls(keys.where(F.col("key").isNotNull()).distinct())
 
-    def known(self, field: str) -> F.Column:
-        """Whether the parent table of ``field`` holds the row's value (an EXISTS subquery)."""
+    def flag(self, df: DataFrame, field: str, flag_col: str) -> DataFrame:
+        """``df`` with ``flag_col``: true when the parent table of ``field`` holds the value."""
         index = [f.name for f in PARENT_FIELDS].index(field)
-        return self.keys.where(F.col("key") == parent_key(index, F.col(field).outer())).exists()
+        side = self.keys.select(F.col("key").alias(f"{flag_col}__key"))
+        joined = df.join(side, parent_key(index, df[field]) == side[f"{flag_col}__key"], "left")
+        return joined.withColumn(flag_col, F.col(f"{flag_col}__key").isNotNull()).drop(f"{flag_col}__key")
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "ParentKeys":
