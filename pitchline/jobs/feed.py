@@ -6,6 +6,7 @@ as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,15 @@ def publish_feed_records(records: DataFrame, folder: str, mode: str = "errorifex
     """Publish records without type faults or null required fields to the score topic in
     ``folder`` (keyed by id, arrival order poll_id then pos); quarantine the others with their
     reasons, and write the number of elements per response."""
-    checked = publishable(records)
+    # Parsed once, then written to the quarantine and to the topic.
+    checked = publishable(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _publish_checked(checked, folder, mode)
+    finally:
+        checked.unpersist()
+
+
+def _publish_checked(checked: DataFrame, folder: str, mode: str) -> None:
     checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons").write.mode(mode).parquet(
         f"{folder}/quarantine"
     )

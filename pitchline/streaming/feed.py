@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.operators import feed
 from pitchline.sources.streams import StreamSource, feed_stream
+from pitchline.sources.tables import spread
 from pitchline.streaming.topic import run_available
 
 
@@ -23,7 +24,8 @@ def feed_to_topic_stream(spark: SparkSession, source: StreamSource, folder: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = f"{folder}/batches/batch_id={batch_id}"
-        feed.ingest_counts(batch).write.mode("overwrite").parquet(f"{out}/ingest_counts")
-        publish_feed_records(feed.match_records(feed.explode_elements(batch)), out, mode="overwrite")
+        responses = spread(batch, "poll_id")
+        feed.ingest_counts(responses).write.mode("overwrite").parquet(f"{out}/ingest_counts")
+        publish_feed_records(feed.match_records(feed.explode_elements(responses)), out, mode="overwrite")
 
     run_available(feed_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)

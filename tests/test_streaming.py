@@ -72,3 +72,52 @@ def test_invalid_utf8_becomes_replacement_characters(spark):
     df = spark.createDataFrame([(s,) for s in samples], "value binary")
     got = [r[0] for r in df.select(utf8_text("value")).collect()]
     assert got == [s.decode("utf-8", errors="replace") if s is not None else None for s in samples]
+
+
+def test_quarantine_stream_restart_adds_no_copies(spark, sf_small, scratch):
+    parts = _land_in_parts(spark, sf_small, f"{scratch}/landed", 2)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    parents = ParentKeys.load(spark, sf_small)
+    out, checkpoint = f"{scratch}/quarantine", f"{scratch}/checkpoint"
+    source = StreamSource.landed(inbox, "*.parquet", max_files_per_trigger=1)
+
+    def land(i):
+        for name in os.listdir(parts[i]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(parts[i], name), os.path.join(inbox, f"p{i}-{name}"))
+
+    land(0)
+    topic_streams.quarantine_stream(spark, source, parents, out, checkpoint)
+    land(1)
+    topic_streams.quarantine_stream(spark, source, parents, out, checkpoint)
+    topic_streams.quarantine_stream(spark, source, parents, out, checkpoint)
+    got = topic_streams.read_quarantine(spark, out)
+    expected = topic_state.message_rejects(read_table(spark, sf_small, "score_topic"), parents)
+    assert _as_rows(got.select("partition", "offset", "reasons")) == _as_rows(expected)
+
+
+def test_feed_stream_publishes_each_element_once(spark, sf_small, scratch):
+    from pitchline.jobs import feed as feed_jobs
+    from pitchline.streaming import feed as feed_streams
+
+    polls = read_table(spark, sf_small, "feed_polls")
+    bucket = F.pmod(F.col("poll_id"), F.lit(3))
+    inbox = f"{scratch}/polls"
+    for i in range(3):
+        polls.where(bucket == i).coalesce(1).write.parquet(f"{scratch}/parts/p{i}")
+    os.makedirs(inbox)
+    source = StreamSource.landed(inbox, "*.parquet", max_files_per_trigger=1)
+    folder, checkpoint = f"{scratch}/out", f"{scratch}/ck"
+    for i in range(3):
+        for name in os.listdir(f"{scratch}/parts/p{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/parts/p{i}/{name}", f"{inbox}/p{i}-{name}")
+        feed_streams.feed_to_topic_stream(spark, source, folder, checkpoint)
+    published = spark.read.parquet(f"{folder}/batches/*/topic_livescores")
+    assert published.count() == published.select("poll_id", "pos").distinct().count()
+    batch = feed_jobs.feed_to_topic(spark, sf_small).select("poll_id", "pos", "key", "id", "name")
+    streamed = (
+        feed_jobs.read_published(spark, f"{folder}/batches/*/topic_livescores").select("poll_id", "pos", "key", "id", "name")
+    )
+    assert _as_rows(streamed) == _as_rows(batch)
