@@ -1,7 +1,7 @@
 """Status history: the number of matches per status at the end of every day of the log.
 
 The naive replay (rebuild the table for every day) costs days x table. Instead the log is first
-reduced to one row per (match, day); a per-match running maximum over those few rows gives the
+reduced to one row per (match, day), stored once; a per-match running maximum over those few rows gives the
 state in force at the end of each day; each change of status becomes a +1/-1 pair; and a
 per-status running sum over days turns the changes into daily counts. Every step is keyed by
 match or by (status, day), and no step holds more than one match's days or one status's days.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.status import match_status
+from pitchline.session import materialize
 
 
 def utc_day(epoch_seconds: str) -> F.Column:
@@ -24,7 +25,7 @@ def daily_status_history(base: DataFrame, accepted_updates: DataFrame) -> DataFr
     """Rows (day, match_status, matches > 0) for every day from the first to the last day of
     ``accepted_updates``; the state at the end of day d is ``base`` overlaid, per id, by the
     accepted update with the largest ``seq`` among those of days up to d."""
-    per_day = (
+    per_day = materialize(
         accepted_updates.select("id", "seq", "state_id", utc_day("starting_at_timestamp").alias("day"))
         .groupBy("id", "day")
         .agg(F.max_by("state_id", "seq").alias("state_id"), F.max("seq").alias("seq"))
