@@ -20,7 +20,7 @@ from pitchline.operators import messages, state, topic_state, validation
 from pitchline.schema import PROCESSED_TOPIC, table_schema
 from pitchline.sources.current_table import conform
 from pitchline.sources.streams import StreamSource, topic_stream
-from pitchline.sources.tables import ParentKeys
+from pitchline.sources.tables import ParentKeys, spread
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -58,7 +58,7 @@ def quarantine_stream(spark: SparkSession, source: StreamSource, parents: Parent
     micro-batch id; a replayed batch replaces its own folder."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rejects = topic_state.message_rejects(batch, parents)
+        rejects = topic_state.message_rejects(spread(batch, "partition", "offset"), parents)
         rejects.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)
@@ -154,7 +154,8 @@ def snapshot_chain(
         previous = spark.read.parquet(chain.snapshot(earlier[-1])) if earlier else base
         board = spark.read.parquet(chain.board(earlier[-1])) if earlier else _status_counts(base)
 
-        checked = topic_state.checked_messages(batch, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        messages_in_batch = spread(batch, "partition", "offset")
+        checked = topic_state.checked_messages(messages_in_batch, parents).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             validation.rejected(checked).select("partition", "offset", "reasons").write.mode("overwrite").parquet(
                 f"{chain.folder}/quarantine/batch_id={batch_id}"
