@@ -67,6 +67,11 @@ def ingest_time_range_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ingest_time_range_lookup(read_current(spark, tables_dir), INGEST_FROM, INGEST_TO)
 
 
+def stale_live_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches stuck in play: no update for more than six hours before the newest update."""
+    return reports.stale_live_matches(read_current(spark, tables_dir))
+
+
 def current_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state table with its declared types (``id`` BIGINT, kickoff without zone)."""
     return conform(read_current(spark, tables_dir))
@@ -130,6 +135,13 @@ SELECT * FROM matches_current WHERE starting_at_timestamp >= {INGEST_FROM} AND s
 
 CURRENT_TABLE_SCAN_SQL = "SELECT * FROM matches_current"
 
+STALE_LIVE_MATCHES_SQL = """
+SELECT id, league_id, venue_id, starting_at_timestamp,
+  (SELECT max(starting_at_timestamp) FROM matches_current) - starting_at_timestamp AS silent_seconds
+FROM matches_current
+WHERE state_id = 2
+  AND (SELECT max(starting_at_timestamp) FROM matches_current) - starting_at_timestamp > 21600"""
+
 
 def match_length_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn match length from the current-state table; held-out matches with predictions."""
