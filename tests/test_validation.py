@@ -1,6 +1,5 @@
 """Record and table rules on small rows built here, odd ones included."""
 
-
 from pitchline.operators import enrich, state, validation
 from pitchline.schema import update_schema
 from pitchline.sources.tables import ParentKeys
