@@ -110,9 +110,8 @@ def publishable(records: DataFrame) -> DataFrame:
 
 def publish_feed_records(records: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Publish records without type faults or null required fields to the score topic in
-    ``folder`` (keyed by id, arrival order poll_id then pos); quarantine the others with their
-    reasons, and write the number of elements per response."""
-    # Parsed once, then written to the quarantine and to the topic.
+    ``folder`` (keyed by id, arrival order poll_id then pos) and quarantine the others with their
+    reasons. The checked records are stored once and feed both writes."""
     checked = publishable(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _publish_checked(checked, folder, mode)

@@ -98,7 +98,8 @@ def topic_keyed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = topic_sink.assign_offsets(encoded, "seq")
     landed = topic_sink.to_topic_rows(published, SCORE_TOPIC, extra=("seq",))
     files.write_new(landed, f"{folder}/{SCORE_TOPIC}")
-    return spark.read.parquet(f"{folder}/{SCORE_TOPIC}").select("seq", F.col("key").cast("string").alias("key"), "partition", "offset", "value")
+    published_rows = spark.read.parquet(f"{folder}/{SCORE_TOPIC}")
+    return published_rows.select("seq", F.col("key").cast("string").alias("key"), "partition", "offset", "value")
 
 
 # DuckDB statement stating what ``duplicate_deliveries`` returns over the landed topic.
