@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.schema import PARENT_FIELDS, WIRE_COLUMNS
+from pitchline.session import materialize
 from pitchline.sources.tables import ParentKeys
 from pitchline.operators.validation import validate, with_parent_flags, _orphan
 
@@ -36,14 +37,15 @@ def updates_per_match(updates: DataFrame) -> DataFrame:
     )
 
 
-def seq_blocks(df: DataFrame, rows_per_block: int) -> F.Column:
-    """A block number that cuts the ``seq`` axis into ranges of about ``rows_per_block`` rows.
+def seq_blocks(df: DataFrame, rows_per_block: int, row_bound: int) -> F.Column:
+    """A block number that cuts the ``seq`` axis into ranges of about ``rows_per_block`` rows,
+    for ``row_bound`` rows at most.
 
     Per-match ordered scans run per (id, block), so even a match that carries a large share of
     all updates is processed in bounded pieces. The cut points are approximate quantiles, which
     only a handful of numbers bring to the driver.
     """
-    n = df.count()
+    n = row_bound
     blocks = max(1, math.ceil(n / rows_per_block))
     if blocks == 1:
         return F.lit(0)
@@ -65,7 +67,8 @@ def out_of_order_arrivals(updates: DataFrame, rows_per_block: int = 2_000_000) -
     """
     ts = "starting_at_timestamp"
     rows = updates.where(F.col("id").isNotNull()).select("id", "seq", ts)
-    rows = rows.withColumn("__block", seq_blocks(rows, rows_per_block))
+    # The unfiltered count bounds the rows and comes from file metadata, not a scan.
+    rows = rows.withColumn("__block", seq_blocks(rows, rows_per_block, updates.count()))
     within = Window.partitionBy("id", "__block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__prior", F.max(ts).over(within))
     per_block = rows.groupBy("id", "__block").agg(F.max(ts).alias("__block_max"))
@@ -100,8 +103,9 @@ def heavy_hitter_matches(updates: DataFrame, share: float = 0.01) -> DataFrame:
     """Ids whose number of distinct updates is at least ``share`` of all distinct updates with a
     non-null id, with their counts."""
     rows = updates.where(F.col("id").isNotNull()).select("id", "seq")
-    per_id = rows.groupBy("id").agg(F.count_distinct("seq").alias("updates"))
-    total = rows.agg(F.count_distinct("seq")).first()[0] or 0
+    # Stored once: the total is the sum of the per-id counts, so the log is aggregated once.
+    per_id = materialize(rows.groupBy("id").agg(F.count_distinct("seq").alias("updates")))
+    total = per_id.agg(F.sum("updates")).first()[0] or 0
     return per_id.where(F.col("updates") >= F.lit(share * total))
 
 
