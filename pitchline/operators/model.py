@@ -1,18 +1,18 @@
 """A model of match length learned from the current-state table.
 
 Features are the match's status, its odds flags and its placeholder flag. A linear
-regression is fit with Spark ML, its regularization chosen by cross-validation on the training
+regression is fit with Spark ML, its regularization chosen on a validation split of the training
 rows, so training scales with the table and the model falls back to the mean when the features
 carry no signal. Held-out matches, chosen by a hash of their id, are scored to measure it
 against the training mean. Per-league mean lengths are deliberately not a feature: computed on
-the training rows they leak each validation fold's own labels into the model choice.
+the training rows they leak the validation rows' own labels into the model choice.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -61,11 +61,11 @@ def match_length_predictions(current: DataFrame) -> DataFrame:
         ]
     )
     regression = pipeline.getStages()[-1]
-    search = CrossValidator(
+    search = TrainValidationSplit(
         estimator=pipeline,
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
         evaluator=RegressionEvaluator(labelCol="length", metricName="rmse"),
-        numFolds=3,
+        trainRatio=0.75,
         seed=7,
     )
     model = search.fit(_features(train)).bestModel
