@@ -9,6 +9,8 @@ and a later arrival always has a larger offset.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +58,44 @@ def to_topic_rows(
     )
 
 
-def publish_kafka(messages: DataFrame, topic: str, options: dict[str, str], arrival: str) -> None:
-    """Send keyed messages to Kafka, each key's messages by one task in arrival order.
+def arrival_waves(messages: DataFrame, arrival: str, rows_per_wave: int) -> list[DataFrame]:
+    """``messages`` cut into consecutive arrival ranges of about ``rows_per_wave`` rows each, in
+    arrival order; every row falls in exactly one wave. The cut points are approximate
+    quantiles of the arrival column, so only a few numbers reach the driver."""
+    total = messages.count()
+    waves = max(1, math.ceil(total / rows_per_wave))
+    if waves == 1:
+        return [messages]
+    cuts = sorted(set(messages.approxQuantile(arrival, [i / waves for i in range(1, waves)], 0.001)))
+    bounds = [None, *cuts, None]
+    out = []
+    for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(arrival) > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col(arrival) <= F.lit(hi))
+        out.append(messages.where(cond))
+    return out
+
 
-    The connector assigns partitions from the key and the broker assigns offsets; sorting within
-    the task that holds a key keeps its messages in order.
+def publish_kafka(
+    messages: DataFrame, topic: str, options: dict[str, str], arrival: str, rows_per_wave: int = 20_000_000
+) -> None:
+    """Send keyed messages to Kafka so that each key's messages arrive in arrival order.
+
+    Messages go out in consecutive arrival waves of bounded size, one wave after the other.
+    Within a wave the messages of one key are sent by one task in arrival order, so a key that
+    carries a large share of all messages is split across waves instead of landing whole in
+    one task. The connector assigns partitions from the key and the broker assigns offsets.
     """
-    (
-        messages.repartition("key")
-        .sortWithinPartitions("key", arrival)
-        .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-        .write.format("kafka")
-        .options(**options)
-        .option("topic", topic)
-        .save()
-    )
+    for wave in arrival_waves(messages, arrival, rows_per_wave):
+        (
+            wave.repartition("key")
+            .sortWithinPartitions("key", arrival)
+            .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+            .write.format("kafka")
+            .options(**options)
+            .option("topic", topic)
+            .save()
+        )

@@ -60,3 +60,19 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert days == ["2025-07-01", "2025-07-02"]
+
+
+def test_arrival_waves_cover_every_row_once_in_order(spark):
+    from pitchline.sinks.topic import arrival_waves
+
+    df = spark.range(0, 10_000).selectExpr("id AS seq", "CAST(id % 7 AS STRING) AS key")
+    waves = arrival_waves(df, "seq", rows_per_wave=1_500)
+    assert len(waves) >= 6
+    seen = []
+    last_max = -1
+    for w in waves:
+        rows = sorted(r["seq"] for r in w.collect())
+        assert rows and rows[0] > last_max
+        last_max = rows[-1]
+        seen.extend(rows)
+    assert seen == list(range(10_000))
