@@ -33,6 +33,7 @@ def test_round_trip_with_odd_values():
 
 
 def test_decode_errors_in_order():
+    # Deliberately damaged containers, made up for the test.
     writer = ContainerWriter()
     good = writer.container(encode_record(SAMPLE))
     reader = ContainerReader()
@@ -57,6 +58,7 @@ def _varint(n):
 
 
 def test_two_records_keep_the_first():
+    # A two-record container, made up for the test.
     writer = ContainerWriter()
     first = encode_record(SAMPLE)
     second = encode_record(dict(SAMPLE, id=2))

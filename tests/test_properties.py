@@ -32,6 +32,7 @@ def test_codec_round_trip(row):
 @settings(max_examples=200, deadline=None)
 @given(record, st.integers(min_value=0, max_value=400))
 def test_cut_containers_never_decode_wrongly(row, cut):
+    # Containers cut short on purpose, made up for the test.
     value = ContainerWriter().container(encode_record(row))
     error, decoded = ContainerReader().decode(value[: min(cut, len(value) - 1)])
     assert decoded is None and error in ("truncated", "not_avro")

@@ -68,6 +68,7 @@ def test_relay_keeps_every_message_once(spark, sf_small, scratch):
 def test_invalid_utf8_becomes_replacement_characters(spark):
     from pitchline.functions.text import utf8_text
 
+    # Ill-formed UTF-8 byte strings, made up for the test.
     samples = [b"A\xffB", b"\xe2\x82A", b"\xf0\x9f\x98", b"ok \xc3\xa9", None]
     df = spark.createDataFrame([(s,) for s in samples], "value binary")
     got = [r[0] for r in df.select(utf8_text("value")).collect()]
