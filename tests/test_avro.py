@@ -1,6 +1,7 @@
 """Avro containers checked against the JVM's own Avro reader and writer."""
 
 import os
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def test_round_trip_with_odd_values():
     assert error is None and decoded == row
 
 
+def _deflate_container(record):
+    """A complete container whose block is deflate-compressed."""
+    schema = avro_schema_json().encode()
+    sync = bytes(range(16))
+    meta = _varint(2) + _varint(11) + b"avro.schema" + _varint(len(schema)) + schema
+    meta += _varint(10) + b"avro.codec" + _varint(7) + b"deflate" + b"\x00"
+    packed = zlib.compress(record)[2:-4]
+    return b"Obj\x01" + meta + sync + _varint(1) + _varint(len(packed)) + packed + sync
+
+
 def test_decode_errors_in_order():
     # Deliberately damaged containers, made up for the test.
     writer = ContainerWriter()
@@ -42,8 +53,7 @@ def test_decode_errors_in_order():
     assert reader.decode(good[:30])[0] == "truncated"
     assert reader.decode(good[:-3])[0] == "truncated"
     assert reader.decode(writer.header)[0] == "no_record"
-    deflate = good.replace(b"\x08null", b"\x0edeflate".ljust(0))
-    assert reader.decode(deflate)[0] in ("unsupported_codec", "truncated")
+    assert reader.decode(_deflate_container(encode_record(SAMPLE)))[0] == "unsupported_codec"
     other = ContainerWriter(avro_schema_json().replace('"leg","type":"string"', '"leg","type":"int"'))
     assert reader.decode(other.container(encode_record(SAMPLE)))[0] == "unsupported_schema"
 
