@@ -67,6 +67,11 @@ def ingest_time_range_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ingest_time_range_lookup(read_current(spark, tables_dir), INGEST_FROM, INGEST_TO)
 
 
+def venue_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current matches per venue and status, with the venue's name and city."""
+    return reports.venue_status_board(read_current(spark, tables_dir), read_table(spark, tables_dir, "venues"))
+
+
 def stale_live_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches stuck in play: no update for more than six hours before the newest update."""
     return reports.stale_live_matches(read_current(spark, tables_dir))
@@ -135,6 +140,12 @@ SELECT * FROM matches_current WHERE starting_at_timestamp >= {INGEST_FROM} AND s
 
 CURRENT_TABLE_SCAN_SQL = "SELECT * FROM matches_current"
 
+VENUE_STATUS_BOARD_SQL = f"""
+SELECT c.venue_id, v.name, v.city, c.match_status, c.matches FROM (
+  SELECT venue_id, {_STATUS_SQL} AS match_status, count(*) AS matches
+  FROM matches_current WHERE venue_id IS NOT NULL GROUP BY 1, 2) c
+LEFT JOIN venues v ON v.id = c.venue_id"""
+
 STALE_LIVE_MATCHES_SQL = """
 SELECT id, league_id, venue_id, starting_at_timestamp,
   (SELECT max(starting_at_timestamp) FROM matches_current) - starting_at_timestamp AS silent_seconds

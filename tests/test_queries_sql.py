@@ -12,6 +12,7 @@ CASES = {
     "league_season_summary": (current.league_season_summary, current.LEAGUE_SEASON_SUMMARY_SQL),
     "venue_load_top": (current.venue_load_top, current.VENUE_LOAD_TOP_SQL),
     "stale_live_matches": (current.stale_live_matches, current.STALE_LIVE_MATCHES_SQL),
+    "venue_status_board": (current.venue_status_board, current.VENUE_STATUS_BOARD_SQL),
     "validate_updates": (updates.validate_updates, updates.VALIDATE_UPDATES_SQL),
     "quarantine": (updates.quarantine, updates.QUARANTINE_SQL),
     "current_matches": (updates.current_matches, updates.CURRENT_MATCHES_SQL),
