@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import enrich, messages, topic_state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
+from pitchline.functions.joins import bounded_broadcast
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
 from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates, spread
@@ -27,14 +28,23 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages landed more than once, with the number of copies and whether they are equal."""
-    topic = read_topic(spark, tables_dir)
+    """Messages landed more than once, with the number of copies and whether they are equal.
+
+    Positions that occur more than once are found first with a partial aggregation (a small
+    table: repeats are rare). Only the rows at those positions, picked with a broadcast
+    semi-join when the table is proven small, are then compared column by column, so the full
+    message values are never shuffled for the whole topic.
+    """
+    topic = read_table(spark, tables_dir, "score_topic")
+    key = ["partition", "offset"]
+    repeated = materialize(
+        topic.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
+    copies = topic.join(bounded_broadcast(repeated.select(*key)), key, "left_semi")
     everything = F.struct(*[F.col(c) for c in topic.columns])
-    return (
-        topic.groupBy("partition", "offset")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("__variants"))
-        .where(F.col("copies") > 1)
-        .select("partition", "offset", "copies", (F.col("__variants") == 1).alias("identical"))
+    variants = copies.groupBy(*key).agg(F.count_distinct(everything).alias("__variants"))
+    return repeated.join(variants, key, "left").select(
+        *key, "copies", (F.col("__variants") == 1).alias("identical")
     )
 
 

@@ -47,15 +47,21 @@ def validated_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate(read_updates(spark, tables_dir), ParentKeys.load(spark, tables_dir))
 
 
+def validated_distinct_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ``seq`` (repeats are copies, dropped before any other work), with its
+    rejection reasons, converted to table types."""
+    rows = monitoring.one_row_per_seq(read_updates(spark, tables_dir))
+    return validation.validate(rows, ParentKeys.load(spark, tables_dir))
+
+
 def validate_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct update rows that satisfy every rule, in table types."""
-    return monitoring.one_row_per_seq(validation.accepted(validated_updates(spark, tables_dir)))
+    return validation.accepted(validated_distinct_updates(spark, tables_dir))
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct update rows that fail a rule, with all their reasons (lazy)."""
-    rejected = validation.rejected(validated_updates(spark, tables_dir))
-    return monitoring.one_row_per_seq(rejected.select("seq", "id", "reasons"))
+    return validation.rejected(validated_distinct_updates(spark, tables_dir)).select("seq", "id", "reasons")
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +119,8 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The snapshot being read is never written: the new one gets its own folder.
     """
     folder = run_folder(spark, "merge_upsert")
-    validated = validated_updates(spark, tables_dir)
-    files.write_new(monitoring.one_row_per_seq(validation.rejected(validated).select("seq", "id", "reasons")), f"{folder}/quarantine")
+    validated = validated_distinct_updates(spark, tables_dir)
+    files.write_new(validation.rejected(validated).select("seq", "id", "reasons"), f"{folder}/quarantine")
     merged = state.merge_latest(read_current(spark, tables_dir), validation.accepted(validated), ["seq"])
     files.write_new(merged, f"{folder}/snapshot")
     return spark.read.parquet(f"{folder}/snapshot")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.avro_container import ContainerReader, ContainerWriter, encode_record
 from pitchline.functions.text import utf8_text
+from pitchline.operators.dedupe import drop_repeats
 from pitchline.schema import FIELDS, RELAY_PREFIX, WIRE_COLUMNS, wire_schema
 
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
@@ -39,7 +40,7 @@ def _decode_batches(passed, batches):
 
 def distinct_messages(topic: DataFrame) -> DataFrame:
     """One row per (partition, offset): landed repeats of a message count once."""
-    return topic.dropDuplicates(["partition", "offset"])
+    return drop_repeats(topic, ["partition", "offset"])
 
 
 def decode_messages(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

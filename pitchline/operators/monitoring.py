@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pitchline.schema import PARENT_FIELDS, WIRE_COLUMNS
 from pitchline.session import materialize
 from pitchline.sources.tables import ParentKeys
+from pitchline.operators.dedupe import drop_repeats
 from pitchline.operators.validation import validate, with_parent_flags, _orphan
 
 
 def one_row_per_seq(df: DataFrame) -> DataFrame:
     """Drop exact repeats, which share their ``seq``."""
-    return df.dropDuplicates(["seq"])
+    return drop_repeats(df, ["seq"])
 
 
 def updates_per_match(updates: DataFrame) -> DataFrame:

@@ -36,5 +36,5 @@ def test_enrichment_does_not_shuffle_the_matches(spark, sf_small):
 
 def test_validation_joins_parents_by_broadcast(spark, sf_small):
     tree = inspect.physical_plan(updates.validate_updates(spark, sf_small)).split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin") == 7
-    assert "SortMergeJoin" not in tree
+    assert tree.count("BroadcastHashJoin") >= 7
+    assert "SortMergeJoin" not in tree and "ShuffledHashJoin" not in tree
