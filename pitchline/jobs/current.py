@@ -155,7 +155,7 @@ WHERE state_id = 2
 
 
 def match_length_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn match length from the current-state table; held-out matches with predictions."""
+    """Learn match length from the current-state table; every match scored, held-out ones marked."""
     from pitchline.operators.model import match_length_predictions
 
     return match_length_predictions(read_current(spark, tables_dir))

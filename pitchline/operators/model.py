@@ -3,8 +3,8 @@
 Features are the match's status, its odds flags and its placeholder flag. A linear
 regression is fit with Spark ML, its regularization chosen on a validation split of the training
 rows, so training scales with the table and the model falls back to the mean when the features
-carry no signal. Held-out matches, chosen by a hash of their id, are scored to measure it
-against the training mean. Per-league mean lengths are deliberately not a feature: computed on
+carry no signal. Every match is scored; the held-out ones, chosen by a hash of their id,
+measure it against the training mean. Per-league mean lengths are deliberately not a feature: computed on
 the training rows they leak the validation rows' own labels into the model choice.
 """
 
@@ -24,10 +24,9 @@ HOLDOUT_BUCKETS = 5  # one bucket in five of the ids is held out
 REG_PARAMS = (0.1, 10.0, 1000.0)
 
 
-def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(training, held-out) rows, assigned by a hash of the match id so reruns agree."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(HOLDOUT_BUCKETS))
-    return df.where(bucket != 0), df.where(bucket == 0)
+def held_out() -> F.Column:
+    """Whether a match is held out from training, by a hash of its id so reruns agree."""
+    return F.pmod(F.xxhash64("id"), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -35,6 +34,7 @@ def _features(df: DataFrame) -> DataFrame:
         df.where(F.col("length").isNotNull())
         .select(
             "id",
+            held_out().alias("held_out"),
             F.col("length").cast("double").alias("length"),
             match_status("state_id").alias("status"),
             F.col("has_odds").cast("double").alias("has_odds"),
@@ -45,9 +45,11 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def match_length_predictions(current: DataFrame) -> DataFrame:
-    """Held-out matches with their length, the model's prediction and the baseline prediction
-    (the training mean)."""
-    train, held_out = split(current)
+    """Every match with a length, scored: its length, the model's prediction, the baseline
+    prediction (the training mean) and ``held_out``, true for the matches the model never saw,
+    on which it is to be judged."""
+    features = _features(current)
+    train = features.where(~F.col("held_out"))
     overall = train.agg(F.avg("length")).first()[0] or 0.0
     pipeline = Pipeline(
         stages=[
@@ -68,8 +70,12 @@ def match_length_predictions(current: DataFrame) -> DataFrame:
         trainRatio=0.75,
         seed=7,
     )
-    model = search.fit(_features(train)).bestModel
-    scored = model.transform(_features(held_out))
+    model = search.fit(train).bestModel
+    scored = model.transform(features)
     return scored.select(
-        "id", "length", F.col("prediction").alias("predicted_length"), F.lit(float(overall)).alias("baseline_length")
+        "id",
+        "held_out",
+        "length",
+        F.col("prediction").alias("predicted_length"),
+        F.lit(float(overall)).alias("baseline_length"),
     )

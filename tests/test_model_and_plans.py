@@ -9,7 +9,8 @@ from pitchline.plans import inspect
 
 def test_model_beats_the_mean_on_held_out_matches(spark, sf_small):
     scored = current.match_length_model(spark, sf_small)
-    errors = scored.agg(
+    assert scored.count() == spark.read.parquet(f"{sf_small}/matches_current.parquet").where("length IS NOT NULL").count()
+    errors = scored.where("held_out").agg(
         F.avg((F.col("predicted_length") - F.col("length")) ** 2).alias("model"),
         F.avg((F.col("baseline_length") - F.col("length")) ** 2).alias("baseline"),
         F.count(F.lit(1)).alias("rows"),
