@@ -84,3 +84,29 @@ def test_out_of_order_blocks_give_the_same_answer(spark, sf_small):
     one_block = sorted(tuple(r) for r in monitoring.out_of_order_arrivals(u).collect())
     many_blocks = sorted(tuple(r) for r in monitoring.out_of_order_arrivals(u, rows_per_block=500).collect())
     assert one_block and many_blocks == one_block
+
+
+def test_readable_relay_is_the_decoded_record_as_json(spark, sf_small):
+    import json
+
+    from pitchline.jobs import topic
+    from pitchline.schema import WIRE_COLUMNS
+
+    relayed = {(r["partition"], r["offset"]): r["value"] for r in topic.readable_relay(spark, sf_small).collect()}
+    decoded = {
+        (r["partition"], r["offset"]): r
+        for r in topic.decode_messages(spark, sf_small).where("error IS NULL").collect()
+    }
+    assert relayed and set(relayed) == set(decoded)
+    for key, value in relayed.items():
+        assert value.startswith("Processed: ")
+        record = json.loads(value[len("Processed: "):])
+        assert record == {c: decoded[key][c] for c in WIRE_COLUMNS}
+
+
+def test_refresh_rerun_gives_the_same_table(spark, sf_small, scratch):
+    current = read_current(spark, sf_small)
+    export, table, versions = f"{scratch}/export", "pitchline_refresh_rerun", f"{scratch}/versions"
+    first = sorted(tuple(r) for r in publish.batch_refresh(spark, current, export, table, versions).collect())
+    second = sorted(tuple(r) for r in publish.batch_refresh(spark, current, export, table, versions).collect())
+    assert first == second and len(first) == current.count()
