@@ -3,14 +3,19 @@ number of shuffles it plans. Used to check that a job prunes and pushes down as
 
 from __future__ import annotations
 
+import io
 import re
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The formatted physical plan of ``df``."""
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    """The formatted physical plan of ``df``, as ``DataFrame.explain`` prints it."""
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def read_schemas(df: DataFrame) -> list[str]:
