@@ -87,26 +87,43 @@ class SnapshotChain:
     def log(self) -> str:
         return f"{self.folder}/log"
 
-    def committed(self) -> list[int]:
-        """Ids of the batches whose snapshot is complete, from the commit log."""
+    def _log(self) -> DataFrame | None:
+        """The commit log, or None before the first batch has committed."""
         try:
-            rows = self.spark.read.parquet(self.log).select("batch_id").distinct().collect()
+            return self.spark.read.parquet(self.log)
         except Exception as e:  # the log does not exist before the first batch
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
+                return None
             raise
-        return sorted(r[0] for r in rows)
+
+    def latest_before(self, batch_id: int | None = None) -> int | None:
+        """The newest committed batch id (below ``batch_id`` when given), or None."""
+        log = self._log()
+        if log is None:
+            return None
+        if batch_id is not None:
+            log = log.where(F.col("batch_id") < batch_id)
+        return log.agg(F.max("batch_id")).first()[0]
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def committed(self) -> list[int]:
+        """Ids of the batches whose snapshot is complete, from the commit log."""
+        log = self._log()
+        return [] if log is None else sorted(r[0] for r in log.select("batch_id").distinct().collect())
 
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.log)
 
     def latest(self) -> DataFrame | None:
-        done = self.committed()
-        return self.spark.read.parquet(self.snapshot(done[-1])) if done else None
+        last = self.latest_before()
+        return self.spark.read.parquet(self.snapshot(last)) if last is not None else None
 
     def latest_board(self) -> DataFrame | None:
-        done = self.committed()
-        return self.spark.read.parquet(self.board(done[-1])) if done else None
+        last = self.latest_before()
+        return self.spark.read.parquet(self.board(last)) if last is not None else None
 
 
 # Position of the message a snapshot row came from; null for rows of the base table, which any
@@ -147,12 +164,11 @@ def snapshot_chain(
     base = _tracked_base(base)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        done = chain.committed()
-        if batch_id in done:
+        if chain.is_committed(batch_id):
             return
-        earlier = [b for b in done if b < batch_id]
-        previous = spark.read.parquet(chain.snapshot(earlier[-1])) if earlier else base
-        board = spark.read.parquet(chain.board(earlier[-1])) if earlier else _status_counts(base)
+        earlier = chain.latest_before(batch_id)
+        previous = spark.read.parquet(chain.snapshot(earlier)) if earlier is not None else base
+        board = spark.read.parquet(chain.board(earlier)) if earlier is not None else _status_counts(base)
 
         messages_in_batch = spread(batch, "partition", "offset")
         checked = topic_state.checked_messages(messages_in_batch, parents).persist(StorageLevel.MEMORY_AND_DISK)
