@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import ALPHANUMERIC, ngrams, words
+from pitchline.llm.words import ALPHANUMERIC, ngrams, portions, words
 
 # Bytes of benchmark text whose windows are broadcast at once.
 BLOCK_BYTES = 32 << 20
@@ -55,7 +55,7 @@ def _scan(shared, text_column: str):
             sieve = np.zeros(1 << _FILTER_BITS, bool)
             sieve[keys >> np.uint64(64 - _FILTER_BITS)] = True
             tables.append((length, by_key, keys, sieve))
-        for batch in batches:
+        for batch in portions(batches, lambda b: b.column("doc").field(text_column)):
             found = words(batch.column("doc").field(text_column), ALPHANUMERIC)
             hits: list[list[dict]] = [x or [] for x in batch.column("__hits").to_pylist()]
             last: dict[tuple[int, str], dict] = {}

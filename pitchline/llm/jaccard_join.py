@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.components import connected_components, roots
 from pitchline.llm.storage import stored
-from pitchline.llm.words import mix, ngrams, words
+from pitchline.llm.words import mix, ngrams, portions, words
 
 # N-grams that one task holds at a time; the number of fragments follows from it.
-FRAGMENT_NGRAMS = 3_000_000
+FRAGMENT_NGRAMS = 2_000_000
 # Bytes of an n-gram hash that travel; the fragment number stands for the rest.
 _WIDTH = 6
 
@@ -56,7 +56,7 @@ def _set_key(grams: np.ndarray) -> int:
 
 def _measure(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, lambda b: b.column(1)):
             sets = [(len(g), _set_key(g)) for g in _distinct(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())],
@@ -86,7 +86,7 @@ def _cut(n: int, fragments: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches, lambda b: b.column(0)):
             keys, sets = [], []
             for grams in _distinct(batch.column(0), n):
                 key = _set_key(grams)

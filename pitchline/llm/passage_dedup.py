@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import ALPHANUMERIC, Words, ngrams, utf8, words
+from pitchline.llm.words import ALPHANUMERIC, Words, ngrams, portions, utf8, words
 
 # A piece ends where the hash of two neighbouring words is 0 modulo this.
 _MEAN_WORDS = 8
@@ -43,7 +43,7 @@ def _pieces(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, lambda b: b.column("text")):
         found, starts, digest = _pieces(batch.column("text"))
         if not len(starts):
             continue
@@ -71,7 +71,7 @@ def _stretches(repeated: np.ndarray, sizes: np.ndarray, least: int) -> list[tupl
 
 def _remove(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, lambda b: b.column("__text")):
             texts, removed = [], []
             for text, pieces in zip(batch.column("__text").to_pylist(), batch.column("__pieces").to_pylist(), strict=True):
                 spans = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.storage import stored
-from pitchline.llm.words import SPACED, mix, ngrams, utf8, words
+from pitchline.llm.words import SPACED, mix, ngrams, portions, utf8, words
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _SPACE = " \t\n\v\f\r"
@@ -37,7 +37,7 @@ def _repeated_lines(text: str) -> int:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, lambda b: b.column("text")):
         column, rows = batch.column("text"), batch.num_rows
         data, offsets = utf8(column)
         found = words(column, SPACED, lower=False)

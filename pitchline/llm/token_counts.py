@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import words
+from pitchline.llm.words import portions, words
 
 #: Stands before the first piece of each word in vocabularies of this kind.
 WORD_START = "▁"
@@ -103,7 +103,7 @@ def count_pieces(automaton: Automaton, data: np.ndarray, start: np.ndarray, end:
 
 def _count(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, lambda b: b.column("text")):
             found = words(batch.column("text"), lower=False)
             _, first, word = np.unique(found.key, return_index=True, return_inverse=True)
             pieces = count_pieces(shared.value, found.data, found.start[first], found.end[first])

@@ -7,6 +7,7 @@ hash of its words' hashes. Null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 # Bytes hashed at a time; bounds the 8-byte arrays that hashing needs.
 _BLOCK = 1 << 20
+PORTION_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
@@ -51,6 +53,20 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(batches: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of at most PORTION_BYTES of text, or of one longer text.
+
+    Arrays over words take many times the room of the text itself.
+    """
+    for batch in batches:
+        _, ends = utf8(text(batch))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, ends[at] + PORTION_BYTES, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits (one to one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
