@@ -73,16 +73,20 @@ def _remove(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, lambda b: b.column("__text")):
             texts, removed = [], []
-            for text, pieces in zip(batch.column("__text").to_pylist(), batch.column("__pieces").to_pylist(), strict=True):
+            found, starts, _ = _pieces(batch.column("__text"))
+            ends = np.r_[starts[1:], len(found.key)]
+            bounds = np.searchsorted(found.row[starts], np.arange(batch.num_rows + 1))
+            _, origin = utf8(batch.column("__text"))
+            for i, (text, pieces) in enumerate(zip(batch.column("__text").to_pylist(), batch.column("__pieces").to_pylist(), strict=True)):
                 spans = []
                 if text is not None and pieces:
-                    found, starts, _ = _pieces(pa.array([text], pa.string()))
-                    repeated = np.zeros(len(starts), bool)
+                    own = slice(bounds[i], bounds[i + 1])
+                    first, last = starts[own], ends[own]
+                    repeated = np.zeros(len(first), bool)
                     repeated[pieces] = True
-                    ends = np.r_[starts[1:], len(found.key)]
                     raw, kept, at, chars = text.encode(), [], 0, 0
-                    for a, b in _stretches(repeated, ends - starts, least):
-                        begin, end = int(found.start[starts[a]]), int(found.end[ends[b - 1] - 1])
+                    for a, b in _stretches(repeated, last - first, least):
+                        begin, end = int(found.start[first[a]] - origin[i]), int(found.end[last[b - 1] - 1] - origin[i])
                         kept.append(raw[at:begin])
                         chars += len(kept[-1].decode())
                         length = len(raw[begin:end].decode())

@@ -8,6 +8,7 @@ hash of its words' hashes. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +75,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
@@ -100,12 +102,10 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """A 64-bit hash of each byte range; ranges are ascending and do not overlap."""
     out = np.empty(len(start), np.uint64)
     i = 0
-    power = inverse = np.empty(0, np.uint64)
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + _BLOCK, "right")))
         base, size = start[i], int(end[j - 1] - start[i])
-        if len(power) <= size:
-            power, inverse = _powers(_BASE, max(size, _BLOCK) + 1), _powers(_BASE_INVERSE, max(size, _BLOCK) + 1)
+        power, inverse = _powers(_BASE, max(size, _BLOCK) + 1), _powers(_BASE_INVERSE, max(size, _BLOCK) + 1)
         total = np.zeros(size + 1, np.uint64)
         np.cumsum((data[base : base + size].astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
         out[i:j] = (total[end[i:j] - base] - total[start[i:j] - base]) * inverse[start[i:j] - base]
