@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import feed, messages, state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
-from pitchline.session import run_folder
+from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
 from pitchline.sources.tables import ParentKeys, read_current, read_table, spread
 
-# Offsets of published feed messages pack the arrival (poll_id, pos); a response holds far
-# fewer elements than this.
-MAX_ELEMENTS_PER_RESPONSE = 1024
-
 
 def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "feed_polls"), "poll_id")
@@ -94,7 +90,7 @@ def feed_to_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``matches_current``; write the resulting table and a quarantine of rejected elements, and
     return the table."""
     folder = run_folder(spark, "feed_to_current_state")
-    checked = _checked_records(spark, tables_dir)
+    checked = materialize(_checked_records(spark, tables_dir))
     files.write_new(validation.rejected(checked).select("poll_id", "pos", "id", "reasons"), f"{folder}/quarantine")
     table = state.merge_latest(read_current(spark, tables_dir), validation.accepted(checked), ["poll_id", "pos"])
     files.write_new(table, f"{folder}/matches_current")
@@ -123,21 +119,9 @@ def _publish_checked(checked: DataFrame, folder: str, mode: str) -> None:
     checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons").write.mode(mode).parquet(
         f"{folder}/quarantine"
     )
-    good = checked.where(F.size("reasons") == 0).withColumn(
-        "__arrival",
-        F.when(
-            F.col("pos") < MAX_ELEMENTS_PER_RESPONSE,
-            F.try_add(F.try_multiply(F.col("poll_id"), F.lit(MAX_ELEMENTS_PER_RESPONSE).cast("long")), F.col("pos").cast("long")),
-        ),
-    ).withColumn(
-        "__arrival",
-        F.when(F.col("__arrival").isNotNull(), F.col("__arrival")).otherwise(
-            F.raise_error(F.lit("response position too large to order messages by offset"))
-        ),
-    )
-    encoded = messages.encode_messages(good, carry=("poll_id", "pos", "__arrival"))
-    published = topic_sink.assign_offsets(encoded, "__arrival", copies=1)
-    landed = topic_sink.to_topic_rows(published, SCORE_TOPIC, extra=("poll_id", "pos"))
+    numbered = topic_sink.assign_offsets(checked.where(F.size("reasons") == 0), ["poll_id", "pos"])
+    encoded = messages.encode_messages(numbered, carry=("poll_id", "pos", "partition", "offset"))
+    landed = topic_sink.to_topic_rows(encoded, SCORE_TOPIC, extra=("poll_id", "pos"))
     landed.write.mode(mode).parquet(f"{folder}/{SCORE_TOPIC}")
 
 

@@ -20,32 +20,32 @@ from pitchline.streaming import feed as feed_streams
 from pitchline.streaming import topic as topic_streams
 
 
-def _topic_source(tables_dir: str) -> StreamSource:
-    return StreamSource.landed(tables_dir, "score_topic.parquet")
+def _topic_source(spark: SparkSession, tables_dir: str) -> StreamSource:
+    return StreamSource.table(spark, tables_dir, "score_topic")
 
 
-def _feed_source(tables_dir: str) -> StreamSource:
-    return StreamSource.landed(tables_dir, "feed_polls.parquet")
+def _feed_source(spark: SparkSession, tables_dir: str) -> StreamSource:
+    return StreamSource.table(spark, tables_dir, "feed_polls")
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the topic from the earliest offset, as delivered."""
     folder = run_folder(spark, "topic_source")
-    topic_streams.copy_topic(spark, _topic_source(tables_dir), f"{folder}/out", f"{folder}/checkpoint")
+    topic_streams.copy_topic(spark, _topic_source(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/out")
 
 
 def topic_text_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message value as UTF-8 text, keys dropped."""
     folder = run_folder(spark, "topic_text_source")
-    topic_streams.text_values(spark, _topic_source(tables_dir), f"{folder}/out", f"{folder}/checkpoint")
+    topic_streams.text_values(spark, _topic_source(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/out")
 
 
 def topic_relay_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message relayed as text prefixed 'Processed: ' to the processed topic."""
     folder = run_folder(spark, "topic_relay")
-    topic_streams.text_values(spark, _topic_source(tables_dir), f"{folder}/out", f"{folder}/checkpoint", prefix=True)
+    topic_streams.text_values(spark, _topic_source(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", prefix=True)
     return spark.read.parquet(f"{folder}/out").select("partition", "offset", "value")
 
 
@@ -53,7 +53,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot be decoded or fail validation, with reasons and positions."""
     folder = run_folder(spark, "stream_quarantine")
     parents = ParentKeys.load(spark, tables_dir)
-    topic_streams.quarantine_stream(spark, _topic_source(tables_dir), parents, f"{folder}/out", f"{folder}/checkpoint")
+    topic_streams.quarantine_stream(spark, _topic_source(spark, tables_dir), parents, f"{folder}/out", f"{folder}/checkpoint")
     return topic_streams.read_quarantine(spark, f"{folder}/out")
 
 
@@ -61,7 +61,7 @@ def _chain(spark: SparkSession, tables_dir: str, job: str):
     folder = run_folder(spark, job)
     base = read_current(spark, tables_dir)
     chain = topic_streams.snapshot_chain(
-        spark, _topic_source(tables_dir), ParentKeys.load(spark, tables_dir), base, f"{folder}/state", f"{folder}/checkpoint"
+        spark, _topic_source(spark, tables_dir), ParentKeys.load(spark, tables_dir), base, f"{folder}/state", f"{folder}/checkpoint"
     )
     return chain, base
 
@@ -90,14 +90,14 @@ def live_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match elements per landed response, counted as responses arrive."""
     folder = run_folder(spark, "stream_ingest_counts")
-    feed_streams.ingest_counts_stream(spark, _feed_source(tables_dir), f"{folder}/out", f"{folder}/checkpoint")
+    feed_streams.ingest_counts_stream(spark, _feed_source(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/out")
 
 
 def feed_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed-to-topic job over newly landed responses; the published messages decoded."""
     folder = run_folder(spark, "feed_stream_to_topic")
-    feed_streams.feed_to_topic_stream(spark, _feed_source(tables_dir), folder, f"{folder}/checkpoint")
+    feed_streams.feed_to_topic_stream(spark, _feed_source(spark, tables_dir), folder, f"{folder}/checkpoint")
     published = spark.read.parquet(f"{folder}/batches/*/{SCORE_TOPIC}")
     decoded = messages.decode_messages(published, carry=("poll_id", "pos"))
     return decoded.select("poll_id", "pos", "key", *WIRE_COLUMNS)

@@ -104,9 +104,9 @@ def topic_keyed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "topic_keyed_sink")
     checked = validation.check_required(read_updates(spark, tables_dir))
     files.write_new(checked.where(~F.col("passed")).select("seq", "missing"), f"{folder}/not_published")
-    encoded = messages.encode_messages(checked.where(F.col("passed")), carry=("seq",))
-    published = topic_sink.assign_offsets(encoded, "seq")
-    landed = topic_sink.to_topic_rows(published, SCORE_TOPIC, extra=("seq",))
+    numbered = topic_sink.assign_offsets(checked.where(F.col("passed")), ["seq"])
+    encoded = messages.encode_messages(numbered, carry=("seq", "partition", "offset"))
+    landed = topic_sink.to_topic_rows(encoded, SCORE_TOPIC, extra=("seq",))
     files.write_new(landed, f"{folder}/{SCORE_TOPIC}")
     published_rows = spark.read.parquet(f"{folder}/{SCORE_TOPIC}")
     return published_rows.select("seq", F.col("key").cast("string").alias("key"), "partition", "offset", "value")

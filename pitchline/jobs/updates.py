@@ -119,7 +119,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The snapshot being read is never written: the new one gets its own folder.
     """
     folder = run_folder(spark, "merge_upsert")
-    validated = validated_distinct_updates(spark, tables_dir)
+    validated = materialize(validated_distinct_updates(spark, tables_dir))
     files.write_new(validation.rejected(validated).select("seq", "id", "reasons"), f"{folder}/quarantine")
     merged = state.merge_latest(read_current(spark, tables_dir), validation.accepted(validated), ["seq"])
     files.write_new(merged, f"{folder}/snapshot")

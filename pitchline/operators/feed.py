@@ -56,7 +56,11 @@ def classify_responses(polls: DataFrame) -> DataFrame:
     'http_error' for status 400 or more, 'bad_json' when the body is not a complete JSON object,
     else 'ok'."""
     allow_repeated_keys(polls.sparkSession)
-    parsed = polls.withColumn("__json", F.try_parse_json(F.col("body")))
+    # The parser stops after the first value. Inside an array, text that follows the object breaks
+    # the array, and a second value moves the closing 0.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
+    single = F.try_variant_get(wrapped, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    parsed = polls.withColumn("__json", F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")))
     status = F.col("status")
     outcome = (
         F.when(status.isNull(), F.lit("no_response"))
@@ -90,7 +94,9 @@ def with_elements(classified: DataFrame) -> DataFrame:
     parsed = F.col("__json")
     data = _get(parsed, "$.data")
     array = _elements_of(parsed)
-    no_data = data.isNull() | F.is_variant_null(data) | (F.coalesce(F.size(array), F.lit(-1)) == 0)
+    # An empty object or text, 0 and false hold no data either.
+    empty = F.when(array.isNull(), F.to_json(data).isin("{}", '""', "0", "false")).otherwise(F.size(array) == 0)
+    no_data = data.isNull() | F.is_variant_null(data) | F.coalesce(empty, F.lit(False))
     malformed = array.isNull() | F.exists(array, _element_malformed)
     cause = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))

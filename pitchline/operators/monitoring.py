@@ -8,8 +8,6 @@ spread over many tasks rather than landing in one.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,38 +36,17 @@ def updates_per_match(updates: DataFrame) -> DataFrame:
     )
 
 
-def seq_blocks(df: DataFrame, rows_per_block: int, row_bound: int) -> F.Column:
-    """A block number that cuts the ``seq`` axis into ranges of about ``rows_per_block`` rows,
-    for ``row_bound`` rows at most.
-
-    Per-match ordered scans run per (id, block), so even a match that carries a large share of
-    all updates is processed in bounded pieces. The cut points are approximate quantiles, which
-    only a handful of numbers bring to the driver.
-    """
-    n = row_bound
-    blocks = max(1, math.ceil(n / rows_per_block))
-    if blocks == 1:
-        return F.lit(0)
-    cuts = df.approxQuantile("seq", [i / blocks for i in range(1, blocks)], 0.001)
-    cuts = sorted(set(cuts))
-    block = F.lit(0)
-    for c in cuts:
-        block = block + F.when(F.col("seq") > F.lit(c), 1).otherwise(0)
-    return block
-
-
-def out_of_order_arrivals(updates: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
+def out_of_order_arrivals(updates: DataFrame, block: int = 2_000_000) -> DataFrame:
     """Matches with at least one late row: a row whose ingest second is older than that of an
     earlier arrival (smaller ``seq``) of the same id.
 
-    The running maximum of earlier ingest seconds is computed per (id, seq block) with a window,
+    Blocks are ranges of ``block`` consecutive ``seq`` values. The running maximum of earlier ingest seconds is computed per (id, seq block) with a window,
     and the maximum of all earlier blocks of the same id is carried in from a small per-block
     table, so no window ever spans more than one block of rows.
     """
     ts = "starting_at_timestamp"
     rows = updates.where(F.col("id").isNotNull()).select("id", "seq", ts)
-    # The unfiltered count bounds the rows and comes from file metadata, not a scan.
-    rows = rows.withColumn("__block", seq_blocks(rows, rows_per_block, updates.count()))
+    rows = rows.withColumn("__block", F.floor(F.col("seq") / block))
     within = Window.partitionBy("id", "__block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__prior", F.max(ts).over(within))
     per_block = rows.groupBy("id", "__block").agg(F.max(ts).alias("__block_max"))

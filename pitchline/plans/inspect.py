@@ -33,4 +33,4 @@ def partition_filters(df: DataFrame) -> list[str]:
 
 def shuffle_count(df: DataFrame) -> int:
     """Number of shuffle exchanges in the plan (before adaptive re-planning)."""
-    return len(re.findall(r"Exchange hashpartitioning|Exchange rangepartitioning|Exchange SinglePartition", physical_plan(df)))
+    return len(re.findall(r"^\(\d+\) Exchange", physical_plan(df), re.MULTILINE))

@@ -10,34 +10,31 @@ and a later arrival always has a larger offset.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_PARTITIONS = 12
-# Room for repeated publications of one arrival: offset = arrival * COPIES + copy number.
-COPIES = 16
+from pitchline.session import materialize
 
+DEFAULT_PARTITIONS = 12
 
-def assign_offsets(
-    messages: DataFrame, arrival: str, num_partitions: int = DEFAULT_PARTITIONS, copies: int = COPIES
-) -> DataFrame:
-    """Adds ``partition`` (hash of the key) and ``offset`` (the arrival position times
-    ``copies``, plus a copy number when the same arrival is published more than once).
+def assign_offsets(rows: DataFrame, arrival: Sequence[str], num_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Adds ``partition`` (a hash of the message key, the text of ``id``) and ``offset`` (from 0
+    without gaps in each partition, in the order of the ``arrival`` columns).
 
-    Copies of one arrival are a handful of rows, so numbering them is a small window per
-    arrival. An arrival too large to scale fails the job rather than wrapping around.
+    The rows are stored in ranges of arrival. Each range numbers its own rows, from where the
+    counts of the ranges before it end, so no task sees a whole topic partition. Repeated rows
+    are messages of their own. Rows are best numbered before their values are encoded.
     """
-    scaled = F.try_multiply(F.col(arrival).cast("long"), F.lit(copies).cast("long"))
-    scaled = F.when(scaled.isNotNull(), scaled).otherwise(F.raise_error(F.lit("arrival position too large for an offset")))
-    if copies > 1:
-        copy = F.row_number().over(Window.partitionBy(arrival).orderBy(F.col("value"))) - 1
-        offset = scaled + copy
-    else:
-        offset = scaled
-    return messages.withColumn(
-        "partition", F.pmod(F.hash(F.col("key")), F.lit(num_partitions)).cast("int")
-    ).withColumn("offset", offset.cast("long"))
+    placed = rows.withColumn("partition", F.pmod(F.hash(F.col("id").cast("string")), F.lit(num_partitions)).cast("int"))
+    ranged = materialize(placed.repartitionByRange(*arrival).withColumn("__range", F.spark_partition_id()))
+    counts = ranged.groupBy("__range", "partition").agg(F.count("*").alias("__n"))
+    before = Window.partitionBy("partition").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__range", "partition", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy("__range", "partition").orderBy(*arrival))
+    numbered = ranged.withColumn("__place", place).join(starts, ["__range", "partition"])
+    return numbered.withColumn("offset", (F.col("__start") + F.col("__place") - 1).cast("long")).drop("__range", "__place", "__start")
 
 
 def to_topic_rows(

@@ -23,8 +23,21 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root:
     version = f"{versions_root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
     stored = spark.read.parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source="parquet", schema=stored.schema)
+    # The new table exists in full before the old one gives up its name.
+    suffix = uuid.uuid4().hex[:12]
+    following, former = f"{table}_next_{suffix}", f"{table}_former_{suffix}"
+    spark.catalog.createTable(following, path=version, source="parquet", schema=stored.schema)
+    replaced = spark.catalog.tableExists(table)
+    if replaced:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {former}")
+    try:
+        spark.sql(f"ALTER TABLE {following} RENAME TO {table}")
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {former} RENAME TO {table}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {former}")
     return version
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.schema import FEED_SCHEMA, SCORE_TOPIC, TOPIC_SCHEMA
+from pitchline.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,15 @@ class StreamSource:
     def landed(cls, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> "StreamSource":
         return cls(folder=folder, pattern=pattern, max_files_per_trigger=max_files_per_trigger)
 
+    @classmethod
+    def table(cls, spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> "StreamSource":
+        """A landed table as a stream, stored as one file or as a folder of files. A table that
+        does not exist raises, as it would when read as a whole."""
+        path = table_path(tables_dir, name)
+        spark.read.schema("missing string").parquet(path)
+        # As a pattern, the path may name a single file, which a stream otherwise refuses.
+        return cls(folder=f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
+
     @classmethod
     def kafka(cls, bootstrap_servers: str, topic: str = SCORE_TOPIC, **options: str) -> "StreamSource":
         opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}

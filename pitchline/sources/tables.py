@@ -19,22 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Largest input that ``spread`` redistributes; anything bigger is left as stored.
-SPREAD_MAX_ROWS = 2_000_000
-
-
-def spread(df: DataFrame, *keys: str, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
-    """``df`` hash-partitioned on ``keys`` over the session's task slots when it is small: stored
-    in fewer files than there are slots and holding at most ``max_rows`` rows (a count Parquet
-    answers from file metadata). A small landed input whose rows are costly to process (JSON
-    bodies, Avro values) then does not run as one task. ``keys`` identify a row (arrival
-    positions), so no key is hot, and a later deduplication on them needs no further shuffle.
-    Anything larger is read as stored: its files already give the parallelism, and moving it
-    would cost a full shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= slots or df.count() > max_rows:
-        return df
-    return df.repartition(slots, *keys)
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys``, for rows that are costly to process (JSON bodies, Avro
+    values). However few files hold them, they then run as many tasks. ``keys`` identify a row
+    (arrival positions), so no key is hot, and a later deduplication on them needs no further
+    shuffle."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.operators import feed
@@ -24,8 +25,11 @@ def feed_to_topic_stream(spark: SparkSession, source: StreamSource, folder: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = f"{folder}/batches/batch_id={batch_id}"
-        responses = spread(batch, "poll_id")
-        feed.ingest_counts(responses).write.mode("overwrite").parquet(f"{out}/ingest_counts")
-        publish_feed_records(feed.match_records(feed.explode_elements(responses)), out, mode="overwrite")
+        responses = spread(batch, "poll_id").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feed.ingest_counts(responses).write.mode("overwrite").parquet(f"{out}/ingest_counts")
+            publish_feed_records(feed.match_records(feed.explode_elements(responses)), out, mode="overwrite")
+        finally:
+            responses.unpersist()
 
     run_available(feed_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)

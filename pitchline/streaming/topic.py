@@ -11,6 +11,8 @@ needed on object stores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,12 @@ from pitchline.sources.streams import StreamSource, topic_stream
 from pitchline.sources.tables import ParentKeys, spread
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Run a stream over everything available now, in as many micro-batches as its source
-    allows, and wait for it; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, every: str | None = None) -> None:
+    """Run a stream and wait for it; progress is kept in ``checkpoint``. It ends when everything
+    available now is processed; with ``every`` (such as '10 seconds') it goes on, with a
+    micro-batch at that interval, until it is stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -64,6 +68,38 @@ def quarantine_stream(spark: SparkSession, source: StreamSource, parents: Parent
     run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def upsert_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    parents: ParentKeys,
+    upsert: Callable[[DataFrame, int], None],
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Upsert each micro-batch's latest accepted message per match through ``upsert(rows,
+    batch_id)``, and write the rejected ones under ``quarantine``. Only the matches in the batch
+    are written. For a database::
+
+        upsert = lambda rows, batch_id: jdbc.upsert(rows, url, "soccer_matches", batch_id)
+
+    A batch that fails is sent again with the same id, so ``upsert`` must bear repetition. The
+    topic's partitions are in order by match, so a later batch holds later messages of it.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = topic_state.checked_messages(spread(batch, "partition", "offset"), parents).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejects = validation.rejected(checked).select("partition", "offset", "reasons")
+            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            latest = state.latest_by(validation.accepted(checked), "id", ["offset", "partition"])
+            upsert(conform(latest), batch_id)
+        finally:
+            checked.unpersist()
+
+    run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, every)
+
+
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """All diverted messages, one row per (partition, offset)."""
     return spark.read.parquet(out).drop("batch_id").dropDuplicates(["partition", "offset"])

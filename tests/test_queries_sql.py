@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from pitchline.jobs import current, topic, updates
+from pitchline.jobs import current, publish, topic, updates
 
 CASES = {
     "enrich_matches": (current.enrich_matches, current.ENRICH_MATCHES_SQL),
@@ -22,6 +22,28 @@ CASES = {
     "daily_status_history": (updates.daily_status_history, updates.DAILY_STATUS_HISTORY_SQL),
     "duplicate_deliveries": (topic.duplicate_deliveries, topic.DUPLICATE_DELIVERIES_SQL),
     "ingest_order_drift": (updates.ingest_order_drift, updates.INGEST_ORDER_DRIFT_SQL),
+    "match_status": (current.match_status, current.MATCH_STATUS_SQL),
+    "league_avg_length": (current.league_avg_length, current.LEAGUE_AVG_LENGTH_SQL),
+    "venue_match_count": (current.venue_match_count, current.VENUE_MATCH_COUNT_SQL),
+    "join_league_avg": (current.join_league_avg, current.JOIN_LEAGUE_AVG_SQL),
+    "join_venue_count": (current.join_venue_count, current.JOIN_VENUE_COUNT_SQL),
+    "status_counts_per_league": (current.status_counts_per_league, current.STATUS_COUNTS_PER_LEAGUE_SQL),
+    "league_season_lookup": (current.league_season_lookup, current.LEAGUE_SEASON_LOOKUP_SQL),
+    "ingest_time_range_lookup": (current.ingest_time_range_lookup, current.INGEST_TIME_RANGE_LOOKUP_SQL),
+    "current_table_scan": (current.current_table_scan, current.CURRENT_TABLE_SCAN_SQL),
+    "check_required": (updates.check_required, updates.CHECK_REQUIRED_SQL),
+    "check_references": (updates.check_references, updates.CHECK_REFERENCES_SQL),
+    "coerce_kickoff": (updates.coerce_kickoff, updates.COERCE_KICKOFF_SQL),
+    "check_lengths": (updates.check_lengths, updates.CHECK_LENGTHS_SQL),
+    "latest_per_match": (updates.latest_per_match, updates.LATEST_PER_MATCH_SQL),
+    "updates_per_match": (updates.updates_per_match, updates.UPDATES_PER_MATCH_SQL),
+    "reject_reason_counts": (updates.reject_reason_counts, updates.REJECT_REASON_COUNTS_SQL),
+    "updates_to_enriched": (updates.updates_to_enriched, updates.UPDATES_TO_ENRICHED_SQL),
+    "parquet_overwrite": (publish.parquet_overwrite, current.ENRICH_MATCHES_SQL),
+    "warehouse_load": (publish.warehouse_load, current.CURRENT_TABLE_SCAN_SQL),
+    "batch_refresh_warehouse": (publish.batch_refresh_warehouse, current.ENRICH_MATCHES_SQL),
+    "current_table_upsert": (publish.current_table_upsert, updates.MERGE_UPSERT_SQL),
+    "lookup_layout": (publish.lookup_layout, current.CURRENT_TABLE_SCAN_SQL),
 }
 
 

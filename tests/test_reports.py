@@ -82,7 +82,7 @@ def test_upsert_twice_gives_the_same_table(spark, sf_small, scratch):
 def test_out_of_order_blocks_give_the_same_answer(spark, sf_small):
     u = read_updates(spark, sf_small)
     one_block = sorted(tuple(r) for r in monitoring.out_of_order_arrivals(u).collect())
-    many_blocks = sorted(tuple(r) for r in monitoring.out_of_order_arrivals(u, rows_per_block=500).collect())
+    many_blocks = sorted(tuple(r) for r in monitoring.out_of_order_arrivals(u, block=1).collect())
     assert one_block and many_blocks == one_block
 
 

@@ -56,7 +56,7 @@ def test_snapshot_chain_restart_equals_batch(spark, sf_small, scratch):
 
 
 def test_relay_keeps_every_message_once(spark, sf_small, scratch):
-    source = StreamSource.landed(sf_small, "score_topic.parquet")
+    source = StreamSource.table(spark, sf_small, "score_topic")
     topic_streams.text_values(spark, source, f"{scratch}/out", f"{scratch}/ck", prefix=True)
     topic_streams.text_values(spark, source, f"{scratch}/out", f"{scratch}/ck", prefix=True)
     out = spark.read.parquet(f"{scratch}/out")
