@@ -196,12 +196,16 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
     digest = F.sha1(F.coalesce("html", F.lit("")))
     seen = pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= revisit_bytes).groupBy(digest.alias("digest"), "page_id", "url").agg(F.count("*").alias("n"))
     seen = seen.groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url", "n")).alias("first"), F.sum("n").alias("total")).where("total > 1")
+    # Stored, both tables have a known size, so small ones reach the pages without moving them.
+    seen = stored(seen, "web_archive_repeats")
+    doubled = stored(seen.where("first.n > 1"), "web_archive_doubled")
     joined = pages.withColumn("own", digest).join(seen, F.col("own") == F.col("digest"), "left")
     is_first = F.coalesce(F.col("page_id").eqNullSafe(F.col("first.page_id")) & F.col("url").eqNullSafe(F.col("first.url")), F.lit(False))
     marked = joined.select("page_id", "url", "html", F.col("first.page_id").alias("response_id"), (F.col("digest").isNotNull() & ~is_first).alias("revisit"), (is_first & (F.col("first.n") > 1)).alias("again"))
     # Equal rows are counted and written out again, so that just one of them is the response.
-    copies = marked.where("again").groupBy("page_id", "url", "html", "response_id").agg(F.count("*").alias("n"))
-    copies = copies.select("page_id", "url", "html", "response_id", F.explode(F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: i > 1)).alias("revisit"))
+    own = (digest == F.col("digest")) & pages["page_id"].eqNullSafe(F.col("first.page_id")) & pages["url"].eqNullSafe(F.col("first.url"))
+    copies = pages.join(doubled, own, "left_semi").groupBy("page_id", "url", "html").agg(F.count("*").alias("n"))
+    copies = copies.select("page_id", "url", "html", F.col("page_id").alias("response_id"), F.explode(F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: i > 1)).alias("revisit"))
     marked = marked.where("not again").drop("again").unionByName(copies)
     return stored(marked.mapInArrow(_write(folder), "package string, n_records long"), "web_archive_packages")
 
