@@ -49,7 +49,7 @@ def build_automaton(pieces: Iterable[str]) -> Automaton:
                 whole.append(False)
         whole[state] = True
     count = len(children)
-    step, done = np.zeros((count, 256), np.int32), np.zeros((count, 256), np.uint8)
+    step, done = np.zeros((count, 256), np.min_scalar_type(count)), np.zeros((count, 256), np.uint8)
     failure, popped, rest = [0] * count, [0] * count, np.zeros(count, np.int32)
     level = [0]
     while level:

@@ -30,7 +30,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 # Bytes hashed at a time; bounds the 8-byte arrays that hashing needs.
 _BLOCK = 1 << 20
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
