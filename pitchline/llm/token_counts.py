@@ -25,9 +25,11 @@ _LONG = 256
 
 
 class Automaton(NamedTuple):
-    """For each state and byte: the next state, and the pieces completed on the way there.
-    ``rest`` holds the pieces that are left when a word ends in a state."""
+    """For each state's row and byte: the next state, and the pieces completed on the way there.
+    States at the end of a branch all go on alike and share a row. ``rest`` holds the pieces that
+    are left when a word ends in a state."""
 
+    row: np.ndarray
     step: np.ndarray
     done: np.ndarray
     rest: np.ndarray
@@ -49,33 +51,36 @@ def build_automaton(pieces: Iterable[str]) -> Automaton:
                 whole.append(False)
         whole[state] = True
     count = len(children)
-    step, done = np.zeros((count, 256), np.min_scalar_type(count)), np.zeros((count, 256), np.uint8)
+    inner = np.array([state == 0 or bool(following) for state, following in enumerate(children)])
+    row = np.where(inner, np.cumsum(inner), 0).astype(np.int32)
+    step, done = np.zeros((inner.sum() + 1, 256), np.min_scalar_type(count)), np.zeros((inner.sum() + 1, 256), np.uint8)
     failure, popped, rest = [0] * count, [0] * count, np.zeros(count, np.int32)
     level = [0]
     while level:
         following = []
         for state in level:
+            own = row[state]
             if state:
                 back = failure[state]
-                step[state] = step[back]
-                done[state] = done[back] + popped[state]
+                step[own] = step[row[back]]
+                done[own] = done[row[back]] + popped[state]
                 rest[state] = popped[state] + rest[back]
             for byte, child in children[state].items():
                 if whole[child]:
                     failure[child], popped[child] = 0, 1
                 else:
-                    failure[child] = int(step[state, byte])
-                    popped[child] = int(done[state, byte])
+                    failure[child] = int(step[own, byte])
+                    popped[child] = int(done[own, byte])
                 following.append(child)
             # Only now: the links of the children use what happens without them.
             for byte, child in children[state].items():
-                step[state, byte], done[state, byte] = child, 0
+                step[own, byte], done[own, byte] = child, 0
         level = following
     state = total = 0
     for byte in WORD_START.encode():
-        total += int(done[state, byte])
-        state = int(step[state, byte])
-    return Automaton(step, done, rest, state, total)
+        total += int(done[row[state], byte])
+        state = int(step[row[state], byte])
+    return Automaton(row, step, done, rest, state, total)
 
 
 def count_pieces(automaton: Automaton, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -85,8 +90,8 @@ def count_pieces(automaton: Automaton, data: np.ndarray, start: np.ndarray, end:
     for i in np.flatnonzero(end - start > _LONG):
         at, sum_ = automaton.start, 0
         for byte in data[start[i] : end[i]].tolist():
-            sum_ += int(automaton.done[at, byte])
-            at = int(automaton.step[at, byte])
+            sum_ += int(automaton.done[automaton.row[at], byte])
+            at = int(automaton.step[automaton.row[at], byte])
         state[i] = at
         total[i] += sum_
     order = np.argsort(start - end, kind="stable")
@@ -96,8 +101,9 @@ def count_pieces(automaton: Automaton, data: np.ndarray, start: np.ndarray, end:
         # Words are in order of length, so those that still have a byte here come first.
         live = order[: np.searchsorted(-length, -place, "left")]
         byte = data[start[live] + place]
-        total[live] += automaton.done[state[live], byte]
-        state[live] = automaton.step[state[live], byte]
+        row = automaton.row[state[live]]
+        total[live] += automaton.done[row, byte]
+        state[live] = automaton.step[row, byte]
     return total + automaton.rest[state]
 
 

@@ -66,6 +66,8 @@ def portions(batches: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatch],
             end = max(at + 1, int(np.searchsorted(ends, ends[at] + PORTION_BYTES, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    # Workers stay for later tasks; what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
