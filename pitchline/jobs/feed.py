@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import feed, messages, state, validation
+from pitchline.operators import feed, messages, reports, state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
@@ -71,11 +71,29 @@ def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.match_records(feed.explode_elements(read_polls(spark, tables_dir)))
 
 
+def feed_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key that a usable response of the feed or its mirror repeats within one object, and
+    whether keeping the last value decides anything."""
+    tables = [spread(read_table(spark, tables_dir, name), "poll_id").withColumn("source", F.lit(name)) for name in ("feed_polls", "mirror_polls")]
+    return feed.repeated_keys(tables[0].unionByName(tables[1]), ("source", "poll_id"))
+
+
+def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables from the live feed: each match counts as its last accepted element states it."""
+    elements = feed.with_result(feed.explode_elements(read_polls(spark, tables_dir)))
+    checked = _checked(feed.match_records(elements, feed.RESULT_COLUMNS), ParentKeys.load(spark, tables_dir))
+    kept = validation.accepted(checked).select("id", "poll_id", "pos", "league_id", "season_id", "state_id", *feed.RESULT_COLUMNS)
+    return reports.league_standings(state.latest_by(kept, "id", ["poll_id", "pos"]))
+
+
 def _checked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checked(feed_records(spark, tables_dir), ParentKeys.load(spark, tables_dir))
+
+
+def _checked(records: DataFrame, parents: ParentKeys) -> DataFrame:
     """Records with all their reasons: type faults first (``type:<field>``), then the record
     and table rules."""
-    records = feed_records(spark, tables_dir)
-    checked = validation.validate(records, ParentKeys.load(spark, tables_dir))
+    checked = validation.validate(records, parents)
     type_reasons = F.transform("type_faults", lambda f: F.concat(F.lit("type:"), f))
     return checked.withColumn("reasons", F.concat(type_reasons, F.col("reasons"))).drop("type_faults")
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import enrich, messages, topic_state, validation
+from pitchline.jobs.feed import read_polls
+from pitchline.operators import enrich, health, messages, topic_state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.functions.joins import bounded_broadcast
 from pitchline.session import materialize, run_folder
@@ -75,6 +76,12 @@ def state_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_state.state_drift(latest, read_current(spark, tables_dir))
 
 
+def daily_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: failed polls, matches delivered, broken or rejected messages, and how late
+    messages were published."""
+    return health.daily_health(read_polls(spark, tables_dir), read_topic(spark, tables_dir), ParentKeys.load(spark, tables_dir))
+
+
 def readable_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable messages relayed as 'Processed: ' plus the record as JSON text."""
     decoded = decode_messages(spark, tables_dir).where(F.col("error").isNull())

@@ -7,12 +7,13 @@ as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from pitchline.operators import enrich, history, monitoring, state, validation
+from pitchline.operators import backfill, enrich, history, monitoring, state, validation
+from pitchline.schema import PARENT_FIELDS
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files
-from pitchline.sources.tables import ParentKeys, read_current, read_updates
+from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates, table_path
 
 _WIRE_TEXT = ["name", "result_info", "leg"]
 
@@ -138,6 +139,30 @@ def daily_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_status_history(read_current(spark, tables_dir), accepted)
 
 
+def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version each match went through, with its span in the log. The match as of arrival s
+    is the version with ``from_seq <= s`` and ``to_seq`` null or greater than s."""
+    return history.version_history(validate_updates(spark, tables_dir))
+
+
+def backfill_missing_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add placeholder rows for parents that were never loaded, then merge the updates rejected
+    only for lack of them, together with the accepted ones, into ``matches_current``.
+
+    A new folder gets the seven parent tables and the resulting current-state table under their own
+    names, and a quarantine of the rows with other faults. Returns the current-state table with
+    ``repaired``: whether a row comes from a recovered update.
+    """
+    folder = run_folder(spark, "backfill_missing_parents")
+    validated = materialize(validated_distinct_updates(spark, tables_dir))
+    missing = materialize(backfill.missing_parents(validated.where(backfill.only_orphaned())))
+    for field in PARENT_FIELDS:
+        ids = missing.where(F.col("field") == field.name)
+        files.write_new(backfill.with_placeholders(read_table(spark, tables_dir, field.parent), ids), table_path(folder, field.parent))
+    files.write_new(validation.rejected(validated).where(~backfill.only_orphaned()).select("seq", "id", "reasons"), f"{folder}/quarantine")
+    files.write_new(backfill.merge_repaired(read_current(spark, tables_dir), validated), table_path(folder, "matches_current"))
+    return read_current(spark, folder)
+
 
 # DuckDB statements stating what the jobs above return, over the landed tables registered as
 # views under their own names. Tests compare each job with its statement.
@@ -327,3 +352,24 @@ FROM picks p
 JOIN (SELECT DISTINCT * FROM accepted) a ON a.seq = p.arrival_seq
 JOIN (SELECT DISTINCT * FROM accepted) t ON t.seq = p.ingest_seq
 WHERE p.arrival_seq <> p.ingest_seq"""
+
+MATCH_VERSION_HISTORY_SQL = f"""WITH {_CHECKED_SQL},
+flagged AS (
+  SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY id) AS total,
+    row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w AS starts
+  FROM (SELECT *, row(sport_id, league_id, season_id, stage_id, group_id, aggregate_id, round_id, state_id, venue_id,
+          name, starting_at, result_info, leg, details, length, placeholder, has_odds, has_premium_odds) AS state FROM accepted)
+  WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, row_number() OVER v AS version, seq AS from_seq, lead(seq) OVER v AS to_seq,
+  coalesce(lead(pos) OVER v, total + 1) - pos AS updates, * EXCLUDE (id, seq, state, pos, total, starts)
+FROM flagged WHERE starts WINDOW v AS (PARTITION BY id ORDER BY seq)"""
+
+BACKFILL_MISSING_PARENTS_SQL = f"""WITH {_CHECKED_SQL},
+usable AS (
+  SELECT DISTINCT * EXCLUDE (reasons), len(reasons) > 0 AS repaired FROM checked
+  WHERE len(list_filter(reasons, lambda r: NOT starts_with(r, 'orphan:'))) = 0),
+winners AS (
+  SELECT * EXCLUDE (seq, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM usable) WHERE rn = 1)
+SELECT * FROM winners
+UNION ALL SELECT *, false FROM matches_current WHERE id NOT IN (SELECT id FROM winners)"""

@@ -21,9 +21,13 @@ Rules:
 
 from __future__ import annotations
 
+import functools
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.functions import repeated_keys as json_keys
 from pitchline.schema import FEED_FIELDS, WIRE_COLUMNS
 
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -182,9 +186,9 @@ def kickoff_fault() -> Column:
     return v.isNotNull() & ~F.is_variant_null(v) & (typ != "STRING")
 
 
-def normalize(elements: DataFrame) -> DataFrame:
+def normalize(elements: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 18 top-level fields of each element with defaults, plus ``type_faults`` (fields with
-    a wrong JSON type, in wire order)."""
+    a wrong JSON type, in wire order) and the ``carry`` columns."""
     staged = stage_fields(elements)
     cols, faults = [], []
     for f in FEED_FIELDS:
@@ -195,6 +199,7 @@ def normalize(elements: DataFrame) -> DataFrame:
         "poll_id", "pos", "fetched_at", *cols,
         F.array_compact(F.array(*faults)).alias("type_faults"),
         kickoff_text().alias("__kickoff_text"), kickoff_fault().alias("__kickoff_fault"),
+        *carry,
     )
 
 
@@ -203,17 +208,18 @@ def ingest_seconds(fetched_at: str = "fetched_at") -> Column:
     return F.unix_seconds(F.col(fetched_at))
 
 
-def match_records(elements: DataFrame) -> DataFrame:
+def match_records(elements: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Wire records of the elements: the normalized fields, the kickoff text and the ingest
-    second, plus ``type_faults`` (the kickoff included when it is neither text nor null)."""
-    normalized = normalize(elements)
+    second, plus ``type_faults`` (the kickoff included when it is neither text nor null) and the
+    ``carry`` columns."""
+    normalized = normalize(elements, carry)
     faults = F.when(
         F.col("__kickoff_fault"), F.concat(F.col("type_faults"), F.array(F.lit(_KICKOFF)))
     ).otherwise(F.col("type_faults"))
     out = normalized.withColumn("starting_at", F.col("__kickoff_text")).withColumn(
         "starting_at_timestamp", ingest_seconds()
     ).withColumn("type_faults", faults)
-    return out.select("poll_id", "pos", *WIRE_COLUMNS, "type_faults")
+    return out.select("poll_id", "pos", *WIRE_COLUMNS, "type_faults", *carry)
 
 
 def fault_counts(elements: DataFrame) -> DataFrame:
@@ -253,9 +259,62 @@ def fault_counts(elements: DataFrame) -> DataFrame:
     )
 
 
+def element_count() -> Column:
+    """The number of match elements a response yields, on rows of :func:`with_elements`."""
+    return F.when(F.col("__usable"), F.size(_elements_of(F.col("__json")))).otherwise(F.lit(0)).cast("long")
+
+
 def ingest_counts(polls: DataFrame) -> DataFrame:
     """Per response, the number of match elements it yields; ``empty`` when none."""
-    rows = with_elements(classify_responses(polls))
-    sizes = F.size(_elements_of(F.col("__json")))
-    matches = F.when(F.col("__usable"), sizes).otherwise(F.lit(0)).cast("long")
-    return rows.select("poll_id", matches.alias("matches"), (matches == 0).alias("empty"))
+    matches = element_count()
+    return with_elements(classify_responses(polls)).select("poll_id", matches.alias("matches"), (matches == 0).alias("empty"))
+
+
+# The score entry that holds the goals of the match so far.
+CURRENT_SCORE_TYPE = 1525
+RESULT_COLUMNS = ("home_team", "away_team", "home_goals", "away_goals")
+
+
+def _integer(v: Column) -> Column:
+    """The variant as BIGINT when it is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(v).isin(*INT_TYPES), F.try_variant_get(v, "$", "bigint"))
+
+
+def _single(entries: Column, path: str) -> Column:
+    """The JSON integer at ``path`` of the only entry, null when there are none or several."""
+    return F.when(F.size(entries) == 1, _integer(_get(F.get(entries, F.lit(0)), path)))
+
+
+def with_result(elements: DataFrame) -> DataFrame:
+    """Adds the team ids and current goals of both sides (``RESULT_COLUMNS``); a value is null
+    unless the element states it exactly once, as a JSON integer."""
+    participants = F.try_variant_get(F.col("__e"), "$.participants", "array<variant>")
+    scores = F.try_variant_get(F.col("__e"), "$.scores", "array<variant>")
+    current = F.filter(scores, lambda s: _integer(_get(s, "$.type_id")) == CURRENT_SCORE_TYPE)
+
+    def of_side(side: str) -> dict[str, Column]:
+        teams = F.filter(participants, lambda p: F.try_variant_get(p, "$.meta.location", "string") == side)
+        goals = F.filter(current, lambda s: F.try_variant_get(s, "$.score.participant", "string") == side)
+        return {f"{side}_team": _single(teams, "$.id"), f"{side}_goals": _single(goals, "$.score.goals")}
+
+    return elements.withColumns(of_side("home") | of_side("away"))
+
+
+def _repeated_key_batches(passed, batches):
+    for batch in batches:
+        found = [(i, *row) for i, body in enumerate(batch.column("body").to_pylist()) for row in json_keys.repeated_keys(body)]
+        rows, paths, keys, counts, decides = zip(*found) if found else ((),) * 5
+        at = pa.array(rows, pa.int64())
+        arrays = [batch.column(c).take(at) for c in passed]
+        arrays += [pa.array(paths, pa.string()), pa.array(keys, pa.string()), pa.array(counts, pa.int64()), pa.array(decides, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*passed, "path", "key", "occurrences", "decides"])
+
+
+def repeated_keys(polls: DataFrame, carry: tuple[str, ...] = ("poll_id",)) -> DataFrame:
+    """One row per repeated key of every response with status 200 and an object as body: the
+    ``carry`` columns, its JSON Pointer, the key, how often it occurs in its object, and ``decides``:
+    whether an earlier value differs from the last."""
+    usable = classify_responses(polls).where((F.col("status") == 200) & (F.col("outcome") == "ok")).select(*carry, "body")
+    types = dict(usable.dtypes)
+    schema = ", ".join(f"`{c}` {types[c]}" for c in carry) + ", path string, key string, occurrences bigint, decides boolean"
+    return usable.mapInArrow(functools.partial(_repeated_key_batches, carry), schema)

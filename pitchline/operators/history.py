@@ -1,6 +1,6 @@
-"""Status history: the number of matches per status at the end of every day of the log.
+"""What the update log says about the past: matches per status and day, and every version of a match.
 
-The naive replay (rebuild the table for every day) costs days x table. Instead the log is first
+Status history is the number of matches per status at the end of every day of the log. The naive replay (rebuild the table for every day) costs days x table. Instead the log is first
 reduced to one row per (match, day), stored once; a per-match running maximum over those few rows gives the
 state in force at the end of each day; each change of status becomes a +1/-1 pair; and a
 per-status running sum over days turns the changes into daily counts. Every step is keyed by
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.status import match_status
+from pitchline.schema import WIRE_COLUMNS
 from pitchline.session import materialize
 
 
@@ -73,3 +74,56 @@ def daily_status_history(base: DataFrame, accepted_updates: DataFrame) -> DataFr
         ).alias("day"),
     )
     return spans.where(F.col("matches") > 0).select("day", "match_status", F.col("matches").cast("long"))
+
+
+def version_history(accepted: DataFrame, block: int = 2_000_000) -> DataFrame:
+    """Every version of every match, from accepted updates with distinct ``seq``.
+
+    A version starts with the first update of an id and wherever a field other than ``id`` and
+    ``starting_at_timestamp`` differs from the update before it. Rows: id, version (from 1),
+    from_seq, to_seq (``seq`` at which the next version starts, null for the latest), updates, and
+    the columns of the version's first update.
+
+    Updates are compared within ranges of ``block`` consecutive ``seq`` values. A small table with
+    one row per id and range links the ranges, and versions find their successor by number, so no
+    task needs all updates of a busy match.
+    """
+    tracked = [c for c in WIRE_COLUMNS if c not in ("id", "starting_at_timestamp")]
+    within = Window.partitionBy("id", "__block").orderBy("seq")
+    rows = accepted.select("seq", *WIRE_COLUMNS, F.floor(F.col("seq") / block).alias("__block"), F.struct(*tracked).alias("__state"))
+    rows = rows.withColumn("__pos", F.row_number().over(within)).withColumn(
+        "__changes", ((F.col("__pos") > 1) & ~F.col("__state").eqNullSafe(F.lag("__state").over(within))).cast("long")
+    )
+    rows = materialize(rows.withColumn("__changed", F.sum("__changes").over(within.rowsBetween(Window.unboundedPreceding, 0))))
+
+    by_block = Window.partitionBy("id").orderBy("__block")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("id", "__block").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.sum("__changes").alias("__inner"),
+        F.min_by("__state", "seq").alias("__first"),
+        F.max_by("__state", "seq").alias("__last"),
+    )
+    blocks = blocks.withColumn("__opens", (~F.col("__first").eqNullSafe(F.lag("__last").over(by_block))).cast("long")).select(
+        "id",
+        "__block",
+        "__opens",
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__rows_before"),
+        F.coalesce(F.sum(F.col("__inner") + F.col("__opens")).over(before), F.lit(0)).alias("__versions_before"),
+        F.sum("__rows").over(Window.partitionBy("id")).alias("__total"),
+    )
+    starts = rows.where((F.col("__pos") == 1) | (F.col("__changes") == 1)).join(blocks, ["id", "__block"])
+    starts = materialize(
+        starts.where((F.col("__pos") > 1) | (F.col("__opens") == 1)).select(
+            (F.col("__versions_before") + F.col("__opens") + F.col("__changed")).alias("version"),
+            F.col("seq").alias("from_seq"),
+            (F.col("__rows_before") + F.col("__pos")).alias("__at"),
+            "__total",
+            *WIRE_COLUMNS,
+        )
+    )
+    following = starts.select("id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"), F.col("__at").alias("__next"))
+    updates = F.coalesce("__next", F.col("__total") + 1) - F.col("__at")
+    return starts.join(following, ["id", "version"], "left").select(
+        "id", "version", "from_seq", "to_seq", updates.alias("updates"), *[c for c in WIRE_COLUMNS if c != "id"]
+    )

@@ -14,12 +14,12 @@ from pitchline.sources.tables import ParentKeys
 ARRIVAL_ORDER = ["offset", "partition"]
 
 
-def checked_messages(topic: DataFrame, parents: ParentKeys) -> DataFrame:
-    """Distinct messages (partition, offset, record in table types) with their ``reasons``:
+def checked_messages(topic: DataFrame, parents: ParentKeys, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct messages (partition, offset, ``carry``, record in table types) with their ``reasons``:
     ``['decode:<error>']`` when the value cannot be decoded, else the validation reasons of its
     first record; empty when accepted. Decoding runs once for both outcomes."""
-    decoded = messages.decode_messages(messages.distinct_messages(topic))
-    checked = validation.validate(decoded.select("partition", "offset", "error", *WIRE_COLUMNS), parents)
+    decoded = messages.decode_messages(messages.distinct_messages(topic), carry)
+    checked = validation.validate(decoded.select("partition", "offset", *carry, "error", *WIRE_COLUMNS), parents)
     reasons = F.when(
         F.col("error").isNotNull(), F.array(F.concat(F.lit("decode:"), F.col("error")))
     ).otherwise(F.col("reasons"))

@@ -43,6 +43,8 @@ CASES = {
     "warehouse_load": (publish.warehouse_load, current.CURRENT_TABLE_SCAN_SQL),
     "batch_refresh_warehouse": (publish.batch_refresh_warehouse, current.ENRICH_MATCHES_SQL),
     "current_table_upsert": (publish.current_table_upsert, updates.MERGE_UPSERT_SQL),
+    "match_version_history": (updates.match_version_history, updates.MATCH_VERSION_HISTORY_SQL),
+    "backfill_missing_parents": (updates.backfill_missing_parents, updates.BACKFILL_MISSING_PARENTS_SQL),
     "lookup_layout": (publish.lookup_layout, current.CURRENT_TABLE_SCAN_SQL),
 }
 
