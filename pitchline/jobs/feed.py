@@ -6,6 +6,9 @@ as a DataFrame.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pitchline.operators import feed, messages, reports, state, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
+from pitchline.sources.live_feed import LiveScoresSource
 from pitchline.sources.tables import ParentKeys, read_current, read_table, spread
 
 
@@ -153,6 +157,29 @@ def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_published(spark, f"{folder}/{SCORE_TOPIC}")
 
 
+def poll_to_topic(
+    spark: SparkSession, urls: Sequence[str], send: Callable[[DataFrame], None], folder: str, first_poll_id: int = 0, timeout: float = 10.0
+) -> None:
+    """Poll the API once and publish its usable match elements, in one run.
+
+    ``send`` gets the messages: ``poll_id`` and ``pos`` (their order), ``key`` and ``value``. For
+    Kafka::
+
+        send = lambda rows: topic_sink.publish_kafka(rows, SCORE_TOPIC, options, ["poll_id", "pos"])
+
+    The responses go to ``<folder>/feed_polls`` and the elements kept off the topic, with their
+    reasons, to ``<folder>/quarantine``. Nothing is asked of the API again if a later step fails:
+    the landed responses can be published from their folder.
+    """
+    spark.dataSource.register(LiveScoresSource)
+    polls = spark.read.format("live_scores").options(urls=json.dumps(list(urls)), first_poll_id=first_poll_id, timeout=timeout).load()
+    files.write_new(polls, f"{folder}/feed_polls")
+    landed = spark.read.parquet(f"{folder}/feed_polls")
+    checked = materialize(publishable(feed.match_records(feed.explode_elements(landed))))
+    files.write_new(checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons"), f"{folder}/quarantine")
+    send(messages.encode_messages(checked.where(F.size("reasons") == 0), carry=("poll_id", "pos")))
+
+
 def read_published(spark: SparkSession, topic_folder: str) -> DataFrame:
     """Published feed messages decoded: poll_id, pos, key and the record."""
     decoded = messages.decode_messages(spark.read.parquet(topic_folder), carry=("poll_id", "pos"))

@@ -8,12 +8,15 @@ where they stopped when started again with the same folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 
+from pitchline.jobs.publish import CURRENT_TABLE
 from pitchline.operators import messages
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import run_folder
+from pitchline.sources.current_table import conform
 from pitchline.sources.streams import StreamSource
 from pitchline.sources.tables import ParentKeys, read_current
 from pitchline.streaming import feed as feed_streams
@@ -57,11 +60,11 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_streams.read_quarantine(spark, f"{folder}/out")
 
 
-def _chain(spark: SparkSession, tables_dir: str, job: str):
+def _chain(spark: SparkSession, tables_dir: str, job: str, columns: Sequence[str] | None = None):
     folder = run_folder(spark, job)
     base = read_current(spark, tables_dir)
     chain = topic_streams.snapshot_chain(
-        spark, _topic_source(spark, tables_dir), ParentKeys.load(spark, tables_dir), base, f"{folder}/state", f"{folder}/checkpoint"
+        spark, _topic_source(spark, tables_dir), ParentKeys.load(spark, tables_dir), base, f"{folder}/state", f"{folder}/checkpoint", columns
     )
     return chain, base
 
@@ -73,14 +76,19 @@ def stream_snapshot_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_to_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the topic, quarantine bad messages and upsert accepted ones into the table."""
-    chain, base = _chain(spark, tables_dir, "topic_to_current_state")
-    return topic_streams.final_table(chain, base)
+    """Consume the topic, quarantine bad messages and upsert accepted ones into a new catalog copy
+    of ``matches_current``."""
+    folder = run_folder(spark, "topic_to_current_state")
+    table = f"{CURRENT_TABLE}_{folder.rsplit('/', 1)[-1][:12]}"
+    topic_streams.upsert_table_stream(
+        spark, _topic_source(spark, tables_dir), ParentKeys.load(spark, tables_dir), read_current(spark, tables_dir), table, folder, f"{folder}/checkpoint"
+    )
+    return conform(spark.table(table))
 
 
 def live_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status board after the whole topic: current matches per status."""
-    chain, base = _chain(spark, tables_dir, "live_status_counts")
+    chain, base = _chain(spark, tables_dir, "live_status_counts", ["id", "state_id"])
     board = chain.latest_board()
     if board is None:
         return topic_streams._status_counts(base)

@@ -77,19 +77,21 @@ def arrival_waves(messages: DataFrame, arrival: str, rows_per_wave: int) -> list
 
 
 def publish_kafka(
-    messages: DataFrame, topic: str, options: dict[str, str], arrival: str, rows_per_wave: int = 20_000_000
+    messages: DataFrame, topic: str, options: dict[str, str], arrival: Sequence[str], rows_per_wave: int = 20_000_000
 ) -> None:
-    """Send keyed messages to Kafka so that each key's messages arrive in arrival order.
+    """Send keyed messages to Kafka so that each key's messages arrive in the order of the
+    ``arrival`` columns.
 
-    Messages go out in consecutive arrival waves of bounded size, one wave after the other.
-    Within a wave the messages of one key are sent by one task in arrival order, so a key that
-    carries a large share of all messages is split across waves instead of landing whole in
-    one task. The connector assigns partitions from the key and the broker assigns offsets.
+    Messages go out in consecutive arrival waves of bounded size, one wave after the other, cut
+    by the first of those columns. Within a wave the messages of one key are sent by one task in
+    arrival order, so a key that carries a large share of all messages is split across waves
+    instead of landing whole in one task. The connector assigns partitions from the key and the
+    broker assigns offsets. The encoded messages are stored once and every wave reads them.
     """
-    for wave in arrival_waves(messages, arrival, rows_per_wave):
+    for wave in arrival_waves(materialize(messages), arrival[0], rows_per_wave):
         (
             wave.repartition("key")
-            .sortWithinPartitions("key", arrival)
+            .sortWithinPartitions("key", *arrival)
             .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
             .write.format("kafka")
             .options(**options)

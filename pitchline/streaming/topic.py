@@ -1,7 +1,10 @@
 """Continuous jobs over the score topic.
 
 Stateless relays are plain append-mode streaming queries with a file or Kafka sink, which the
-checkpoint makes exactly-once. The current-state table is kept as a chain of snapshots written
+checkpoint makes exactly-once. The current-state table is kept up to date by upserts that write
+only what each micro-batch changes.
+
+Where the state after every micro-batch is wanted, it is kept as a chain of snapshots written
 from ``foreachBatch``: every micro-batch merges its accepted messages into the newest complete
 snapshot and writes the result to a new folder named by batch id, so a batch replayed after a
 failure rewrites the same folder and a restart resumes from the last committed batch. A commit
@@ -11,7 +14,7 @@ needed on object stores.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.status import match_status
 from pitchline.operators import messages, state, topic_state, validation
 from pitchline.schema import PROCESSED_TOPIC, table_schema
+from pitchline.sinks import warehouse
 from pitchline.sources.current_table import conform
 from pitchline.sources.streams import StreamSource, topic_stream
 from pitchline.sources.tables import ParentKeys, spread
@@ -68,6 +72,30 @@ def quarantine_stream(spark: SparkSession, source: StreamSource, parents: Parent
     run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def _latest_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    parents: ParentKeys,
+    take: Callable[[DataFrame, int], None],
+    quarantine: str,
+    checkpoint: str,
+    every: str | None,
+) -> None:
+    """Hand each micro-batch's latest accepted message per match, with its position, to
+    ``take(messages, batch_id)``; write the rejected ones under ``quarantine``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = topic_state.checked_messages(spread(batch, "partition", "offset"), parents).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejects = validation.rejected(checked).select("partition", "offset", "reasons")
+            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            take(state.latest_by(validation.accepted(checked), "id", topic_state.ARRIVAL_ORDER), batch_id)
+        finally:
+            checked.unpersist()
+
+    run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, every)
+
+
 def upsert_stream(
     spark: SparkSession,
     source: StreamSource,
@@ -86,18 +114,53 @@ def upsert_stream(
     A batch that fails is sent again with the same id, so ``upsert`` must bear repetition. The
     topic's partitions are in order by match, so a later batch holds later messages of it.
     """
+    _latest_stream(spark, source, parents, lambda rows, batch_id: upsert(conform(rows), batch_id), quarantine, checkpoint, every)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = topic_state.checked_messages(spread(batch, "partition", "offset"), parents).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rejects = validation.rejected(checked).select("partition", "offset", "reasons")
-            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            latest = state.latest_by(validation.accepted(checked), "id", ["offset", "partition"])
-            upsert(conform(latest), batch_id)
-        finally:
-            checked.unpersist()
 
-    run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, every)
+def upsert_table_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    parents: ParentKeys,
+    initial: DataFrame,
+    table: str,
+    folder: str,
+    checkpoint: str,
+    merge_every: int = 100,
+    every: str | None = None,
+) -> None:
+    """Keep the catalog table ``table`` up to date from the topic, creating it from ``initial``
+    if absent.
+
+    A micro-batch writes only its own changes under ``folder``, in a folder named by its id that
+    a repeat replaces. After every ``merge_every`` batches, and when the stream ends, the changes
+    not yet in the table are merged into it. Rows keep the position of their message, so neither
+    a merge done twice nor an old message in a late batch changes the result. Besides the match's
+    columns the table has ``_offset``, ``_partition`` and ``_batch``.
+    """
+    changes = f"{folder.rstrip('/')}/changes"
+    base = _tracked_base(initial)
+    # Makes the folder readable before the first batch.
+    base.limit(0).write.mode("overwrite").parquet(f"{changes}/batch_id=-1")
+    if not spark.catalog.tableExists(table):
+        warehouse.replace_table(spark, base.withColumn("_batch", F.lit(None).cast("long")), table, f"{folder}/versions")
+
+    def take(latest: DataFrame, batch_id: int) -> None:
+        _tracked_messages(latest).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            _merge_changes(spark, table, changes, f"{folder}/versions")
+
+    _latest_stream(spark, source, parents, take, f"{folder}/quarantine", checkpoint, every)
+    _merge_changes(spark, table, changes, f"{folder}/versions")
+
+
+def _merge_changes(spark: SparkSession, table: str, changes: str, versions: str) -> None:
+    """Merge the changes of all batches after the newest one that ``table`` has rows of."""
+    current = spark.table(table)
+    merged = current.agg(F.max("_batch")).first()[0]
+    news = spark.read.parquet(changes).where(F.col("batch_id") > (-1 if merged is None else merged))
+    news = news.withColumn("_batch", F.col("batch_id").cast("long")).select(*current.columns)
+    if not news.isEmpty():
+        warehouse.replace_table(spark, state.latest_by(current.unionByName(news), "id", list(_TRACK)), table, versions)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -171,16 +234,20 @@ def _tracked_base(base: DataFrame) -> DataFrame:
     return conform(base).withColumn("_offset", F.lit(None).cast("long")).withColumn("_partition", F.lit(None).cast("int"))
 
 
-def _apply_tracked(previous: DataFrame, accepted: DataFrame) -> DataFrame:
-    """``previous`` (with positions) after applying ``accepted`` messages: per id the row with
-    the largest (offset, partition) wins, base rows losing to any message."""
-    news = accepted.select(
+def _tracked_messages(accepted: DataFrame) -> DataFrame:
+    """Accepted messages in table types, with their positions."""
+    return accepted.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema().fields],
         F.col("offset").alias("_offset"),
         F.col("partition").alias("_partition"),
     )
-    columns = [*conform(previous).columns, *_TRACK]
-    return state.latest_by(previous.select(*columns).unionByName(news.select(*columns)), "id", list(_TRACK))
+
+
+def _apply_tracked(previous: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``previous`` (with positions) after applying ``accepted`` messages: per id the row with
+    the largest (offset, partition) wins, base rows losing to any message."""
+    news = _tracked_messages(accepted).select(*previous.columns)
+    return state.latest_by(previous.unionByName(news), "id", list(_TRACK))
 
 
 def _status_counts(table: DataFrame) -> DataFrame:
@@ -188,16 +255,25 @@ def _status_counts(table: DataFrame) -> DataFrame:
 
 
 def snapshot_chain(
-    spark: SparkSession, source: StreamSource, parents: ParentKeys, base: DataFrame, folder: str, checkpoint: str
+    spark: SparkSession,
+    source: StreamSource,
+    parents: ParentKeys,
+    base: DataFrame,
+    folder: str,
+    checkpoint: str,
+    columns: Sequence[str] | None = None,
 ) -> SnapshotChain:
     """Keep the current-state table as a chain of snapshots, one per micro-batch, with a
     quarantine per batch and a status board (matches per status) after every batch.
 
     The board is updated from the batch alone: each match the batch touches leaves the count of
-    its previous status and joins that of its new one.
+    its previous status and joins that of its new one. Snapshots hold all columns of the table,
+    or only ``columns``, among them ``id`` and ``state_id``, which the board needs.
     """
     chain = SnapshotChain(spark, folder)
     base = _tracked_base(base)
+    if columns:
+        base = base.select(*columns, *_TRACK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if chain.is_committed(batch_id):

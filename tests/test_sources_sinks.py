@@ -3,9 +3,10 @@
 import json
 import os
 
+from pyspark.sql import functions as F
 
-
-from pitchline.operators import feed
+from pitchline.jobs.feed import poll_to_topic
+from pitchline.operators import feed, messages
 from pitchline.sinks import jdbc
 from pitchline.sources.live_feed import LiveScoresSource
 
@@ -31,6 +32,29 @@ def test_live_source_reads_landed_responses(spark, scratch):
     assert counts == {10: 2, 11: 0, 12: 0, 13: 0}
 
 
+def test_polled_matches_are_published_in_one_run(spark, scratch):
+    os.makedirs(scratch)
+    match = {"id": 5, "name": "A v B", "venue_id": 1, "time": {"starting_at": {"date_time": "2025-10-01 12:00:00"}}}
+    # Made-up response bodies for the test; the second match lacks its name.
+    bodies = [{"data": [match, match | {"id": 6, "name": None}]}, {"data": [match | {"id": 7}]}]
+    for i, body in enumerate(bodies):
+        with open(f"{scratch}/response{i}.json", "w") as out:
+            json.dump(body, out)
+    sent = []
+
+    def send(rows):
+        # Decoding expects the position that a broker gives to a message.
+        placed = rows.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})
+        sent.extend(messages.decode_messages(placed, carry=("poll_id", "pos")).collect())
+
+    urls = [f"file://{scratch}/response{i}.json" for i in range(3)]
+    poll_to_topic(spark, urls, send, f"{scratch}/run", first_poll_id=10)
+    assert sorted((r["poll_id"], r["pos"], r["key"], r["id"]) for r in sent) == [(10, 0, "5", 5), (11, 0, "7", 7)]
+    rejected = spark.read.parquet(f"{scratch}/run/quarantine").collect()
+    assert [(r["poll_id"], r["id"], r["reasons"]) for r in rejected] == [(10, 6, ["null:name"])]
+    assert spark.read.parquet(f"{scratch}/run/feed_polls").count() == 3
+
+
 def test_create_table_has_constraints():
     ddl = jdbc.create_table_ddl("soccer_matches")
     assert '"id" BIGINT PRIMARY KEY' in ddl

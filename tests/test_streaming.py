@@ -55,6 +55,38 @@ def test_snapshot_chain_restart_equals_batch(spark, sf_small, scratch):
     assert board == recount
 
 
+def test_table_upserts_survive_restarts_and_a_lost_table(spark, sf_small, scratch):
+    parts = _land_in_parts(spark, sf_small, f"{scratch}/landed", 3)
+    inbox, table = f"{scratch}/inbox", "upsert_test_" + scratch[-8:]
+    os.makedirs(inbox)
+    parents, base = ParentKeys.load(spark, sf_small), read_current(spark, sf_small)
+    source = StreamSource.landed(inbox, "*.parquet", max_files_per_trigger=1)
+    expected = _as_rows(conform(topic_state.apply_messages(base, topic_state.accepted_messages(read_table(spark, sf_small, "score_topic"), parents))))
+
+    def run(*landing):
+        for i in landing:
+            for name in os.listdir(parts[i]):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(parts[i], name), os.path.join(inbox, f"p{i}-{name}"))
+        topic_streams.upsert_table_stream(spark, source, parents, base, table, f"{scratch}/state", f"{scratch}/checkpoint", merge_every=2)
+        return _as_rows(conform(spark.table(table)))
+
+    # Offsets are spread over the files, so the last batch also brings old messages.
+    assert run(0, 1) != expected
+    assert run(2) == expected
+    assert run() == expected
+    spark.sql(f"DROP TABLE {table}")
+    assert run() == expected
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_status_board_counts_the_final_table(spark, sf_small):
+    from pitchline.jobs import streams
+
+    expected = topic_streams._status_counts(streams.topic_to_current_state(spark, sf_small))
+    assert _as_rows(streams.live_status_counts(spark, sf_small)) == _as_rows(expected)
+
+
 def test_relay_keeps_every_message_once(spark, sf_small, scratch):
     source = StreamSource.table(spark, sf_small, "score_topic")
     topic_streams.text_values(spark, source, f"{scratch}/out", f"{scratch}/ck", prefix=True)
