@@ -1,7 +1,7 @@
 """Recognising licence statements by their sentences.
 
-Each sentence of a text is normalised and looked up among known licence sentences; what remains of
-a document is the sequence of their identifiers. Ordered rules turn sequences into licences. A
+Texts are normalised and searched for known licence sentences; what remains of a document is the
+sequence of their identifiers. Ordered rules turn sequences into licences. A
 sequence that a rule has used up is gone for the later, more general rules.
 """
 
@@ -75,11 +75,16 @@ RULES = [
 SIGNS = "(?i)licen[sc]|permission|redistribut|copyright|rights reserved|free software|warrant|cc0"
 
 
-def _sentences(text: Column, ends: str) -> Column:
+def _sentences(text: Column) -> Column:
     """The identifiers of the known sentences of ``text``, in order."""
     known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    plain = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^\\p{L}\\p{N}]+", " ")))
-    return F.array_compact(F.transform(plain, lambda s: F.try_element_at(known, s)))
+    # Places where a sentence may begin or end become line ends, all else between words a space.
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), "(?<=[.:;!?,])\\s+", "\n")
+    plain = F.regexp_replace(F.regexp_replace(marked, "[^\\p{L}\\p{N}\\n]+", " "), " ?\\n[ \\n]*", "\n")
+    # Longer sentences first, as some begin with another one.
+    forms = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
+    pattern = "\\n(" + "|".join(forms).replace(" ", "[ \\n]") + ")(?=\\n)"
+    return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(1)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
 
 
 def _licences(names: Column) -> Column:
@@ -101,13 +106,12 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """The licences that each document states.
 
     Returns one row per input row: ``doc_id``, ``sentences`` (identifiers of the known licence
-    sentences, in order) and ``licences`` (distinct, sorted). Sentences end at a line's end or at
-    a full stop, colon or similar before white space. Where lines alone give nothing known, line
-    ends count as spaces, since long statements are often wrapped. Null texts state nothing.
+    sentences, in order) and ``licences`` (distinct, sorted). A known sentence counts where it begins
+    and ends at a line's end or at a full stop, comma, colon or similar before white space. Within it
+    line ends and punctuation do not matter, since long statements are often wrapped. Null texts
+    state nothing.
     """
     text = F.col(f"`{text_column}`").cast("string")
     rows = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.when(text.rlike(SIGNS), text).alias("text"))
-    found = rows.select("doc_id", "text", _sentences(F.col("text"), "(?<=[.:;!?,])\\s+|\\n").alias("by_line"))
-    wrapped = _sentences(F.col("text"), "(?<=[.:;!?])\\s+|\\n\\s*\\n")
-    found = found.select("doc_id", F.coalesce(F.when(F.size("by_line") > 0, F.col("by_line")).otherwise(wrapped), F.array().cast("array<string>")).alias("sentences"))
+    found = rows.select("doc_id", F.coalesce(_sentences(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
     return found.select("doc_id", "sentences", F.array_sort(F.array_distinct(_licences(F.col("sentences")))).alias("licences"))
