@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: not a letter or digit. Versions and the like are part of the sentence.
 SENTENCES = {
     "apache-2-ref": ["licensed under the apache license version 2 0", "this project is licensed under the apache license 2 0", "spdx license identifier apache 2 0"],
-    "apache-2-grant": ["licensed under the apache license version 2 0 the license", "this file is licensed to you under the apache license version 2 0 the license"],
+    "apache-2-grant": ["licensed under the apache license version 2 0 the license", "this file is licensed to you under the apache license version 2 0 the license", "the asf licenses this file to you under the apache license version 2 0 the license"],
     "apache-compliance": ["you may not use this file except in compliance with the license", "you may not use this file except in compliance with the license you may obtain a copy of the license at"],
     "as-is-basis": ["unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"],
     "mit-ref": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license", "distributed under the mit license", "spdx license identifier mit"],
