@@ -2,8 +2,10 @@
 
 Every line is normalised to its words and cut into pieces of about eight words. The cuts depend on
 the words around them alone, so a passage falls into the same pieces wherever it stands, also in
-the middle of a line. Digests of all pieces are grouped over the whole corpus; the occurrence in
-the smallest document id stays, and stretches made of later occurrences are removed.
+the middle of a line. A short passage can hold few whole pieces, so windows of as many words as a
+removed stretch needs are hashed too, at places so dense that no passage slips between them.
+Digests of all pieces and windows are grouped over the whole corpus; the occurrence in the smallest
+document id stays, and stretches made of later occurrences are removed.
 """
 
 from __future__ import annotations
@@ -15,12 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.llm.storage import stored
 from pitchline.llm.words import ALPHANUMERIC, Words, ngrams, portions, utf8, words
 
 # A piece ends where the hash of two neighbouring words is 0 modulo this.
 _MEAN_WORDS = 8
 # Shorter pieces say little; they go when the pieces around them go.
 _LEAST_WORDS = 4
+# Of so many neighbouring windows at least one is hashed, the same one wherever they stand.
+_NEIGHBOURS = 16
+# Windows are numbered from here by their first word, pieces from 0 by their order.
+_WINDOWS = 1 << 30
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -42,31 +49,66 @@ def _pieces(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return found, starts, np.add.reduceat(found.key * (2 * place.astype(np.uint64) + np.uint64(1)), starts)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, lambda b: b.column("text")):
-        found, starts, digest = _pieces(batch.column("text"))
-        if not len(starts):
-            continue
-        row = found.row[starts]
-        number = np.arange(len(starts)) - np.searchsorted(row, row)
-        long = np.diff(np.r_[starts, len(found.key)]) >= _LEAST_WORDS
-        rows = pa.array(row[long])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(rows), batch.column("row_key").take(rows), pa.array(number[long], pa.int32()), pa.array(digest[long].view(np.int64))],
-            names=["id", "row_key", "piece", "digest"],
-        )
-
-
-def _stretches(repeated: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Ranges of pieces to remove: repeated ones with the short ones between them, if they hold
-    ``least`` words or more together."""
-    joined = repeated.copy()
+def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each run of _NEIGHBOURS values."""
+    width = 1
+    while width < _NEIGHBOURS:
+        step = min(width, _NEIGHBOURS - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of the windows to hash, with their hashes: the smallest hash of each run of
+    neighbours, and the first and last window of each text."""
+    digest, first = ngrams(found.key, found.row, size)
+    if not len(first):
+        return first, digest
+    most, edge = np.uint64(2**64 - 1), _NEIGHBOURS - 1
+    # Room between texts keeps their windows apart.
+    place = first + edge * (found.row[first] + 1)
+    spread = np.full(place[-1] + 1 + edge, most)
+    spread[place] = digest
+    least = _sliding(spread, np.minimum)
+    chosen = _sliding(least, np.maximum)[place - edge] == digest
+    return first[chosen], digest[chosen]
+
+
+def _digests(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, lambda b: b.column("text")):
+            found, starts, digest = _pieces(batch.column("text"))
+            if not len(starts):
+                continue
+            row = found.row[starts]
+            number = np.arange(len(starts)) - np.searchsorted(row, row)
+            long = np.diff(np.r_[starts, len(found.key)]) >= _LEAST_WORDS
+            first, window = _windows(found, least)
+            at = first - np.searchsorted(found.row, found.row[first]) + _WINDOWS
+            rows = pa.array(np.r_[row[long], found.row[first]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("row_key").take(rows), pa.array(np.r_[number[long], at], pa.int32()), pa.array(np.r_[digest[long], window].view(np.int64))],
+                names=["id", "row_key", "piece", "digest"],
+            )
+
+    return run
+
+
+def _stretches(found: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Ranges of words to remove: those of repeated windows and of repeated pieces with the short
+    pieces between them, if ``least`` words or more lie together."""
+    repeated = np.zeros(len(sizes), bool)
+    repeated[found[found < _WINDOWS]] = True
     kept = np.flatnonzero(repeated)
     for a, b in zip(kept[:-1], kept[1:], strict=True):
         if b - a > 1 and (sizes[a + 1 : b] < _LEAST_WORDS).all():
-            joined[a:b] = True
+            repeated[a:b] = True
+    joined = np.repeat(repeated, sizes)
+    for at in found[found >= _WINDOWS] - _WINDOWS:
+        joined[at : at + least] = True
     edges = np.flatnonzero(np.diff(np.r_[False, joined, False].astype(np.int8)))
-    return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if sizes[a:b].sum() >= least]
+    return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if b - a >= least]
 
 
 def _remove(least: int):
@@ -81,12 +123,10 @@ def _remove(least: int):
                 spans = []
                 if text is not None and pieces:
                     own = slice(bounds[i], bounds[i + 1])
-                    first, last = starts[own], ends[own]
-                    repeated = np.zeros(len(first), bool)
-                    repeated[pieces] = True
+                    word = starts[own][0]
                     raw, kept, at, chars = text.encode(), [], 0, 0
-                    for a, b in _stretches(repeated, last - first, least):
-                        begin, end = int(found.start[first[a]] - origin[i]), int(found.end[last[b - 1] - 1] - origin[i])
+                    for a, b in _stretches(np.array(pieces), ends[own] - starts[own], least):
+                        begin, end = int(found.start[word + a] - origin[i]), int(found.end[word + b - 1] - origin[i])
                         kept.append(raw[at:begin])
                         chars += len(kept[-1].decode())
                         length = len(raw[begin:end].decode())
@@ -112,18 +152,23 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     digits and characters outside ASCII, compared with A-Z in lower case; punctuation does not
     matter. Pieces are ranked by document id (null first), then by place in the text, so a repeat
     inside one document goes too. A stretch of repeated pieces is removed when it holds
-    ``min_words`` words or more; shorter repeats are ordinary language and stay. The words at
-    either end of a passage that belong to a piece with other words stay as well. Rows that agree
+    ``min_words`` words or more; shorter repeats are ordinary language and stay. Every repeated
+    passage of ``min_words`` + 15 words or more is found. Up to 15 words at either end of it stay if
+    they belong to a piece and to windows with other words. Rows that agree
     in id and text count as one document and are treated alike; null and blank texts stay as they
     are.
     """
     key = F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
     source = docs.select(F.col(f"`{id_column}`").alias("id"), key.alias("row_key"), F.col(f"`{text_column}`").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    pieces = source.mapInArrow(_digests, f"id {id_type}, row_key long, piece int, digest long")
+    pieces = source.mapInArrow(_digests(min_words), f"id {id_type}, row_key long, piece int, digest long")
     place = F.struct("id", "row_key", "piece")
-    first = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
-    later = pieces.join(first, "digest").where(place != F.col("first"))
+    first = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # Kept apart from the join, so that the join can split the rows of a very common passage.
+    first = stored(first, "repeated_passages").hint("merge")
+    # In text that repeats itself, a window can overlap the occurrence that stays.
+    overlaps = (F.col("piece") >= _WINDOWS) & (F.col("row_key") == F.col("first.row_key")) & (F.col("piece") - F.col("first.piece") < min_words)
+    later = pieces.join(first, "digest").where((place != F.col("first")) & ~overlaps)
     later = later.groupBy("row_key").agg(F.collect_set("piece").alias("__pieces")).withColumnRenamed("row_key", "__key")
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), key.alias("__key"))
     marked = whole.join(later, "__key", "left").select("doc", F.col("doc")[text_column].alias("__text"), "__pieces")

@@ -77,6 +77,26 @@ def test_passage_inside_lines_stays_once(spark):
     assert all(found[i]["text"] == texts[i] for i in (0, 12, 13, 14, 15))
 
 
+def test_short_passages_inside_lines_stay_once(spark):
+    draw = random.Random(7)
+    passages = [_text(draw, draw.randrange(51, 61)) for _ in range(400)]
+    # Words around the passages occur once only.
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(30)), p, *(f"b{n}x{i}" for i in range(30))]) for n, p in enumerate(passages * 3)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    left = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert all(left[i] == texts[i] for i in range(400))
+    for i in range(400, 1200):
+        words = passages[i % 400].split()
+        assert " ".join(words[15:-15]) not in left[i] and len(left[i].split()) <= 60 + 30
+        assert left[i].split()[:30] == texts[i].split()[:30] and left[i].split()[-30:] == texts[i].split()[-30:]
+
+
+def test_first_words_of_repeating_text_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three " * 40, "x", "y")], SCHEMA)
+    left = remove_repeated_passages(docs).first()["text"].split()
+    assert left[:20] == ("one two three " * 7).split()[:20] and len(left) < 40
+
+
 def test_repeated_passages_keep_columns(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(docs).schema == docs.schema and remove_repeated_passages(docs).count() == 0
