@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import decontamination, jaccard_join, licenses, packing, passage_dedup, perplexity, quality_rules, sharding, web_archive
+from pitchline.llm import decontamination, jaccard_join, licenses, packing, passage_dedup, perplexity, phrases, quality_rules, sharding, web_archive, whitening
+from pitchline.llm.piece_encoding import encode_documents
 from pitchline.llm.token_counts import read_pieces, token_counts
 from pitchline.session import run_folder
 from pitchline.sources.tables import read_table
@@ -19,6 +20,39 @@ def _pieces() -> list[str]:
     return read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        model = file.read()
+    encoded = encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model, decoded=True)
+    return encoded.select(
+        "doc.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest directions, one row for each."""
+    rows, model = whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    n, explained, error = (model.n, model.explained, model.identity_error) if model else (None, [None], None)
+    return rows.select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.array(*[F.lit(share).cast("double") for share in explained])[F.col("place")].alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of equal counts."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"), 16)

@@ -84,6 +84,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """``data`` with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indices start, start + 1, ... of every range, one range after the other."""
+    ends = np.cumsum(size)
+    return np.repeat(start - ends + size, size) + np.arange(int(ends[-1]) if len(ends) else 0)
+
+
 def spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; no word reaches over the end of a text."""
     if not len(data):
