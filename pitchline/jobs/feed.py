@@ -126,22 +126,23 @@ def publishable(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", F.concat(type_reasons, null_reasons)).drop("type_faults")
 
 
-def publish_feed_records(records: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def publish_feed_records(records: DataFrame, folder: str, mode: str = "errorifexists", first_offset: int = 0) -> None:
     """Publish records without type faults or null required fields to the score topic in
     ``folder`` (keyed by id, arrival order poll_id then pos) and quarantine the others with their
     reasons. The checked records are stored once and feed both writes."""
     checked = publishable(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _publish_checked(checked, folder, mode)
+        _publish_checked(checked, folder, mode, first_offset)
     finally:
         checked.unpersist()
 
 
-def _publish_checked(checked: DataFrame, folder: str, mode: str) -> None:
+def _publish_checked(checked: DataFrame, folder: str, mode: str, first_offset: int) -> None:
     checked.where(F.size("reasons") > 0).select("poll_id", "pos", "id", "reasons").write.mode(mode).parquet(
         f"{folder}/quarantine"
     )
     numbered = topic_sink.assign_offsets(checked.where(F.size("reasons") == 0), ["poll_id", "pos"])
+    numbered = numbered.withColumn("offset", F.col("offset") + first_offset)
     encoded = messages.encode_messages(numbered, carry=("poll_id", "pos", "partition", "offset"))
     landed = topic_sink.to_topic_rows(encoded, SCORE_TOPIC, extra=("poll_id", "pos"))
     landed.write.mode(mode).parquet(f"{folder}/{SCORE_TOPIC}")

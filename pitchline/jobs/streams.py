@@ -12,14 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchline.jobs.publish import CURRENT_TABLE
+from pitchline.jobs.publish import WAREHOUSE_TABLE
 from pitchline.operators import messages
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import run_folder
+from pitchline.sinks.match_table import MatchTable
 from pitchline.sources.current_table import conform
 from pitchline.sources.streams import StreamSource
 from pitchline.sources.tables import ParentKeys, read_current
 from pitchline.streaming import feed as feed_streams
+from pitchline.streaming import live
 from pitchline.streaming import topic as topic_streams
 
 
@@ -76,14 +78,24 @@ def stream_snapshot_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_to_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the topic, quarantine bad messages and upsert accepted ones into a new catalog copy
-    of ``matches_current``."""
+    """Consume the topic, quarantine bad messages and upsert accepted ones into a table that starts
+    as ``matches_current``."""
     folder = run_folder(spark, "topic_to_current_state")
-    table = f"{CURRENT_TABLE}_{folder.rsplit('/', 1)[-1][:12]}"
-    topic_streams.upsert_table_stream(
-        spark, _topic_source(spark, tables_dir), ParentKeys.load(spark, tables_dir), read_current(spark, tables_dir), table, folder, f"{folder}/checkpoint"
-    )
-    return conform(spark.table(table))
+    table = MatchTable(spark, f"{folder}/table", ParentKeys.load(spark, tables_dir), topic_streams.TOPIC_ORDER)
+    table.create(read_current(spark, tables_dir))
+    topic_streams.upsert_table_stream(spark, _topic_source(spark, tables_dir), table, f"{folder}/quarantine", f"{folder}/checkpoint")
+    return conform(table.read())
+
+
+def live_feed_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole platform over the landed responses: publish their matches, upsert them into the
+    current-state table, and load the enriched table into the warehouse."""
+    folder = run_folder(spark, "live_feed_to_warehouse")
+    table = MatchTable(spark, f"{folder}/matches_current", ParentKeys.load(spark, tables_dir), live.POLL_ORDER)
+    table.create(read_current(spark, tables_dir))
+    warehouse_table = f"{WAREHOUSE_TABLE}_{folder.rsplit('/', 1)[-1][:12]}"
+    live.run_platform(spark, _feed_source(spark, tables_dir), table, folder, warehouse_table)
+    return spark.table(warehouse_table)
 
 
 def live_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,6 +119,12 @@ def validate(df: DataFrame, parents: ParentKeys) -> DataFrame:
     )
 
 
+def table_violations(rows: DataFrame, parents: ParentKeys) -> DataFrame:
+    """Rows that have the table's types, with the constraints that they break as ``reasons``."""
+    flagged = with_parent_flags(rows.withColumn("__kickoff", F.col("starting_at")), parents)
+    return flagged.select(*rows.columns, rejection_reasons().alias("reasons"))
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """Rows of :func:`validate` that pass every rule, without the ``reasons`` column."""
     return validated.where(F.size("reasons") == 0).drop("reasons")

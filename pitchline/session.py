@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +48,16 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
+    """Run ``action`` unless an earlier run finished it; the folder ``marker`` says so."""
+    try:
+        done = not spark.read.schema("id bigint").parquet(marker).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        done = False
+    if not done:
+        action()
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(marker)

@@ -1,7 +1,8 @@
 """Catalog tables replaced as a whole.
 
-A load first writes the new rows to their own version folder; only when that write has
-succeeded does the table switch to it, so a failed load leaves the old table in place.
+A load first writes the new rows to their own version folder. The table's name belongs to a view of
+one such folder, and a single catalog operation points it to the next, rows and schema together. So
+whenever a load fails or its process dies, the name holds either the old table or the new one.
 Earlier version folders are left for the operator's retention policy.
 """
 
@@ -22,22 +23,8 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root:
     """Make ``table`` hold exactly ``df`` (rows and schema); returns the version folder."""
     version = f"{versions_root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    stored = spark.read.parquet(version)
-    # The new table exists in full before the old one gives up its name.
-    suffix = uuid.uuid4().hex[:12]
-    following, former = f"{table}_next_{suffix}", f"{table}_former_{suffix}"
-    spark.catalog.createTable(following, path=version, source="parquet", schema=stored.schema)
-    replaced = spark.catalog.tableExists(table)
-    if replaced:
-        spark.sql(f"ALTER TABLE {table} RENAME TO {former}")
-    try:
-        spark.sql(f"ALTER TABLE {following} RENAME TO {table}")
-    except Exception:
-        if replaced:
-            spark.sql(f"ALTER TABLE {former} RENAME TO {table}")
-        raise
-    if replaced:
-        spark.sql(f"DROP TABLE {former}")
+    change = "ALTER" if spark.catalog.tableExists(table) else "CREATE"
+    spark.sql(f"{change} VIEW {table} AS SELECT * FROM parquet.`{version}`")
     return version
 
 

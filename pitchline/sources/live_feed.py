@@ -1,4 +1,4 @@
-"""A batch data source that polls the live-scores API, one request per input partition.
+"""A data source that polls the live-scores API, one request per input partition.
 
     spark.dataSource.register(LiveScoresSource)
     polls = (spark.read.format("live_scores")
@@ -12,6 +12,12 @@ rows have the landed-response shape (poll_id, fetched_at, status, body, error) t
 operators read. A timeout or transport failure gives a null status and the error text; an HTTP
 error keeps its status and body. ``file:`` URLs read responses landed on shared storage as
 successful fetches.
+
+Read as a stream, the source polls all URLs once in every ``interval`` seconds. The stream's offset
+is the number of the interval since 1970, and poll ids follow from it, so they grow over restarts.
+Intervals that pass while the stream is down or busy are not made up for: the API only knows the
+present. For the same reason a repeated batch gets new answers, and jobs store a batch's answers
+before they use them.
 """
 
 from __future__ import annotations
@@ -19,10 +25,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import socket
+import time
 import urllib.error
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = "poll_id bigint, fetched_at timestamp, status int, body string, error string"
 
@@ -59,6 +66,28 @@ class LiveScoresReader(DataSourceReader):
         yield (poll_id, fetched_at, status, body, error)
 
 
+class LiveScoresStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict[str, str]):
+        self.batch = LiveScoresReader(options)
+        self.interval = float(options.get("interval", "10"))
+
+    def _now(self) -> int:
+        return int(time.time() // self.interval)
+
+    def initialOffset(self) -> dict:
+        return {"interval": self._now() - 1}
+
+    def latestOffset(self) -> dict:
+        return {"interval": self._now()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        first = end["interval"] * len(self.batch.urls)
+        return [InputPartition((first + i, url)) for i, url in enumerate(self.batch.urls)] if end != start else []
+
+    def read(self, partition):
+        return self.batch.read(partition)
+
+
 class LiveScoresSource(DataSource):
     """Source ``live_scores``: one landed-response row per polled URL."""
 
@@ -71,3 +100,6 @@ class LiveScoresSource(DataSource):
 
     def reader(self, schema) -> DataSourceReader:
         return LiveScoresReader(self.options)
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return LiveScoresStreamReader(self.options)

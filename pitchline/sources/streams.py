@@ -8,22 +8,32 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.schema import FEED_SCHEMA, SCORE_TOPIC, TOPIC_SCHEMA
+from pitchline.sources.live_feed import LiveScoresSource
 from pitchline.sources.tables import table_path
 
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A stream of landed files (``folder`` filtered by ``pattern``) or of a Kafka topic."""
+    """A stream of landed files (``folder`` filtered by ``pattern``), of a Kafka topic, or of the
+    API's answers."""
 
     folder: str | None = None
     pattern: str = "*.parquet"
     kafka_options: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    api_options: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def api(cls, urls: Sequence[str], interval: float = 10.0, timeout: float = 10.0) -> "StreamSource":
+        """The answers of the live-scores API, asked for all ``urls`` every ``interval`` seconds."""
+        return cls(api_options={"urls": json.dumps(list(urls)), "interval": str(interval), "timeout": str(timeout)})
 
     @classmethod
     def landed(cls, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> "StreamSource":
@@ -45,6 +55,9 @@ class StreamSource:
         return cls(kafka_options=opts)
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
+        if self.api_options:
+            spark.dataSource.register(LiveScoresSource)
+            return spark.readStream.format("live_scores").options(**self.api_options).load()
         if self.kafka_options:
             return spark.readStream.format("kafka").options(**self.kafka_options).load()
         reader = spark.readStream.schema(schema).option("pathGlobFilter", self.pattern)

@@ -23,21 +23,44 @@ from pyspark.sql import functions as F
 from pitchline.functions.status import match_status
 from pitchline.operators import messages, state, topic_state, validation
 from pitchline.schema import PROCESSED_TOPIC, table_schema
-from pitchline.sinks import warehouse
+from pitchline.sinks.match_table import MatchTable
 from pitchline.sources.current_table import conform
 from pitchline.sources.streams import StreamSource, topic_stream
 from pitchline.sources.tables import ParentKeys, spread
 
 
+#: Positions of messages in the topic, for tables kept up to date from it.
+TOPIC_ORDER = {"offset": "bigint", "partition": "int"}
+
+
 def run_available(writer, checkpoint: str, every: str | None = None) -> None:
     """Run a stream and wait for it; progress is kept in ``checkpoint``. It ends when everything
     available now is processed; with ``every`` (such as '10 seconds') it goes on, with a
     micro-batch at that interval, until it is stopped."""
+    run_chain([(writer, checkpoint)], every)
+
+
+def run_chain(writers: Sequence[tuple], every: str | None = None) -> None:
+    """Run streams, given as (writer, checkpoint), of which each reads what the one before wrote.
+
+    Without ``every`` they run one after the other, each until everything available is processed.
+    With it they run side by side until one is stopped or fails; the others are stopped then.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    queries = []
+    try:
+        for writer, checkpoint in writers:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            if not every:
+                queries[-1].awaitTermination()
+        while every and all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
 
 
 def copy_topic(spark: SparkSession, source: StreamSource, out: str, checkpoint: str) -> None:
@@ -72,28 +95,28 @@ def quarantine_stream(spark: SparkSession, source: StreamSource, parents: Parent
     run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def _latest_stream(
-    spark: SparkSession,
-    source: StreamSource,
+def latest_writer(
+    messages: DataFrame,
     parents: ParentKeys,
     take: Callable[[DataFrame, int], None],
     quarantine: str,
-    checkpoint: str,
-    every: str | None,
-) -> None:
-    """Hand each micro-batch's latest accepted message per match, with its position, to
-    ``take(messages, batch_id)``; write the rejected ones under ``quarantine``."""
+    order: Sequence[str] = topic_state.ARRIVAL_ORDER,
+):
+    """A stream writer that hands each micro-batch's latest accepted message per match, with its
+    position, to ``take(messages, batch_id)``, and writes the rejected ones under ``quarantine``.
+    ``order`` names the columns that tell which message of a match is the latest."""
+    carry = tuple(c for c in order if c not in topic_state.ARRIVAL_ORDER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = topic_state.checked_messages(spread(batch, "partition", "offset"), parents).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = topic_state.checked_messages(spread(batch, "partition", "offset"), parents, carry).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = validation.rejected(checked).select("partition", "offset", "reasons")
+            rejects = validation.rejected(checked).select("partition", "offset", *carry, "reasons")
             rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            take(state.latest_by(validation.accepted(checked), "id", topic_state.ARRIVAL_ORDER), batch_id)
+            take(state.latest_by(validation.accepted(checked), "id", order), batch_id)
         finally:
             checked.unpersist()
 
-    run_available(topic_stream(spark, source).writeStream.foreachBatch(write_batch), checkpoint, every)
+    return messages.writeStream.foreachBatch(write_batch)
 
 
 def upsert_stream(
@@ -114,53 +137,16 @@ def upsert_stream(
     A batch that fails is sent again with the same id, so ``upsert`` must bear repetition. The
     topic's partitions are in order by match, so a later batch holds later messages of it.
     """
-    _latest_stream(spark, source, parents, lambda rows, batch_id: upsert(conform(rows), batch_id), quarantine, checkpoint, every)
+    writer = latest_writer(topic_stream(spark, source), parents, lambda rows, batch_id: upsert(conform(rows), batch_id), quarantine)
+    run_available(writer, checkpoint, every)
 
 
-def upsert_table_stream(
-    spark: SparkSession,
-    source: StreamSource,
-    parents: ParentKeys,
-    initial: DataFrame,
-    table: str,
-    folder: str,
-    checkpoint: str,
-    merge_every: int = 100,
-    every: str | None = None,
-) -> None:
-    """Keep the catalog table ``table`` up to date from the topic, creating it from ``initial``
-    if absent.
-
-    A micro-batch writes only its own changes under ``folder``, in a folder named by its id that
-    a repeat replaces. After every ``merge_every`` batches, and when the stream ends, the changes
-    not yet in the table are merged into it. Rows keep the position of their message, so neither
-    a merge done twice nor an old message in a late batch changes the result. Besides the match's
-    columns the table has ``_offset``, ``_partition`` and ``_batch``.
-    """
-    changes = f"{folder.rstrip('/')}/changes"
-    base = _tracked_base(initial)
-    # Makes the folder readable before the first batch.
-    base.limit(0).write.mode("overwrite").parquet(f"{changes}/batch_id=-1")
-    if not spark.catalog.tableExists(table):
-        warehouse.replace_table(spark, base.withColumn("_batch", F.lit(None).cast("long")), table, f"{folder}/versions")
-
-    def take(latest: DataFrame, batch_id: int) -> None:
-        _tracked_messages(latest).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
-        if (batch_id + 1) % merge_every == 0:
-            _merge_changes(spark, table, changes, f"{folder}/versions")
-
-    _latest_stream(spark, source, parents, take, f"{folder}/quarantine", checkpoint, every)
-    _merge_changes(spark, table, changes, f"{folder}/versions")
-
-
-def _merge_changes(spark: SparkSession, table: str, changes: str, versions: str) -> None:
-    """Merge the changes of all batches after the newest one that ``table`` has rows of."""
-    current = spark.table(table)
-    merged = current.agg(F.max("_batch")).first()[0]
-    news = spark.read.parquet(changes).where(F.col("batch_id") > (-1 if merged is None else merged))
-    news = news.withColumn("_batch", F.col("batch_id").cast("long")).select(*current.columns)
-    if not news.isEmpty():
-        warehouse.replace_table(spark, state.latest_by(current.unionByName(news), "id", list(_TRACK)), table, versions)
+def upsert_table_stream(spark: SparkSession, source: StreamSource, table: MatchTable, quarantine: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep ``table`` up to date from the topic. A micro-batch rewrites only the buckets of the
+    matches it has; neither a batch done twice nor an old message in a late batch changes the
+    result. The table's order is that of the topic: ``TOPIC_ORDER``."""
+    writer = latest_writer(topic_stream(spark, source), table.parents, lambda rows, _: table.upsert(rows), quarantine)
+    run_available(writer, checkpoint, every)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:

@@ -54,29 +54,27 @@ def test_data_without_content_is_no_data(spark):
     assert [r["cause"] for r in found.orderBy("poll_id").select("cause").collect()] == list(bodies.values())
 
 
-def test_failed_switch_leaves_the_old_table(spark, scratch, monkeypatch):
+def test_a_load_that_ends_anywhere_leaves_the_old_table_or_the_new(spark, scratch, monkeypatch):
     table = "switch_test_" + scratch[-8:]
     warehouse.replace_table(spark, spark.range(3), table, scratch)
-    monkeypatch.setattr(type(spark.catalog), "createTable", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("no space")))
-    with pytest.raises(RuntimeError):
-        warehouse.replace_table(spark, spark.range(9), table, scratch)
-    assert spark.table(table).count() == 3
-    monkeypatch.undo()
-    sql = type(spark).sql
-
-    def refuse(self, query, *args, **kwargs):
-        if "_next_" in query:
-            raise RuntimeError("catalog is away")
-        return sql(self, query, *args, **kwargs)
-
-    monkeypatch.setattr(type(spark), "sql", refuse)
-    with pytest.raises(RuntimeError):
-        warehouse.replace_table(spark, spark.range(9), table, scratch)
-    monkeypatch.undo()
-    assert spark.table(table).count() == 3
-    warehouse.replace_table(spark, spark.range(4).selectExpr("id", "'x' AS name"), table, scratch)
-    assert spark.table(table).columns == ["id", "name"] and spark.table(table).count() == 4
-    spark.sql(f"DROP TABLE {table}")
+    sql, writes = type(spark).sql, type(spark.range(1).write)
+    replacement = spark.range(4).selectExpr("id", "'x' AS name")
+
+    def ends(*args, **kwargs):
+        raise RuntimeError("the process was killed")
+
+    def ends_after(self, query, *args, **kwargs):
+        sql(self, query, *args, **kwargs)
+        ends()
+
+    for owner, name, stop, rows in [(writes, "parquet", ends, 3), (type(spark), "sql", ends, 3), (type(spark), "sql", ends_after, 4)]:
+        monkeypatch.setattr(owner, name, stop)
+        with pytest.raises(RuntimeError):
+            warehouse.replace_table(spark, replacement, table, scratch)
+        monkeypatch.undo()
+        assert spark.table(table).count() == rows
+    assert spark.table(table).columns == ["id", "name"]
+    spark.sql(f"DROP VIEW {table}")
 
 
 def test_load_ignores_other_files(spark, scratch):
@@ -85,7 +83,7 @@ def test_load_ignores_other_files(spark, scratch):
         out.write("{}")
     table = "load_test_" + scratch[-8:]
     assert warehouse.load_folder(spark, f"{scratch}/export", table, f"{scratch}/versions").count() == 5
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
 
 
 def test_export_over_the_folder_it_reads(spark, sf_small, scratch):

@@ -67,13 +67,15 @@ def test_failed_refresh_leaves_export_and_table(spark, sf_small, scratch):
 
 
 def test_upsert_twice_gives_the_same_table(spark, sf_small, scratch):
+    from pitchline.sinks.match_table import MatchTable
     from pitchline.sources.tables import ParentKeys
 
     parents = ParentKeys.load(spark, sf_small)
-    table = "pitchline_upsert_twice"
-    first = publish.upsert_into_table(spark, table, read_updates(spark, sf_small), parents, read_current(spark, sf_small), f"{scratch}/a")
+    table = MatchTable(spark, f"{scratch}/table", parents, {"seq": "bigint"})
+    table.create(read_current(spark, sf_small))
+    first = publish.upsert_updates(table, read_updates(spark, sf_small), f"{scratch}/a")
     once = sorted(tuple(r) for r in first.collect())
-    second = publish.upsert_into_table(spark, table, read_updates(spark, sf_small), parents, read_current(spark, sf_small), f"{scratch}/b")
+    second = publish.upsert_updates(table, read_updates(spark, sf_small), f"{scratch}/b")
     assert sorted(tuple(r) for r in second.collect()) == once
     merged = sorted(tuple(r) for r in updates.merge_upsert(spark, sf_small).collect())
     assert merged == once

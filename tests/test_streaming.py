@@ -2,13 +2,19 @@
 the middle; the final state must equal the batch computation over all messages."""
 
 import os
+import time
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchline.operators import topic_state
+from pitchline.jobs import feed as feed_jobs
+from pitchline.operators import enrich, topic_state
+from pitchline.sinks.match_table import MatchTable
 from pitchline.sources.current_table import conform
-from pitchline.sources.streams import StreamSource
+from pitchline.sources.streams import StreamSource, feed_stream
 from pitchline.sources.tables import ParentKeys, read_current, read_table
+from pitchline.streaming import live
 from pitchline.streaming import topic as topic_streams
 
 
@@ -55,29 +61,87 @@ def test_snapshot_chain_restart_equals_batch(spark, sf_small, scratch):
     assert board == recount
 
 
-def test_table_upserts_survive_restarts_and_a_lost_table(spark, sf_small, scratch):
+def _land(parts, inbox, i):
+    for name in os.listdir(parts[i]):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(parts[i], name), os.path.join(inbox, f"p{i}-{name}"))
+
+
+def test_table_upserts_survive_restarts_and_repeats(spark, sf_small, scratch):
     parts = _land_in_parts(spark, sf_small, f"{scratch}/landed", 3)
-    inbox, table = f"{scratch}/inbox", "upsert_test_" + scratch[-8:]
+    inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
     parents, base = ParentKeys.load(spark, sf_small), read_current(spark, sf_small)
     source = StreamSource.landed(inbox, "*.parquet", max_files_per_trigger=1)
     expected = _as_rows(conform(topic_state.apply_messages(base, topic_state.accepted_messages(read_table(spark, sf_small, "score_topic"), parents))))
 
-    def run(*landing):
+    def run(checkpoint, *landing):
         for i in landing:
-            for name in os.listdir(parts[i]):
-                if name.endswith(".parquet"):
-                    os.link(os.path.join(parts[i], name), os.path.join(inbox, f"p{i}-{name}"))
-        topic_streams.upsert_table_stream(spark, source, parents, base, table, f"{scratch}/state", f"{scratch}/checkpoint", merge_every=2)
-        return _as_rows(conform(spark.table(table)))
+            _land(parts, inbox, i)
+        table = MatchTable(spark, f"{scratch}/table", parents, topic_streams.TOPIC_ORDER, buckets=8)
+        table.create(base)
+        topic_streams.upsert_table_stream(spark, source, table, f"{scratch}/quarantine", f"{scratch}/{checkpoint}")
+        return _as_rows(conform(table.read()))
 
     # Offsets are spread over the files, so the last batch also brings old messages.
-    assert run(0, 1) != expected
-    assert run(2) == expected
-    assert run() == expected
-    spark.sql(f"DROP TABLE {table}")
-    assert run() == expected
-    spark.sql(f"DROP TABLE {table}")
+    assert run("first", 0, 1) != expected
+    assert run("first", 2) == expected
+    assert run("first") == expected
+    # Without its progress the stream delivers everything once more.
+    assert run("second") == expected
+
+
+def test_the_platform_equals_the_batch_jobs_after_stops_and_failures(spark, sf_small, scratch):
+    polls = read_table(spark, sf_small, "feed_polls").withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("poll_id"))))
+    for i in range(3):
+        # The newest polls land first.
+        polls.where(F.col("part") == i + 1).drop("part").coalesce(1).write.parquet(f"{scratch}/parts/p{i}")
+    parts, inbox = [f"{scratch}/parts/p{i}" for i in range(3)], f"{scratch}/inbox"
+    os.makedirs(inbox)
+    source = StreamSource.landed(inbox, "*.parquet", max_files_per_trigger=1)
+    warehouse_table = "platform_test_" + scratch[-8:]
+
+    def run(fails=False):
+        table = MatchTable(spark, f"{scratch}/table", ParentKeys.load(spark, sf_small), live.POLL_ORDER, buckets=8)
+        table.create(read_current(spark, sf_small))
+        if fails:
+            upsert = table.upsert
+
+            def upsert_and_end(rows):
+                upsert(rows)
+                raise OSError("the storage is away")
+
+            table.upsert = upsert_and_end
+        live.run_platform(spark, source, table, f"{scratch}/platform", warehouse_table)
+
+    _land(parts, inbox, 0)
+    run()
+    _land(parts, inbox, 1)
+    with pytest.raises(Exception, match="the storage is away"):
+        run(fails=True)
+    _land(parts, inbox, 2)
+    run()
+    expected = enrich.enrich_matches(feed_jobs.feed_to_current_state(spark, sf_small))
+    found = spark.table(warehouse_table)
+    assert found.columns == expected.columns and _as_rows(found) == _as_rows(expected)
+    messages = spark.read.parquet(f"{scratch}/platform/feed/batches/*/topic_livescores")
+    assert messages.count() == messages.select("poll_id", "pos").distinct().count() == messages.select("partition", "offset").distinct().count()
+    spark.sql(f"DROP VIEW {warehouse_table}")
+
+
+def test_the_api_is_polled_as_a_stream(spark, scratch):
+    # An answer made up for the test.
+    os.makedirs(scratch)
+    for i in range(2):
+        with open(f"{scratch}/{i}.json", "w") as out:
+            out.write(f'{{"data": [{{"id": {i}}}]}}')
+    source = StreamSource.api([f"file:{scratch}/{i}.json" for i in range(2)], interval=1)
+    for _ in range(2):
+        topic_streams.run_available(feed_stream(spark, source).writeStream.format("parquet").option("path", f"{scratch}/polls"), f"{scratch}/checkpoint")
+        time.sleep(1)
+    polls = spark.read.parquet(f"{scratch}/polls").orderBy("poll_id").collect()
+    assert [p["body"] for p in polls] == [f'{{"data": [{{"id": {i}}}]}}' for i in (0, 1)] * 2
+    assert len({p["poll_id"] for p in polls}) == 4 and {p["status"] for p in polls} == {200}
 
 
 def test_status_board_counts_the_final_table(spark, sf_small):
