@@ -7,8 +7,8 @@ piece ends after it, so the counts of all shorter runs follow from those of the
 
 A run that contains a rare word or a rare pair is rare itself. A walk is therefore cut at such
 places as if a piece ended there: the counts of frequent runs stay exact, and most edges never leave
-their task. Rare pairs are told by a bitmap of fixed size; where two share a bit, a cut is missed,
-which changes no count.
+their task. Frequent words and pairs are marked in bitmaps of fixed size; where a rare one shares a
+bit with them, a cut is missed, which changes no count.
 
 A node with a single edge through which all its flow goes lies inside a path without branches. Such
 paths are compacted: what lies inside is no phrase of its own.
@@ -82,13 +82,19 @@ def _frequent(walks: Walks, bitmaps: list[np.ndarray], longest: int) -> Iterator
 
 
 def _count_runs(shared, size: int):
+    """How often each run of ``size`` words occurs, known by half of its hash, and how many words
+    each language has."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, lambda b: b.column("text")):
             walks = Walks(batch)
             *_, (key, good) = _frequent(walks, [s.value for s in shared], size)
-            key, first, n = np.unique(key[good], return_index=True, return_counts=True)
-            row = walks.row[good][first]
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row)), pa.array(key.view(np.int64)), pa.array(n)], names=["lang", "run", "n"])
+            key, n = np.unique((key[good] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key.view(np.int32)), pa.array(n)], names=["lang", "run", "n"])
+            if size == 1:
+                langs = batch.column("lang").dictionary_encode()
+                n = np.bincount(langs.indices.to_numpy()[walks.row], minlength=len(langs.dictionary))
+                yield pa.RecordBatch.from_arrays([langs.dictionary, pa.nulls(len(n), pa.int32()), pa.array(n)], names=["lang", "run", "n"])
 
     return run
 
@@ -132,7 +138,7 @@ def _first_words(phrase: str, count) -> F.Column:
 
 def _bitmap(runs: DataFrame) -> np.ndarray:
     """A bit for each hash in ``runs``; its size does not depend on their number."""
-    slot = F.shiftrightunsigned("run", 64 - _MAP) + 1
+    slot = F.shiftrightunsigned("run", 32 - _MAP) + 1
     parts = runs.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bitmap = np.zeros((1 << _MAP) // 8, np.uint8)
     for part, bits in parts.collect():
@@ -148,11 +154,11 @@ def count_phrases(docs: DataFrame, least: int, longest: int, text_column: str =
     context = docs.sparkSession.sparkContext
     shared, total = [], None
     for size in range(1, min(longest, 3)):
-        runs = texts.mapInArrow(_count_runs(list(shared), size), "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+        runs = texts.mapInArrow(_count_runs(list(shared), size), "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+        runs = stored(runs.where(F.col("lang").isNotNull() | (F.col("n") >= least)), "phrase_runs")
         if total is None:
-            runs = stored(runs, "phrase_words")
-            total = stored(runs.groupBy("lang").agg(F.sum("n").alias("total")), "phrase_totals")
-        shared.append(context.broadcast(_bitmap(runs.where(F.col("n") >= least))))
+            total = runs.where("lang is not null and n > 0").select("lang", F.col("n").alias("total"))
+        shared.append(context.broadcast(_bitmap(runs.where("lang is null"))))
 
     edges = texts.mapInArrow(_edges(shared, longest), "lang string, phrase string, size int, n long")
     edges = stored(edges.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "phrase_edges")
