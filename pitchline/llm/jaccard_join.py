@@ -16,7 +16,7 @@ grows with the bucket; the comparisons in a bucket of b different near copies do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.components import connected_components, roots
 from pitchline.llm.storage import stored
-from pitchline.llm.words import mix, ngrams, portions, words
+from pitchline.llm.words import give_back_memory, mix, ngrams, portions, words
 
 # N-grams that one task holds at a time; the number of fragments follows from it.
-FRAGMENT_NGRAMS = 3_000_000
+FRAGMENT_NGRAMS = 1_000_000
 # Bytes of an n-gram hash that travel; the fragment number stands for the rest.
 _WIDTH = 6
 
@@ -117,6 +117,17 @@ def _cut(n: int, fragments: int):
     return run
 
 
+def _tidy(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``function``, after which its worker keeps no more memory than it needs."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found = function(table)
+        give_back_memory()
+        return found
+
+    return run
+
+
 def _count_shared(groups: int):
     """Of one fragment, keep the n-grams that two or more texts have, and say how many have them."""
 
@@ -126,17 +137,20 @@ def _count_shared(groups: int):
         _, firsts = np.unique(texts, return_index=True)
         once = np.zeros(len(texts), bool)
         once[firsts] = True
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        real = once[owner]
-        grams, owner = grams[real], owner[real]
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        if not once.all():
+            real = once[owner]
+            grams, owner = grams[real], owner[real]
         order = np.argsort(grams, kind="stable")
         ordered = grams[order]
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
         runs = np.diff(np.r_[starts, len(ordered)])
-        frequency = np.empty(len(grams), np.int64)
-        frequency[order] = np.repeat(runs, runs)
+        del ordered
+        frequency = np.empty(len(grams), np.int32)
+        frequency[order] = np.repeat(runs.astype(np.int32), runs)
+        del order
         shared = frequency > 1
-        grams, owner, frequency = grams[shared], owner[shared], frequency[shared].astype(np.int32)
+        grams, owner, frequency = grams[shared], owner[shared], frequency[shared]
         group = (mix(texts.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group[owner], kind="stable")
         grams, owner, frequency = grams[order], owner[order], frequency[order]
@@ -249,9 +263,9 @@ def near_duplicate_components(
 
     packed = "texts binary, sizes binary, lengths binary, grams binary"
     cut = source.select("text").mapInArrow(_cut(n, fragments), f"fragment int, {packed}")
-    shared = cut.groupBy("fragment").applyInArrow(_count_shared(fragments), f"part int, fragment int, {packed}, frequencies binary")
+    shared = cut.groupBy("fragment").applyInArrow(_tidy(_count_shared(fragments)), f"part int, fragment int, {packed}, frequencies binary")
     texts = stored(
-        shared.groupBy("part").applyInArrow(_sum_shared(percent), "text long, size int, grams binary, prefix array<long>"),
+        shared.groupBy("part").applyInArrow(_tidy(_sum_shared(percent)), "text long, size int, grams binary, prefix array<long>"),
         "near_duplicate_texts",
     )
 
@@ -267,7 +281,7 @@ def near_duplicate_components(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text", "size", "grams")
     )
-    links = cells.groupBy("bucket", "low", "high").applyInArrow(_links(percent), "a long, b long")
+    links = cells.groupBy("bucket", "low", "high").applyInArrow(_tidy(_links(percent)), "a long, b long")
     joined = connected_components(links)
 
     named = sets.where("n_grams > 0").groupBy("set_key").agg(F.min("id").alias("least"))

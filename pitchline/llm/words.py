@@ -7,6 +7,7 @@ hash of its words' hashes. Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -70,6 +71,14 @@ def portions(batches: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatch],
     pa.default_memory_pool().release_unused()
 
 
+def give_back_memory() -> None:
+    """Return what this process has freed to the machine, which its allocators otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits (one to one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
