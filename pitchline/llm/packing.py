@@ -96,11 +96,13 @@ def pack(documents: list[tuple], capacity: int) -> list[tuple]:
 
 def _pack_groups(capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition, group = TaskContext.get().partitionId(), 0
+        first = TaskContext.get().partitionId() << 40
 
         def packed(rows: list[tuple]) -> pa.RecordBatch:
+            nonlocal first
             found = pack([r[1:] for r in rows], capacity)
-            sequence = [None if b is None else (partition << 40) + (group << 20) + b for *_, b, _ in found]
+            sequence = [None if b is None else first + b for *_, b, _ in found]
+            first += 1 + max((b for *_, b, _ in found if b is not None), default=-1)
             columns = list(zip(*found, strict=True))
             return pa.RecordBatch.from_arrays(
                 [pa.array([rows[i][0] for i in columns[0]], id_type), *[pa.array(c, pa.int64()) for c in columns[1:4]], pa.array(sequence, pa.int64()), pa.array(columns[5], pa.int64())],
@@ -114,7 +116,6 @@ def _pack_groups(capacity: int):
             while len(waiting) >= GROUP_DOCUMENTS:
                 yield packed(waiting[:GROUP_DOCUMENTS])
                 del waiting[:GROUP_DOCUMENTS]
-                group += 1
         if waiting:
             yield packed(waiting)
 

@@ -215,4 +215,5 @@ def read_archives(packages: DataFrame) -> DataFrame:
     ``refers_to`` as text, ``url``, ``payload`` (null for revisits), ``payload_bytes``,
     ``payload_digest`` (SHA-1 in base 32) and ``record_type``."""
     schema = "page_id string, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    return packages.select("package").repartition(F.col("package")).mapInArrow(_read, schema)
+    # A task for each package: their names are short, so Spark would put them all into one.
+    return packages.select("package").repartition(max(packages.count(), 1)).mapInArrow(_read, schema)
