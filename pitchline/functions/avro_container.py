@@ -6,8 +6,8 @@ blocks of (record count, byte length, records, sync marker). Records use the bin
 zig-zag varints for int and long, one byte for boolean, length-prefixed UTF-8 for string, and a
 branch index before the value of a union.
 
-This module handles only flat records of the match fields, which is all the topic carries; the
-DataFrame operators in ``pitchline.operators.messages`` call it once per Arrow batch.
+This module handles single messages, and only flat records of the match fields, which is all the
+topic carries. Whole batches go through ``avro_columns``, which leaves damaged messages to this one.
 """
 
 from __future__ import annotations
@@ -53,6 +53,9 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
             raise _Short()
         b = buf[pos]
         pos += 1
+        if shift == 63 and b > 1:
+            # More than 64 bits: the bytes are damaged.
+            raise _Short()
         z |= (b & 0x7F) << shift
         if not b & 0x80:
             return (z >> 1) ^ -(z & 1), pos
@@ -198,6 +201,23 @@ def _read_record(buf: bytes, pos: int, plan: list) -> dict:
     return row
 
 
+def _read_metadata(value: bytes) -> tuple[dict[bytes, bytes], int]:
+    """The metadata map after the magic bytes, and where it ends."""
+    pos = len(MAGIC)
+    meta: dict[bytes, bytes] = {}
+    while True:
+        count, pos = _read_long(value, pos)
+        if count == 0:
+            return meta, pos
+        if count < 0:
+            count = -count
+            _, pos = _read_long(value, pos)
+        for _ in range(count):
+            k, pos = _read_bytes(value, pos)
+            v, pos = _read_bytes(value, pos)
+            meta[k] = v
+
+
 class ContainerReader:
     """Decodes one-record containers; read plans are cached per distinct writer schema."""
 
@@ -209,6 +229,18 @@ class ContainerReader:
             self._plans[schema_text] = plan_for_schema(schema_text)
         return self._plans[schema_text]
 
+    def header(self, value: bytes | None) -> tuple[bytes, list] | None:
+        """What stands before the sync marker, and the read plan, of a message that has no codec
+        and a schema that can be read; else None."""
+        if value is None or value[:4] != MAGIC:
+            return None
+        try:
+            meta, pos = _read_metadata(value)
+        except _Short:
+            return None
+        plan = self._plan(meta.get(b"avro.schema", b""))
+        return None if plan is None or meta.get(b"avro.codec") not in (None, b"null") else (value[:pos], plan)
+
     def decode(self, value: bytes | None) -> tuple[str | None, dict | None]:
         """(error, first record); exactly one of them is None."""
         if value is None:
@@ -216,19 +248,7 @@ class ContainerReader:
         if value[:4] != MAGIC:
             return NOT_AVRO, None
         try:
-            pos = 4
-            meta: dict[bytes, bytes] = {}
-            while True:
-                count, pos = _read_long(value, pos)
-                if count == 0:
-                    break
-                if count < 0:
-                    count = -count
-                    _, pos = _read_long(value, pos)
-                for _ in range(count):
-                    k, pos = _read_bytes(value, pos)
-                    v, pos = _read_bytes(value, pos)
-                    meta[k] = v
+            meta, pos = _read_metadata(value)
             if pos + 16 > len(value):
                 raise _Short()
             sync = value[pos : pos + 16]

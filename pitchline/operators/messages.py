@@ -1,8 +1,8 @@
 """Score-topic messages as DataFrames: Avro encoding and decoding, and text relays.
 
 Encoding and decoding run in ``mapInArrow``: each task receives Arrow batches of message
-values and returns Arrow batches of typed columns, so the Python work is per batch and the rest
-of the plan (deduplication, validation, joins) stays in the JVM.
+values and returns Arrow batches of typed columns. All messages of a batch take each field's step
+together, so the Python work is per batch and field, and the rest of the plan (deduplication, validation, joins) stays in the JVM.
 """
 
 from __future__ import annotations
@@ -13,28 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.avro_container import ContainerReader, ContainerWriter, encode_record
+from pitchline.functions.avro_columns import BatchReader, BatchWriter
 from pitchline.functions.text import utf8_text
 from pitchline.operators.dedupe import drop_repeats
 from pitchline.schema import FIELDS, RELAY_PREFIX, WIRE_COLUMNS, wire_schema
 
-_ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
-
 _RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wire_schema().fields)
 
 
 def _decode_batches(passed, batches):
-    reader = ContainerReader()
+    reader = BatchReader()
     for batch in batches:
-        columns = {name: [] for name in WIRE_COLUMNS}
-        errors = []
-        for value in batch.column("value").to_pylist():
-            error, record = reader.decode(value)
-            errors.append(error)
-            for name in WIRE_COLUMNS:
-                columns[name].append(record[name] if record else None)
-        arrays = [batch.column(c) for c in passed] + [pa.array(errors, pa.string())]
-        arrays += [pa.array(columns[f.name], _ARROW[f.kind]) for f in FIELDS]
+        errors, columns = reader.decode(batch.column("value"))
+        arrays = [*[batch.column(c) for c in passed], errors, *[columns[name] for name in WIRE_COLUMNS]]
         yield pa.RecordBatch.from_arrays(arrays, names=[*passed, "error", *WIRE_COLUMNS])
 
 
@@ -58,11 +49,10 @@ def decode_messages(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _encode_batches(carry, batches):
-    writer = ContainerWriter()
+    writer = BatchWriter()
     for batch in batches:
-        rows = batch.select(list(WIRE_COLUMNS)).to_pylist()
-        values = [writer.container(encode_record(r)) for r in rows]
-        arrays = [batch.column(c) for c in carry] + [batch.column("key"), pa.array(values, pa.binary())]
+        values = writer.encode({name: batch.column(name) for name in WIRE_COLUMNS})
+        arrays = [*[batch.column(c) for c in carry], batch.column("key"), values]
         yield pa.RecordBatch.from_arrays(arrays, names=[*carry, "key", "value"])
 
 
