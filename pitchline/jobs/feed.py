@@ -62,7 +62,9 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_malformed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that yield no match, with the first cause that applies."""
     rows = feed.with_elements(feed.classify_responses(read_polls(spark, tables_dir)))
-    return rows.where(F.col("cause").isNotNull()).select("poll_id", "status", "cause")
+    # A null array gives no rows; a filter would make the optimizer repeat the parse inside it.
+    causes = F.when(F.col("cause").isNotNull(), F.array("cause"))
+    return rows.select("poll_id", "status", F.explode(causes).alias("cause"))
 
 
 def feed_fault_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
