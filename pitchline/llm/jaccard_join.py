@@ -28,7 +28,7 @@ from pitchline.llm.storage import stored
 from pitchline.llm.words import give_back_memory, mix, ngrams, portions, words
 
 # N-grams that one task holds at a time; the number of fragments follows from it.
-FRAGMENT_NGRAMS = 1_000_000
+FRAGMENT_NGRAMS = 3_000_000
 # Bytes of an n-gram hash that travel; the fragment number stands for the rest.
 _WIDTH = 6
 
@@ -241,7 +241,7 @@ def _links(percent: int):
 
 
 def near_duplicate_components(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, percent: int = 80, block: int = 256
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, percent: int = 80, block: int = 256, fragment: int | None = None
 ) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -253,13 +253,15 @@ def near_duplicate_components(
     nothing, so it keeps its own id. Rows that repeat an id each count as a document. A null id is
     allowed and never names a component that has another id. Other columns are ignored.
 
-    ``block`` is the number of texts in a block of a large bucket. Texts are told apart by 64-bit
+    ``block`` is the number of texts in a block of a large bucket. ``fragment`` is the number of
+    n-grams that one task holds, FRAGMENT_NGRAMS by default; smaller fragments take less memory and
+    more disk, as each names its texts anew. Neither changes the result. Texts are told apart by 64-bit
     hashes of their sets.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     sets = stored(source.mapInArrow(_measure(n), f"id {id_type}, n_grams long, set_key long"), "near_duplicate_sets")
-    fragments = int((sets.agg(F.sum("n_grams")).first()[0] or 0) // FRAGMENT_NGRAMS) + 1
+    fragments = int((sets.agg(F.sum("n_grams")).first()[0] or 0) // (fragment or FRAGMENT_NGRAMS)) + 1
 
     packed = "texts binary, sizes binary, lengths binary, grams binary"
     cut = source.select("text").mapInArrow(_cut(n, fragments), f"fragment int, {packed}")
