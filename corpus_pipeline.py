@@ -28,7 +28,8 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id; a repeated row
     stays once. Documents without an id are kept."""
-    groups = jaccard_join.near_duplicate_components(docs).where("doc_id is not null")
+    # Small fragments: the workers still hold memory from the stage before.
+    groups = jaccard_join.near_duplicate_components(docs, fragment=1_000_000).where("doc_id is not null")
     later = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.max("component_id").alias("last")).where("doc_id != first and doc_id != last")
     first = docs.where("doc_id is not null").join(later.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
