@@ -25,7 +25,7 @@ def _comparable(value):
     return type(value).__name__, value
 
 
-def _pointer(key: str) -> str:
+def pointer(key: str) -> str:
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
 
@@ -39,9 +39,9 @@ def _search(value, path: str) -> Iterator[tuple[str, str, int, bool]]:
             for key, items in found.items():
                 if len(items) > 1:
                     final = _comparable(items[-1])
-                    yield path + _pointer(key), key, len(items), any(_comparable(i) != final for i in items[:-1])
+                    yield path + pointer(key), key, len(items), any(_comparable(i) != final for i in items[:-1])
         for key, item in last.items():
-            yield from _search(item, path + _pointer(key))
+            yield from _search(item, path + pointer(key))
     elif isinstance(value, list):
         for i, item in enumerate(value):
             yield from _search(item, f"{path}/{i}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchline.functions.status import match_status as status_label
 from pitchline.operators import enrich, reports
-from pitchline.sources.current_table import conform
+from pitchline.sources.current_table import scan_ranges
 from pitchline.sources.tables import read_current, read_table
 
 # The lookup the partitioned layout serves, and the ingest window of the range lookup
@@ -78,8 +78,9 @@ def stale_live_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-state table with its declared types (``id`` BIGINT, kickoff without zone)."""
-    return conform(read_current(spark, tables_dir))
+    """The current-state table in id ranges, with its declared types (``id`` BIGINT, kickoff without
+    zone)."""
+    return scan_ranges(read_current(spark, tables_dir))
 
 
 

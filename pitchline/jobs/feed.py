@@ -13,16 +13,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import feed, messages, reports, state, validation
+from pitchline.operators import feed, messages, reports, state, teams, validation
 from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
 from pitchline.sources.live_feed import LiveScoresSource
-from pitchline.sources.tables import ParentKeys, read_current, read_table, spread
+from pitchline.sources.tables import ParentKeys, read_current, read_table, spread, spread_files
 
 
 def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "feed_polls"), "poll_id")
+    return spread_files(read_table(spark, tables_dir, "feed_polls"), "poll_id")
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +84,42 @@ def feed_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.repeated_keys(tables[0].unionByName(tables[1]), ("source", "poll_id"))
 
 
-def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """League tables from the live feed: each match counts as its last accepted element states it."""
+def _accepted_results(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Every accepted feed element: its id, position, teams and goals, and ``columns``."""
     elements = feed.with_result(feed.explode_elements(read_polls(spark, tables_dir)))
     checked = _checked(feed.match_records(elements, feed.RESULT_COLUMNS), ParentKeys.load(spark, tables_dir))
-    kept = validation.accepted(checked).select("id", "poll_id", "pos", "league_id", "season_id", "state_id", *feed.RESULT_COLUMNS)
-    return reports.league_standings(state.latest_by(kept, "id", ["poll_id", "pos"]))
+    return validation.accepted(checked).select("id", "poll_id", "pos", *columns, *feed.RESULT_COLUMNS)
+
+
+def _last_results(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Each match as its last accepted element states it."""
+    return state.latest_by(_accepted_results(spark, tables_dir, *columns), "id", ["poll_id", "pos"])
+
+
+def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables from the live feed: each match counts as its last accepted element states it."""
+    return reports.league_standings(_last_results(spark, tables_dir, "league_id", "season_id", "state_id"))
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's strength in goals, from all counted matches, and the advantage of playing at home."""
+    return teams.team_strengths(_last_results(spark, tables_dir, "state_id"))
+
+
+def pre_match_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for outcome prediction: both teams' season form as it stood before each match."""
+    return teams.pre_match_form(_last_results(spark, tables_dir, "league_id", "season_id", "state_id", "starting_at"))
+
+
+def team_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name of every team of the feed, taken from the names of its matches."""
+    return teams.team_directory(_accepted_results(spark, tables_dir, "name"))
+
+
+def feed_schema_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and type that the feed's bodies have, how often and since when, so that a changed
+    API shows before records break."""
+    return feed.value_inventory(read_polls(spark, tables_dir))
 
 
 def _checked_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from pitchline.schema import SCORE_TOPIC, WIRE_COLUMNS
 from pitchline.functions.joins import bounded_broadcast
 from pitchline.session import materialize, run_folder
 from pitchline.sinks import files, topic as topic_sink
-from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates, spread
+from pitchline.sources.tables import ParentKeys, read_current, read_table, read_updates, spread_files
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed score topic, spread over the task slots when small (decoding is per row)."""
-    return spread(read_table(spark, tables_dir, "score_topic"), "partition", "offset")
+    return spread_files(read_table(spark, tables_dir, "score_topic"), "partition", "offset")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,13 @@ def merge_latest(target: DataFrame, updates: DataFrame, order: Sequence[str], co
     ordering = ["__src"] + [f"__ord{i}" for i in range(len(order))]
     merged = latest_by(base.unionByName(news), "id", ordering, cols)
     return merged.withColumn("id", F.col("id").cast(id_type))
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``new`` whose id ``old`` lacks (``change`` 'added') or holds with any other value
+    ('changed'). Both have distinct ids and the same columns; null equals null."""
+    columns = [F.col(c) for c in new.columns]
+    before = old.select(F.col("id").alias("__id"), F.struct(*columns).alias("__old"))
+    both = new.join(before, F.col("id") == F.col("__id"), "left")
+    change = F.when(F.col("__id").isNull(), "added").when(~F.struct(*columns).eqNullSafe(F.col("__old")), "changed")
+    return both.select(*columns, change.alias("change")).where("change is not null")

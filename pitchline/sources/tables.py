@@ -27,6 +27,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_files(table: DataFrame, *keys: str, task_bytes: int = 64 * 2**20) -> DataFrame:
+    """``table`` as read from files, in tasks of bounded size.
+
+    Files are read as they are when there are enough of them for tasks of at most ``task_bytes``
+    and for every core. Otherwise the rows are dealt by ``keys``, as ``spread`` does, into as many
+    tasks as their bytes ask for.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
+    return table if len(table.inputFiles()) >= tasks else table.repartition(tasks, *keys)
+
+
 def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed update log ``match_updates``."""
     return read_table(spark, tables_dir, "match_updates")
