@@ -1,70 +1,102 @@
 """A quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts the next byte of a word from the bytes before it, up to the word's start
-(interpolated modified Kneser-Ney, orders 1 to ``ORDER``). N-gram counts of all trusted documents
-are summed, and then joined with their contexts' totals and with the next lower order, every table
-sharded by its n-gram. Scoring looks up whole documents in the finished model. A document is
-rejected when its perplexity lies far outside that of the trusted documents in its language.
-
-An n-gram is held in a long: its bytes in order, the last one lowest, so its length is known from
-its value. A word is written with a space before and after it.
+Texts are sequences of word pieces, with a mark at either end. The model predicts each piece from
+the ``ORDER`` - 1 before it (interpolated modified Kneser-Ney). N-gram counts of all trusted
+documents are summed, and then joined with their contexts' totals and with the next lower order,
+every table sharded by its n-gram. A document is rejected when its perplexity lies far outside that
+of the trusted documents in its language.
+
+The logarithm of a text's probability is a sum over its n-grams of every order. A known n-gram adds
+one term: what it changes against the next lower order, as a prediction and as the context of the
+piece that follows. An unknown one adds nothing. So texts are scored by joining their n-grams with
+the terms. The most frequent terms are broadcast, so that only the other n-grams are shuffled.
+
+An n-gram is held in a long, ``BITS`` for each piece, the last one lowest.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.joins import bounded_broadcast
+from pitchline.llm.piece_encoding import Encoder, piece_encoder
 from pitchline.llm.storage import stored
-from pitchline.llm.words import portions, words
+from pitchline.llm.words import give_back_memory, portions
 
-ORDER = 5
-_SPACE = 0x20
+ORDER = 3
+BITS = 20
+START, END, FIRST_PIECE = 1, 2, 3
+#: Largest number of terms that are broadcast; each takes 12 bytes.
+BROADCAST_TERMS = 1 << 23
+#: Size of the filter that tells which n-grams can have a term that is not broadcast; a prime.
+FILTER_BITS = 134_217_689
+#: Pieces whose n-grams a task sums before it sends them on.
+COUNTED_PIECES = 1 << 22
 
 
 class Spelled(NamedTuple):
-    """Distinct words of a batch: which one each word is, and the n-grams that end at each byte."""
+    """The pieces and end marks of a batch: their texts, their places there, and the longest n-gram
+    that ends at each. Start marks have place 0."""
 
     row: np.ndarray
-    word: np.ndarray
+    place: np.ndarray
     grams: np.ndarray
-    owner: np.ndarray
-    length: np.ndarray
-
-
-def _spell(column: pa.Array) -> Spelled:
-    found = words(column, lower=False)
-    _, first, word = np.unique(found.key, return_index=True, return_inverse=True)
-    start, size = found.start[first], found.end[first] - found.start[first] + 2
-    owner = np.repeat(np.arange(len(first)), size)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    inner = (place > 0) & (place < size[owner] - 1)
-    text = np.full(len(owner), _SPACE, np.uint64)
-    # A zero byte would shorten its n-gram.
-    text[inner] = np.maximum(found.data[start[owner[inner]] + place[inner] - 1], 1)
-    grams = text.copy()
+
+
+def _spell(encoder: Encoder, column: pa.Array) -> Spelled:
+    ids = encoder.encode(column)
+    bounds = ids.offsets.to_numpy().astype(np.int64)
+    size = np.diff(bounds) + 2
+    ends = np.cumsum(size)
+    row = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(row)) - np.repeat(ends - size, size)
+    pieces = np.full(len(row), START, np.uint64)
+    pieces[ends - 1] = END
+    inner = place > 0
+    inner[ends - 1] = False
+    pieces[inner] = ids.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]] + FIRST_PIECE
+    grams = pieces.copy()
     for back in range(1, ORDER):
         reach = np.flatnonzero(place >= back)
-        grams[reach] |= text[reach - back] << np.uint64(8 * back)
-    told = place > 0
-    return Spelled(found.row, word, grams[told], owner[told], np.minimum(place[told] + 1, ORDER))
+        grams[reach] |= pieces[reach - back] << np.uint64(BITS * back)
+    return Spelled(row, place, grams)
+
+
+def _last(gram: str, order: int) -> Column:
+    """The last ``order`` pieces of an n-gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << BITS * order) - 1))
+
+
+def _count(shared):
+    """The n-grams of a partition with their counts, summed over ``COUNTED_PIECES`` at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(shared.value)
+        waiting: list[np.ndarray] = []
+        for batch in portions(batches, lambda b: b.column("text")):
+            spelled = _spell(encoder, batch.column("text"))
+            waiting.append(spelled.grams[spelled.place > 0])
+            if sum(map(len, waiting)) >= COUNTED_PIECES:
+                yield _summed(waiting)
+                waiting = []
+        if waiting:
+            yield _summed(waiting)
+        del waiting
+        give_back_memory()
+
+    return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of a partition with their counts."""
-    grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in portions(batches, lambda b: b.column("text")):
-        spelled = _spell(batch.column("text"))
-        times = np.bincount(spelled.word, minlength=1)[spelled.owner]
-        grams, place = np.unique(np.concatenate([grams, spelled.grams]), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate([counts, times]), minlength=len(grams)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+def _summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+    grams, counts = np.unique(np.concatenate(parts), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
 def discounts(times: list[int]) -> list[float]:
@@ -75,104 +107,152 @@ def discounts(times: list[int]) -> list[float]:
 
 
 class Model(NamedTuple):
-    """Log probabilities of n-grams, and log weights of the lower order after each context."""
+    """The terms of all known n-grams (``gram``, ``term``, and ``n``, how frequent it is), and
+    ``unknown``, the log probability of a piece of which nothing is known."""
 
-    grams: np.ndarray
-    probability: np.ndarray
-    contexts: np.ndarray
-    weight: np.ndarray
-
-    def log_probability(self, grams: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Of the last byte of each n-gram after the others; ``length`` is the n-gram's."""
-        out = np.full(len(grams), -np.log(256.0))
-        open_, grams, length = np.arange(len(grams)), grams.copy(), length.copy()
-        carried = np.zeros(len(grams))
-        while len(open_):
-            at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-            known = self.grams[at] == grams
-            out[open_[known]] = carried[known] + self.probability[at[known]]
-            open_, grams, length, carried = open_[~known], grams[~known], length[~known], carried[~known]
-            context = grams >> np.uint64(8)
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            carried += np.where(self.contexts[at] == context, self.weight[at], 0.0)
-            done = length == 1
-            out[open_[done]] = carried[done] - np.log(256.0)
-            open_, length, carried = open_[~done], length[~done] - 1, carried[~done]
-            grams = grams[~done] & ((np.uint64(1) << (8 * length).astype(np.uint64)) - np.uint64(1))
-        return out
-
-
-def train(trusted: DataFrame, text_column: str = "text") -> Model | None:
+    terms: DataFrame
+    unknown: float
+    vocabulary: bytes
+
+
+def installed_vocabulary() -> bytes:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def train(trusted: DataFrame, text_column: str = "text", vocabulary: bytes | None = None) -> Model | None:
     """The model of all texts in ``trusted``; None if they hold no word.
 
+    ``vocabulary`` holds the bytes of a SentencePiece BPE model file, by default the installed one.
     Every n-gram is kept, however rare, since the discounts and the lower orders depend on the rare
-    ones. The model has to fit into the memory of the driver and of each executor.
+    ones.
     """
-    texts = trusted.select(F.col(text_column).cast("string").alias("text"))
-    counts = texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = stored(counts.withColumn("length", F.ceil(F.length(F.hex("gram")) / 2).cast("int")), "perplexity_counts")
-    if counts.isEmpty():
+    texts = trusted.select(F.col(text_column).cast("string").alias("text")).where(_has_word("text"))
+    if texts.isEmpty():
         return None
+    vocabulary = vocabulary or installed_vocabulary()
+    shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = texts.mapInArrow(_count(shared), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "perplexity_counts")
+
+    def of_order(order: int) -> DataFrame:
+        return counts.where(F.col("gram").between(1 << BITS * (order - 1), (1 << BITS * order) - 1))
 
-    level = counts.where(F.col("length") == ORDER).select("gram", "n")
+    level = of_order(ORDER)
     levels, taken = {}, {}
     for order in range(ORDER, 0, -1):
-        levels[order] = level = stored(level, "perplexity_level")
+        levels[order] = level = stored(level, "perplexity_level") if order < ORDER else level
         taken[order] = discounts(list(level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()))
-        # Lower orders count the different bytes before an n-gram; at a word's start there is none.
-        shorter = level.groupBy(F.col("gram").bitwiseAND(F.lit(256 ** (order - 1) - 1)).alias("gram")).agg(F.count("*").alias("n"))
-        level = shorter.unionByName(counts.where(F.col("length") == order - 1).select("gram", "n")).groupBy("gram").agg(F.sum("n").alias("n"))
+        # Lower orders count the different pieces before an n-gram; at a text's start there is none.
+        shorter = level.groupBy(_last("gram", order - 1).alias("gram")).agg(F.count("*").alias("n"))
+        level = shorter.unionByName(of_order(order - 1)).groupBy("gram").agg(F.sum("n").alias("n")) if order > 1 else None
 
-    below = None
-    tables, weights = [], []
+    pieces = piece_encoder(vocabulary).library.get_piece_size() + 1
+    below, parts, unknown = None, [], 0.0
     for order in range(1, ORDER + 1):
         d1, d2, d3 = taken[order]
         taken_off = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        level = levels[order].select("gram", "n", F.shiftright("gram", 8).alias("context"), taken_off.alias("off"))
+        level = levels[order].select("gram", "n", F.shiftright("gram", BITS).alias("context"), taken_off.alias("off"))
         context = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"))
+        context = stored(context, "perplexity_contexts")
         level = level.join(context, "context")
         if below is None:
-            lower = F.lit(1 / 256)
+            unknown = float(np.log(context.first()["weight"] / pieces))
+            level = level.withColumn("lower", F.lit(1 / pieces))
         else:
-            suffix = F.col("gram").bitwiseAND(F.lit(256 ** (order - 1) - 1)).alias("suffix")
-            level = level.select("*", suffix).join(below.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
-            lower = F.col("lower")
-        below = stored(level.select("gram", "context", "weight", ((F.col("n") - F.col("off")) / F.col("total") + F.col("weight") * lower).alias("p")), "perplexity_model")
-        tables.append(below.select("gram", F.log("p").cast("float").alias("p")))
-        weights.append(below.select("context", F.log("weight").cast("float").alias("weight")).distinct())
+            lower = below.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+            level = level.withColumn("suffix", _last("gram", order - 1)).join(lower, "suffix")
+            parts.append(context.select(F.col("context").alias("gram"), F.log("weight").alias("term"), F.col("total").alias("n")))
+        backed = F.col("weight") * F.col("lower")
+        p = (F.col("n") - F.col("off")) / F.col("total") + backed
+        below = stored(level.select("gram", "n", p.alias("p"), F.log(p / backed).alias("term")), "perplexity_model")
+        parts.append(below.select("gram", "term", "n"))
+    terms = parts[0]
+    for part in parts[1:]:
+        terms = terms.unionByName(part)
+    terms = terms.groupBy("gram").agg(F.sum("term").alias("term"), F.max("n").alias("n"))
+    return Model(stored(terms, "perplexity_terms"), unknown, vocabulary)
+
+
+def _has_word(column: str) -> Column:
+    return F.coalesce(F.col(column).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
-    def sorted_pair(parts: list[DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-        found = [p.toArrow() for p in parts]
-        keys = np.concatenate([t.column(0).to_numpy() for t in found]).astype(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], np.concatenate([t.column(1).to_numpy() for t in found])[order]
 
-    return Model(*sorted_pair(tables), *sorted_pair(weights))
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(text.cast("string").cast("binary")))
 
 
-def _score(shared, text_column: str):
-    """Add each document's perplexity per byte; null if it has no word."""
+def _look_up(shared):
+    """Each text's log probability by the broadcast terms alone. N-grams that may have one of the
+    other terms follow in rows of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in portions(batches, lambda b: b.column("doc").field(text_column)):
-            spelled = _spell(batch.column("doc").field(text_column))
-            many = int(spelled.word.max()) + 1 if len(spelled.word) else 0
-            logs = np.bincount(spelled.owner, weights=model.log_probability(spelled.grams, spelled.length), minlength=many)
-            size = np.bincount(spelled.owner, minlength=many)
-            total = np.bincount(spelled.row, weights=logs[spelled.word], minlength=batch.num_rows)
-            length = np.bincount(spelled.row, weights=size[spelled.word], minlength=batch.num_rows)
-            value = np.exp(-total / np.maximum(length, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(value, mask=length == 0)], names=["doc", "perplexity"])
+        grams, terms, rare, unknown, vocabulary = shared.value
+        encoder = piece_encoder(vocabulary)
+        for batch in portions(batches, lambda b: b.column("text")):
+            spelled = _spell(encoder, batch.column("text"))
+            size = np.bincount(spelled.row, minlength=batch.num_rows) - 1
+            total = size * unknown
+            missed = []
+            for order in range(1, ORDER + 1):
+                at = np.flatnonzero(spelled.place >= order - 1)
+                wanted = spelled.grams[at] & np.uint64((1 << BITS * order) - 1)
+                by_gram = np.argsort(wanted)
+                at, wanted = at[by_gram], wanted[by_gram]
+                place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+                known = grams[place] == wanted
+                total += np.bincount(spelled.row[at[known]], weights=terms[place[known]], minlength=batch.num_rows)
+                if len(rare):
+                    at, wanted = at[~known], wanted[~known]
+                    slot = wanted % np.uint64(FILTER_BITS)
+                    possible = (rare[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    missed.append((spelled.row[at[possible]], wanted[possible].view(np.int64)))
+            # Negative numbers are no n-grams, and spread the rows of a join.
+            rows = np.concatenate([np.arange(batch.num_rows), *[row for row, _ in missed]])
+            looked = np.concatenate([-1 - np.arange(batch.num_rows), *[gram for _, gram in missed]])
+            rest = np.zeros(len(rows) - batch.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(rows)), pa.array(looked), pa.array(np.r_[total, rest]), pa.array(np.r_[size, rest].astype(np.int64))],
+                names=["key", "gram", "log_p", "size"],
+            )
+        give_back_memory()
 
     return run
 
 
-def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
-    """Each row of ``docs`` as the struct ``doc``, with its ``perplexity``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.lit(None).cast("double").alias("perplexity"))
-    return whole.select("doc", "perplexity").mapInArrow(_score(shared, text_column), whole.schema)
+def _filter(rare: DataFrame) -> np.ndarray:
+    """One bit for each remainder that an n-gram of ``rare`` leaves; the size is always the same."""
+    slot = F.col("gram") % FILTER_BITS
+    bits = rare.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(gram % {FILTER_BITS} % 64 AS int))")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64 + 1, np.uint64)
+    out[bits.column("word").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def score(texts: DataFrame, model: Model, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
+    """The ``perplexity`` per piece of each different text in the column ``text``, with the text's
+    MD5 as ``key``. Texts without a word are left out."""
+    # Classes of frequency, each twice as frequent as the one before.
+    scale = F.floor(F.log2("n")).cast("int")
+    classes = sorted(model.terms.groupBy(scale.alias("scale")).count().collect(), reverse=True)
+    room = np.cumsum([c["count"] for c in classes]) <= broadcast_terms
+    lowest = min([c["scale"] for c, fits in zip(classes, room) if fits], default=64)
+    frequent = model.terms.where(scale >= lowest).select("gram", F.col("term").cast("float")).toArrow()
+    grams, terms = (frequent.column(i).to_numpy() for i in range(2))
+    order = np.argsort(grams)
+    # The zero stands for no n-gram; it keeps the table from being empty.
+    grams, terms = np.r_[0, grams[order]].astype(np.uint64), np.r_[0.0, terms[order]].astype(np.float32)
+    rare = model.terms.where(scale < lowest).select("gram", "term")
+    more = not room.all()
+    table = grams, terms, _filter(rare) if more else np.empty(0, np.uint64), model.unknown, model.vocabulary
+    keyed = texts.select(_text_key(F.col("text")).alias("key"), F.col("text").cast("string").alias("text")).where(_has_word("text"))
+    found = keyed.mapInArrow(_look_up(texts.sparkSession.sparkContext.broadcast(table)), "key binary, gram long, log_p double, size long")
+    if more:
+        found = found.join(rare, "gram", "left")
+        found = found.withColumn("log_p", F.col("log_p") + F.coalesce("term", F.lit(0.0)))
+    # Copies of a text add to both sums alike.
+    return found.groupBy("key").agg(F.exp(-F.sum("log_p") / F.sum("size")).alias("perplexity"))
 
 
 def classify(
@@ -184,6 +264,7 @@ def classify(
     quantile: float = 0.99,
     tolerance: float = 0.5,
     short_tolerance: float = 6.0,
+    vocabulary: bytes | None = None,
 ) -> DataFrame:
     """Judge each document by its perplexity under a model of the trusted ones.
 
@@ -194,25 +275,26 @@ def classify(
     bytes, because short texts vary more. A language without trusted documents, or a null one,
     takes the quantile of all trusted documents. Null texts and texts without a word have no
     perplexity and are rejected. Without any trusted text there is no model, and all that have
-    text are kept.
+    text are kept. ``vocabulary`` is that of :func:`train`.
     """
     ids = trusted_ids.toDF("id").where("id is not null").distinct()
     texts = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text_column}`"].alias("text"), docs[f"`{lang_column}`"].cast("string").alias("lang"))
     trusted = texts.join(bounded_broadcast(ids), "id", "left_semi").select("text", "lang")
-    model = train(trusted)
+    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    model = train(trusted, vocabulary=vocabulary)
     if model is None:
-        whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
         has_text = F.coalesce(F.col("doc")[text_column].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
         return whole.select("doc", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), has_text.alias("kept"))
 
-    usual = score(trusted, model).select("doc.lang", "perplexity").cube("lang").agg(
+    scores = bounded_broadcast(stored(score(texts, model), "perplexity_scores"))
+    usual = trusted.select("lang", _text_key(F.col("text")).alias("key")).join(scores, "key").cube("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("usual"), F.grouping("lang").alias("all")
     )
     usual = stored(usual, "perplexity_quantiles")
     overall = usual.where("all = 1").first()["usual"]
     by_lang = usual.where("all = 0 and lang is not null").select(F.col("lang").alias("__lang"), "usual")
-    scored = score(docs, model, text_column)
-    scored = scored.join(by_lang, F.col("doc")[lang_column].cast("string") == F.col("__lang"), "left")
+    scored = whole.withColumn("key", _text_key(F.col("doc")[text_column])).join(scores, "key", "left")
+    scored = scored.join(F.broadcast(by_lang), F.col("doc")[lang_column].cast("string") == F.col("__lang"), "left")
     room = F.lit(tolerance) + F.lit(short_tolerance) / F.sqrt(F.greatest(F.octet_length(F.col("doc")[text_column]), F.lit(1)))
     scored = scored.select("doc", "perplexity", (F.coalesce("usual", F.lit(overall)) * F.exp(room)).alias("threshold"))
     return scored.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))

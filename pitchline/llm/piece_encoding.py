@@ -236,13 +236,13 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: bytes) -> Encoder:
+def piece_encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
 def _encode(shared, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for batch in portions(batches, lambda b: b.column("text")):
             ids = encoder.encode(batch.column("text"))
             found = {"doc": batch.column("doc"), "ids": ids} | ({"decoded": encoder.decode(ids)} if decoded else {})
@@ -269,7 +269,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_column: str = "text", d
 
 def _decode(shared, ids_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for batch in batches:
             ids = batch.column("row").field(ids_column)
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "decoded": encoder.decode(ids)})

@@ -2,6 +2,7 @@
 made up for these tests."""
 
 import collections
+import hashlib
 import random
 import re
 import types
@@ -13,8 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchline.llm import licenses, packing, perplexity, sharding, token_counts, web_archive
+from pitchline.llm.piece_encoding import piece_encoder
 from pitchline.llm.quality_rules import apply_quality_rules
 
+ENCODER = piece_encoder(perplexity.installed_vocabulary())
+COMMON = "the of and to in that is was for on with as at by from this which or had not are but be have one were all we when there".split()
 DOCS = "doc_id long, text string, lang string, source string, shard string"
 
 
@@ -275,16 +279,53 @@ def _sentence(draw, n):
     return " ".join("".join(draw.choice(["ta", "ri", "mo", "le", "sun"]) for _ in range(draw.randrange(1, 4))) for _ in range(n))
 
 
+def _plain_model(texts):
+    """Interpolated modified Kneser-Ney over lists of pieces: the probability of a piece after others."""
+    top = collections.Counter(tuple(t[max(0, i - 2) : i + 1]) for t in texts for i in range(1, len(t)))
+    size = ENCODER.library.get_piece_size() + 1
+    levels, level = {}, {g: n for g, n in top.items() if len(g) == 3}
+    for order in (3, 2, 1):
+        levels[order] = level
+        taken = perplexity.discounts([sum(n == i for n in level.values()) for i in range(1, 5)])
+        levels[order] = {g: (n, taken[min(n, 3) - 1]) for g, n in level.items()}
+        level = collections.Counter(g[1:] for g in level) + collections.Counter({g: n for g, n in top.items() if len(g) == order - 1})
+    contexts = {order: collections.defaultdict(lambda: [0, 0.0]) for order in levels}
+    for order, level in levels.items():
+        for gram, (n, off) in level.items():
+            contexts[order][gram[:-1]][0] += n
+            contexts[order][gram[:-1]][1] += off
+
+    def probability(piece, context):
+        lower = probability(piece, context[1:]) if context else 1 / size
+        total, off = contexts[len(context) + 1].get(context, (0, 0))
+        n, less = levels[len(context) + 1].get((*context, piece), (0, 0))
+        return (n - less + off * lower) / total if total else lower
+
+    return probability
+
+
+def _marked(text):
+    return [perplexity.START, *(i + perplexity.FIRST_PIECE for i in ENCODER.library.encode(text)), perplexity.END]
+
+
 def test_model_is_a_distribution_and_tells_texts_apart(spark):
     draw = random.Random(6)
     rows = [(i, _sentence(draw, 60), "en", "s", "x") for i in range(120)]
     rows += [(200, _sentence(draw, 60), "xx", "s", "x"), (201, "q9#z@ !!kk %%W " * 30, "en", "s", "x"), (202, None, "en", "s", "x"), (203, "", None, "s", "x"), (204, _sentence(draw, 3), None, "s", "x")]
     docs = spark.createDataFrame(rows, DOCS)
+    plain = _plain_model([_marked(r[1]) for r in rows[:100]])
+    for context in ("ta ri", "rimo", "zzz"):
+        total = sum(plain(piece, tuple(_marked(context)[-3:-1])) for piece in range(perplexity.END, perplexity.FIRST_PIECE + ENCODER.library.get_piece_size()))
+        assert abs(total - 1) < 1e-6
     model = perplexity.train(docs.where("doc_id < 100"))
-    for context in (b" ta", b"rimo", b"zzz"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") & (256**5 - 1) for b in range(1, 256)], np.uint64)
-        total = np.exp(model.log_probability(grams, np.full(255, min(len(context) + 1, 5)))).sum()
-        assert 0.99 < total < 1.0001
+    expected = {}
+    for text in {r[1] for r in rows if r[1]}:
+        marked = _marked(text)
+        logs = [np.log(plain(marked[i], tuple(marked[max(0, i - 2) : i]))) for i in range(1, len(marked))]
+        expected[hashlib.md5(text.encode()).digest()] = np.exp(-np.mean(logs))
+    for broadcast_terms in (perplexity.BROADCAST_TERMS, 300, 0):
+        scores = {bytes(r["key"]): r["perplexity"] for r in perplexity.score(docs.union(docs), model, broadcast_terms).collect()}
+        assert scores == pytest.approx(expected, rel=1e-5)
     trusted = spark.createDataFrame([(i,) for i in range(0, 100)] + [(None,), (3,)], "id long")
     found = {r["doc_id"]: r["kept"] for r in perplexity.classify(docs, trusted).select("doc.doc_id", "kept").collect()}
     assert found == {i: i not in (201, 202, 203) for i, *_ in rows}
@@ -292,12 +333,30 @@ def test_model_is_a_distribution_and_tells_texts_apart(spark):
 
 def test_model_keeps_rare_ngrams_of_large_texts(spark):
     letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8)
-    drawn = np.random.default_rng(8).choice(letters, (270_000, 10))
-    padded = np.pad(drawn, ((0, 0), (1, 1)), constant_values=0x20).astype(np.uint64)
-    grams = np.unique(sum(padded[:, i : i + 8] << np.uint64(8 * (4 - i)) for i in range(5)))
+    drawn = np.random.default_rng(8).choice(letters, (400_000, 10))
     texts = [(b" ".join(map(bytes, part)).decode(),) for part in np.array_split(drawn, 20)]
     model = perplexity.train(spark.createDataFrame(texts, "text string"))
-    assert len(grams) > 2_000_000 and np.array_equal(model.grams[model.grams >= 256**4], grams)
+    pieces = [np.array(_marked(text), np.int64) for (text,) in texts]
+    grams = np.unique(np.concatenate([p[:-2] << 2 * perplexity.BITS | p[1:-1] << perplexity.BITS | p[2:] for p in pieces]))
+    found = model.terms.where(F.col("gram") >= 1 << 2 * perplexity.BITS).select("gram").toArrow().column(0).to_numpy()
+    assert len(grams) > 2_000_000 and np.array_equal(np.sort(found), grams)
+
+
+def test_classifier_notices_shuffled_words(spark):
+    draw = random.Random(7)
+    follow = {w: draw.sample(COMMON, 2) for w in COMMON}
+
+    def text():
+        said = [draw.choice(COMMON)]
+        while len(said) < 300:
+            said.append(draw.choice(follow[said[-1]]))
+        return said
+
+    ordered = [text() for _ in range(240)]
+    shuffled = [draw.sample(t, len(t)) for t in ordered[200:]]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", "x") for i, t in enumerate(ordered + shuffled)], DOCS)
+    judged = perplexity.classify(docs, spark.range(200))
+    assert {r[0] for r in judged.where("kept").select("doc.doc_id").collect()} == set(range(240))
 
 
 def test_classifier_without_trusted_text(spark):
