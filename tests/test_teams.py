@@ -86,3 +86,10 @@ def test_inventory_counts_values_and_responses(spark):
     assert {tuple(r) for r in feed.value_inventory(polls).collect()} == {
         ("", "object", 3, 3, 1, 6), ("/a", "array", 2, 2, 1, 2), ("/a/*", "integer", 3, 2, 1, 2), ("/a/*", "string", 1, 1, 2, 2),
     }
+
+
+def test_inventory_hands_over_few_bodies_at_a_time(spark, capsys):
+    polls = spark.createDataFrame([(1, 200, "{}")], "poll_id long, status int, body string")
+    feed.value_inventory(polls).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
