@@ -268,26 +268,32 @@ def classify(
 ) -> DataFrame:
     """Judge each document by its perplexity under a model of the trusted ones.
 
+    The model learns from seven eighths of the trusted texts, copies of a text together. The others
+    tell how texts score that it has not seen; if there are none, all trusted texts do.
+
     ``trusted_ids`` has one column of document ids. Returns one row per input row: ``doc`` (the
     row as it was), ``perplexity``, ``threshold`` and ``kept``. The threshold starts from the
-    ``quantile`` of the trusted documents' perplexities in the document's language; its logarithm
+    ``quantile`` of these documents' perplexities in the document's language; its logarithm
     is raised by ``tolerance``, and by ``short_tolerance`` over the root of the text's length in
-    bytes, because short texts vary more. A language without trusted documents, or a null one,
-    takes the quantile of all trusted documents. Null texts and texts without a word have no
+    bytes, because short texts vary more. A language without such documents, or a null one,
+    takes the quantile of all of them. Null texts and texts without a word have no
     perplexity and are rejected. Without any trusted text there is no model, and all that have
     text are kept. ``vocabulary`` is that of :func:`train`.
     """
     ids = trusted_ids.toDF("id").where("id is not null").distinct()
     texts = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text_column}`"].alias("text"), docs[f"`{lang_column}`"].cast("string").alias("lang"))
     trusted = texts.join(bounded_broadcast(ids), "id", "left_semi").select("text", "lang")
+    trusted = trusted.withColumn("unseen", F.pmod(F.xxhash64("text"), F.lit(8)) == 0)
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
-    model = train(trusted, vocabulary=vocabulary)
+    model = train(trusted.where("not unseen"), vocabulary=vocabulary) or train(trusted, vocabulary=vocabulary)
     if model is None:
         has_text = F.coalesce(F.col("doc")[text_column].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
         return whole.select("doc", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), has_text.alias("kept"))
 
     scores = bounded_broadcast(stored(score(texts, model), "perplexity_scores"))
-    usual = trusted.select("lang", _text_key(F.col("text")).alias("key")).join(scores, "key").cube("lang").agg(
+    judges = trusted.select("lang", "unseen", _text_key(F.col("text")).alias("key")).join(scores, "key")
+    unseen = judges.where("unseen")
+    usual = (judges if unseen.isEmpty() else unseen).cube("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("usual"), F.grouping("lang").alias("all")
     )
     usual = stored(usual, "perplexity_quantiles")
