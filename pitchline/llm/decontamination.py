@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import ALPHANUMERIC, ngrams, portions, words
+from pitchline.llm.words import ALPHANUMERIC, ngrams, portions, tidy, words
 
 # Bytes of benchmark text whose windows are broadcast at once.
 BLOCK_BYTES = 32 << 20
@@ -113,7 +113,7 @@ def find_benchmark_hits(
     found = found.select("doc", F.lit(None).cast(_HITS).alias("__hits"), F.lit(0).cast("long").alias("__n_words"))
     for items in _blocks(benchmark, item_column, item_text_column):
         shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows(items, n))
-        found = found.mapInArrow(_scan(shared, text_column), found.schema)
+        found = found.mapInArrow(tidy(_scan(shared, text_column)), found.schema)
     hits = F.coalesce("__hits", F.array().cast(_HITS))
     # Overlapping ranges count once: each adds what lies beyond the furthest end so far.
     covered = F.aggregate(
@@ -159,7 +159,7 @@ def remove_benchmark_passages(
     found = find_benchmark_hits(docs, benchmark, text_column, n, item_column, item_text_column)
     found = found.where(F.col("n_hit") <= F.lit(drop_share) * F.col("n_words"))
     found = found.select("doc", F.col("doc")[text_column].alias("__text"), F.col("hits").alias("__hits"))
-    cut = found.mapInArrow(_cut_hits, found.schema)
+    cut = found.mapInArrow(tidy(_cut_hits), found.schema)
     return cut.select(*[F.col("__text").alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns])
 
 

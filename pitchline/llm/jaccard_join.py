@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.components import connected_components, roots
 from pitchline.llm.storage import stored
-from pitchline.llm.words import give_back_memory, mix, ngrams, portions, words
+from pitchline.llm.words import give_back_memory, mix, ngrams, portions, tidy, words
 
 # N-grams that one task holds at a time; the number of fragments follows from it.
 FRAGMENT_NGRAMS = 3_000_000
@@ -260,11 +260,11 @@ def near_duplicate_components(
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    sets = stored(source.mapInArrow(_measure(n), f"id {id_type}, n_grams long, set_key long"), "near_duplicate_sets")
+    sets = stored(source.mapInArrow(tidy(_measure(n)), f"id {id_type}, n_grams long, set_key long"), "near_duplicate_sets")
     fragments = int((sets.agg(F.sum("n_grams")).first()[0] or 0) // (fragment or FRAGMENT_NGRAMS)) + 1
 
     packed = "texts binary, sizes binary, lengths binary, grams binary"
-    cut = source.select("text").mapInArrow(_cut(n, fragments), f"fragment int, {packed}")
+    cut = source.select("text").mapInArrow(tidy(_cut(n, fragments)), f"fragment int, {packed}")
     shared = cut.groupBy("fragment").applyInArrow(_tidy(_count_shared(fragments)), f"part int, fragment int, {packed}, frequencies binary")
     texts = stored(
         shared.groupBy("part").applyInArrow(_tidy(_sum_shared(percent)), "text long, size int, grams binary, prefix array<long>"),

@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.llm.words import tidy
+
 # Documents packed together; a task takes one such group after the other.
 GROUP_DOCUMENTS = 8192
 
@@ -144,5 +146,5 @@ def pack_sequences(
     # Sorting makes a repeated task pack the same groups again.
     dealt = rows.withColumn("deal", F.xxhash64(*rows.columns)).repartition("deal").sortWithinPartitions("deal", *rows.columns)
     id_type = rows.schema["id"].dataType.simpleString()
-    packed = dealt.mapInArrow(_pack_groups(capacity), f"id {id_type}, piece long, start long, n_tokens long, sequence long, offset long")
+    packed = dealt.mapInArrow(tidy(_pack_groups(capacity)), f"id {id_type}, piece long, start long, n_tokens long, sequence long, offset long")
     return packed.withColumnRenamed("id", "doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.storage import stored
-from pitchline.llm.words import ALPHANUMERIC, Words, ngrams, portions, utf8, words
+from pitchline.llm.words import ALPHANUMERIC, Words, ngrams, portions, tidy, utf8, words
 
 # A piece ends where the hash of two neighbouring words is 0 modulo this.
 _MEAN_WORDS = 8
@@ -161,7 +161,7 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     key = F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
     source = docs.select(F.col(f"`{id_column}`").alias("id"), key.alias("row_key"), F.col(f"`{text_column}`").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    pieces = source.mapInArrow(_digests(min_words), f"id {id_type}, row_key long, piece int, digest long")
+    pieces = source.mapInArrow(tidy(_digests(min_words)), f"id {id_type}, row_key long, piece int, digest long")
     place = F.struct("id", "row_key", "piece")
     first = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     # Kept apart from the join, so that the join can split the rows of a very common passage.
@@ -173,7 +173,7 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), key.alias("__key"))
     marked = whole.join(later, "__key", "left").select("doc", F.col("doc")[text_column].alias("__text"), "__pieces")
     schema = marked.drop("__pieces").withColumn("__removed", F.lit(None).cast(_SPANS)).schema
-    return marked.mapInArrow(_remove(min_words), schema).select("doc", F.col("__text").alias("text"), F.col("__removed").alias("removed"))
+    return marked.mapInArrow(tidy(_remove(min_words)), schema).select("doc", F.col("__text").alias("text"), F.col("__removed").alias("removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 20) -> DataFrame:

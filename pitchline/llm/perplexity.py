@@ -9,7 +9,8 @@ of the trusted documents in its language.
 The logarithm of a text's probability is a sum over its n-grams of every order. A known n-gram adds
 one term: what it changes against the next lower order, as a prediction and as the context of the
 piece that follows. An unknown one adds nothing. So texts are scored by joining their n-grams with
-the terms. The most frequent terms are broadcast, so that only the other n-grams are shuffled.
+the terms. The most frequent terms are sent to every executor, so that only the other n-grams are
+shuffled. They go there as files, which all workers of an executor map into memory together.
 
 An n-gram is held in a long, ``BITS`` for each piece, the last one lowest.
 """
@@ -17,28 +18,31 @@ An n-gram is held in a long, ``BITS`` for each piece, the last one lowest.
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.joins import bounded_broadcast
 from pitchline.llm.piece_encoding import Encoder, piece_encoder
 from pitchline.llm.storage import stored
-from pitchline.llm.words import give_back_memory, portions
+from pitchline.llm.words import portions, tidy
 
 ORDER = 3
 BITS = 20
 START, END, FIRST_PIECE = 1, 2, 3
-#: Largest number of terms that are broadcast; each takes 12 bytes.
+#: Largest number of terms that every executor gets; each takes 12 bytes.
 BROADCAST_TERMS = 1 << 23
 #: Size of the filter that tells which n-grams can have a term that is not broadcast; a prime.
 FILTER_BITS = 134_217_689
 #: Pieces whose n-grams a task sums before it sends them on.
-COUNTED_PIECES = 1 << 22
+COUNTED_PIECES = 1 << 21
 
 
 class Spelled(NamedTuple):
@@ -88,8 +92,7 @@ def _count(shared):
                 waiting = []
         if waiting:
             yield _summed(waiting)
-        del waiting
-        give_back_memory()
+        piece_encoder.cache_clear()
 
     return run
 
@@ -133,7 +136,7 @@ def train(trusted: DataFrame, text_column: str = "text", vocabulary: bytes | Non
         return None
     vocabulary = vocabulary or installed_vocabulary()
     shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
-    counts = texts.mapInArrow(_count(shared), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(tidy(_count(shared)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "perplexity_counts")
 
     def of_order(order: int) -> DataFrame:
@@ -183,12 +186,33 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("string").cast("binary")))
 
 
-def _look_up(shared):
-    """Each text's log probability by the broadcast terms alone. N-grams that may have one of the
+@lru_cache(maxsize=1)
+def _sent_files() -> tempfile.TemporaryDirectory:
+    """The driver's folder for files that executors fetch, also late ones; it goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pitchline-")
+
+
+def _send(context: SparkContext, parts: list[np.ndarray]) -> str:
+    """Give every executor a file with one array, made of ``parts``; returns the file's name."""
+    handle, path = tempfile.mkstemp(".npy", dir=os.path.realpath(_sent_files().name))
+    os.close(handle)
+    whole = np.lib.format.open_memmap(path, "w+", parts[0].dtype, (sum(map(len, parts)),))
+    at = 0
+    for part in parts:
+        whole[at : at + len(part)] = part
+        at += len(part)
+    whole.flush()
+    context.addFile(path)
+    return os.path.basename(path)
+
+
+def _look_up(shared, files: list[str]):
+    """Each text's log probability by the terms in ``files`` alone. N-grams that may have one of the
     other terms follow in rows of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, terms, rare, unknown, vocabulary = shared.value
+        unknown, vocabulary = shared.value
+        grams, terms, *rare = (np.load(SparkFiles.get(name), mmap_mode="r") for name in files)
         encoder = piece_encoder(vocabulary)
         for batch in portions(batches, lambda b: b.column("text")):
             spelled = _spell(encoder, batch.column("text"))
@@ -203,10 +227,10 @@ def _look_up(shared):
                 place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
                 known = grams[place] == wanted
                 total += np.bincount(spelled.row[at[known]], weights=terms[place[known]], minlength=batch.num_rows)
-                if len(rare):
+                if rare:
                     at, wanted = at[~known], wanted[~known]
                     slot = wanted % np.uint64(FILTER_BITS)
-                    possible = (rare[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    possible = (rare[0][slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                     missed.append((spelled.row[at[possible]], wanted[possible].view(np.int64)))
             # Negative numbers are no n-grams, and spread the rows of a join.
             rows = np.concatenate([np.arange(batch.num_rows), *[row for row, _ in missed]])
@@ -216,7 +240,8 @@ def _look_up(shared):
                 [batch.column("key").take(pa.array(rows)), pa.array(looked), pa.array(np.r_[total, rest]), pa.array(np.r_[size, rest].astype(np.int64))],
                 names=["key", "gram", "log_p", "size"],
             )
-        give_back_memory()
+        # The worker stays for other steps, which need no encoder.
+        piece_encoder.cache_clear()
 
     return run
 
@@ -238,16 +263,20 @@ def score(texts: DataFrame, model: Model, broadcast_terms: int = BROADCAST_TERMS
     classes = sorted(model.terms.groupBy(scale.alias("scale")).count().collect(), reverse=True)
     room = np.cumsum([c["count"] for c in classes]) <= broadcast_terms
     lowest = min([c["scale"] for c, fits in zip(classes, room) if fits], default=64)
-    frequent = model.terms.where(scale >= lowest).select("gram", F.col("term").cast("float")).toArrow()
-    grams, terms = (frequent.column(i).to_numpy() for i in range(2))
-    order = np.argsort(grams)
-    # The zero stands for no n-gram; it keeps the table from being empty.
-    grams, terms = np.r_[0, grams[order]].astype(np.uint64), np.r_[0.0, terms[order]].astype(np.float32)
+    frequent = model.terms.where(scale >= lowest).select("gram", F.col("term").cast("float")).orderBy("gram").toArrow()
     rare = model.terms.where(scale < lowest).select("gram", "term")
     more = not room.all()
-    table = grams, terms, _filter(rare) if more else np.empty(0, np.uint64), model.unknown, model.vocabulary
+    context = texts.sparkSession.sparkContext
+    # The zero stands for no n-gram; it keeps the table from being empty.
+    files = [
+        _send(context, [np.zeros(1, np.uint64), *[part.to_numpy().view(np.uint64) for part in frequent["gram"].chunks]]),
+        _send(context, [np.zeros(1, np.float32), *[part.to_numpy() for part in frequent["term"].chunks]]),
+    ]
+    del frequent
+    if more:
+        files.append(_send(context, [_filter(rare)]))
     keyed = texts.select(_text_key(F.col("text")).alias("key"), F.col("text").cast("string").alias("text")).where(_has_word("text"))
-    found = keyed.mapInArrow(_look_up(texts.sparkSession.sparkContext.broadcast(table)), "key binary, gram long, log_p double, size long")
+    found = keyed.mapInArrow(tidy(_look_up(context.broadcast((model.unknown, model.vocabulary)), files)), "key binary, gram long, log_p double, size long")
     if more:
         found = found.join(rare, "gram", "left")
         found = found.withColumn("log_p", F.col("log_p") + F.coalesce("term", F.lit(0.0)))

@@ -49,7 +49,7 @@ class Matcher:
                     longest.append(_NONE)
             longest[state] = piece
         failure, row = [0] * len(children), [0] * len(children)
-        step = np.zeros((sum(map(bool, children)), 256), np.int32)
+        step = np.zeros((sum(map(bool, children)), 256), np.min_scalar_type(len(children)))
         rows, level = 0, [0]
         while level:
             following = []

@@ -30,8 +30,8 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).asty
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 # Bytes hashed at a time; bounds the 8-byte arrays that hashing needs.
-_BLOCK = 1 << 20
-PORTION_BYTES = 2 << 20
+_BLOCK = 1 << 18
+PORTION_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -79,6 +79,16 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function``, after which its worker keeps no more memory than it needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        give_back_memory()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits (one to one)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -3,6 +3,7 @@ made up for these tests."""
 
 import collections
 import hashlib
+import pickle
 import random
 import re
 import types
@@ -331,6 +332,28 @@ def test_model_is_a_distribution_and_tells_texts_apart(spark):
     assert found == {i: i not in (201, 202, 203) for i, *_ in rows}
 
 
+def test_workers_hold_neither_terms_nor_encoder_of_their_own(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"made up text {i} of words {i % 7}") for i in range(60)], "doc_id long, text string")
+    model = perplexity.train(docs)
+    sent = []
+    send = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or send(self, value))
+    for broadcast_terms in (perplexity.BROADCAST_TERMS, 50):
+        assert perplexity.score(docs, model, broadcast_terms).count() == 60
+    assert max(sent) < len(model.vocabulary) + 100
+
+    def kept(batches):
+        shared = types.SimpleNamespace(value=(model_unknown, vocabulary))
+        for _ in perplexity._look_up(shared, files)(batches):
+            pass
+        yield pa.RecordBatch.from_pydict({"kept": [piece_encoder.cache_info().currsize]})
+
+    model_unknown, vocabulary = model.unknown, model.vocabulary
+    files = [perplexity._send(spark.sparkContext, [np.zeros(2, kind)]) for kind in (np.uint64, np.float32)]
+    keyed = docs.select(F.unhex(F.md5("text")).alias("key"), "text").coalesce(1)
+    assert [r["kept"] for r in keyed.mapInArrow(kept, "kept long").collect()] == [0]
+
+
 def test_model_keeps_rare_ngrams_of_large_texts(spark):
     letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8)
     drawn = np.random.default_rng(8).choice(letters, (400_000, 10))
