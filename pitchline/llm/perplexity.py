@@ -10,7 +10,9 @@ The logarithm of a text's probability is a sum over its n-grams of every order.
 one term: what it changes against the next lower order, as a prediction and as the context of the
 piece that follows. An unknown one adds nothing. So texts are scored by joining their n-grams with
 the terms. The most frequent terms are sent to every executor, so that only the other n-grams are
-shuffled. They go there as files, which all workers of an executor map into memory together.
+shuffled. They go there as files, which all workers of an executor map into memory together. The
+longest n-grams, by far the most, are listed by their contexts there, so that each needs only its last
+piece and its term.
 
 An n-gram is held in a long, ``BITS`` for each piece, the last one lowest.
 """
@@ -20,7 +22,6 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ from pitchline.llm.words import portions, tidy
 ORDER = 3
 BITS = 20
 START, END, FIRST_PIECE = 1, 2, 3
-#: Largest number of terms that every executor gets; each takes 12 bytes.
+#: Largest number of terms that every executor gets; each takes 6 bytes, or up to 20 for a shorter n-gram.
 BROADCAST_TERMS = 1 << 23
 #: Size of the filter that tells which n-grams can have a term that is not broadcast; a prime.
 FILTER_BITS = 134_217_689
@@ -169,12 +170,15 @@ def train(trusted: DataFrame, text_column: str = "text", vocabulary: bytes | Non
             parts.append(context.select(F.col("context").alias("gram"), F.log("weight").alias("term"), F.col("total").alias("n")))
         backed = F.col("weight") * F.col("lower")
         p = (F.col("n") - F.col("off")) / F.col("total") + backed
-        below = stored(level.select("gram", "n", p.alias("p"), F.log(p / backed).alias("term")), "perplexity_model")
-        parts.append(below.select("gram", "term", "n"))
+        below = level.select("gram", "n", p.alias("p"), F.log(p / backed).alias("term"))
+        if order < ORDER:
+            below = stored(below, "perplexity_model")
+            parts.append(below.select("gram", "term", "n"))
     terms = parts[0]
     for part in parts[1:]:
         terms = terms.unionByName(part)
-    terms = terms.groupBy("gram").agg(F.sum("term").alias("term"), F.max("n").alias("n"))
+    # The longest n-grams are no contexts, so each has a single term.
+    terms = terms.groupBy("gram").agg(F.sum("term").alias("term"), F.max("n").alias("n")).unionByName(below.select("gram", "term", "n"))
     return Model(stored(terms, "perplexity_terms"), unknown, vocabulary)
 
 
@@ -186,15 +190,11 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("string").cast("binary")))
 
 
-@lru_cache(maxsize=1)
-def _sent_files() -> tempfile.TemporaryDirectory:
-    """The driver's folder for files that executors fetch, also late ones; it goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="pitchline-")
-
-
 def _send(context: SparkContext, parts: list[np.ndarray]) -> str:
-    """Give every executor a file with one array, made of ``parts``; returns the file's name."""
-    handle, path = tempfile.mkstemp(".npy", dir=os.path.realpath(_sent_files().name))
+    """Give every executor a file with one array, made of ``parts``; returns the file's name.
+
+    It is written where Spark keeps the driver's own copy of such files, which would be a second one."""
+    handle, path = tempfile.mkstemp(".npy", dir=os.path.realpath(SparkFiles.getRootDirectory()))
     os.close(handle)
     whole = np.lib.format.open_memmap(path, "w+", parts[0].dtype, (sum(map(len, parts)),))
     at = 0
@@ -206,31 +206,68 @@ def _send(context: SparkContext, parts: list[np.ndarray]) -> str:
     return os.path.basename(path)
 
 
-def _look_up(shared, files: list[str]):
-    """Each text's log probability by the terms in ``files`` alone. N-grams that may have one of the
-    other terms follow in rows of their own."""
+def _tables(terms: pa.Table, pieces: int) -> list[list[np.ndarray]]:
+    """Arrays, in parts, that hold ``terms``, sorted by ``gram``, of a vocabulary of so many ``pieces``.
+
+    They are the shorter n-grams and their terms, and then, for the longest ones, where those of each
+    shorter n-gram begin, their last pieces, and their terms. A context is at least as frequent as any
+    n-gram it begins, so it is always there.
+    """
+    grams = terms["gram"].to_numpy().view(np.uint64)
+    short = int(np.searchsorted(grams, np.uint64(1 << BITS * (ORDER - 1))))
+    # The zero stands for no n-gram; it keeps the tables from being empty.
+    shorter, longest = np.r_[np.zeros(1, np.uint64), grams[:short]], grams[short:]
+    starts = np.append(np.searchsorted(longest, shorter << np.uint64(BITS)), len(longest))
+    last = (longest & np.uint64((1 << BITS) - 1)).astype(np.min_scalar_type(pieces + FIRST_PIECE))
+    first, rest = ([part.to_numpy() for part in t["term"].chunks] for t in (terms.slice(0, short), terms.slice(short)))
+    return [[shorter], [np.zeros(1, np.float32), *first], [starts], [last, np.zeros(1, last.dtype)], [np.zeros(0, np.float32), *rest, np.zeros(1, np.float32)]]
+
+
+def _find(values: np.ndarray, start: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each of ``wanted`` in its own ascending range of ``values``, and whether it is there."""
+    low, high = start, end
+    for _ in range(int((end - start).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        above = (values[middle] < wanted) & (low < high)
+        low, high = np.where(above, middle + 1, low), np.where(above, high, middle)
+    return low, (low < end) & (values[low] == wanted)
+
+
+def _look_up(shared, files: list[str], others: str | None = None):
+    """Each text's log probability by the terms in ``files`` alone, which hold the tables of
+    :func:`_tables`, or all n-grams in the first two. N-grams that may have one of the other terms, by the
+    filter in the file ``others``, follow in rows of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unknown, vocabulary = shared.value
-        grams, terms, *rare = (np.load(SparkFiles.get(name), mmap_mode="r") for name in files)
+        grams, terms, *longest = (np.load(SparkFiles.get(name), mmap_mode="r") for name in files)
+        rare = np.load(SparkFiles.get(others), mmap_mode="r") if others else None
         encoder = piece_encoder(vocabulary)
         for batch in portions(batches, lambda b: b.column("text")):
             spelled = _spell(encoder, batch.column("text"))
             size = np.bincount(spelled.row, minlength=batch.num_rows) - 1
             total = size * unknown
             missed = []
+            # Where the n-gram that ends at each piece stands in ``grams``, of the last order looked up.
+            ending = np.zeros(len(spelled.row), np.int64)
             for order in range(1, ORDER + 1):
                 at = np.flatnonzero(spelled.place >= order - 1)
                 wanted = spelled.grams[at] & np.uint64((1 << BITS * order) - 1)
-                by_gram = np.argsort(wanted)
-                at, wanted = at[by_gram], wanted[by_gram]
-                place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
-                known = grams[place] == wanted
-                total += np.bincount(spelled.row[at[known]], weights=terms[place[known]], minlength=batch.num_rows)
-                if rare:
+                if order == ORDER and longest:
+                    starts, last, values = longest
+                    context = ending[at - 1]
+                    place, known = _find(last, starts[context], starts[context + 1], (wanted & np.uint64((1 << BITS) - 1)).astype(last.dtype))
+                else:
+                    by_gram = np.argsort(wanted)
+                    at, wanted, values = at[by_gram], wanted[by_gram], terms
+                    place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+                    known = grams[place] == wanted
+                    ending[at] = np.where(known, place, 0)
+                total += np.bincount(spelled.row[at[known]], weights=values[place[known]], minlength=batch.num_rows)
+                if rare is not None:
                     at, wanted = at[~known], wanted[~known]
                     slot = wanted % np.uint64(FILTER_BITS)
-                    possible = (rare[0][slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    possible = (rare[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                     missed.append((spelled.row[at[possible]], wanted[possible].view(np.int64)))
             # Negative numbers are no n-grams, and spread the rows of a join.
             rows = np.concatenate([np.arange(batch.num_rows), *[row for row, _ in missed]])
@@ -267,16 +304,11 @@ def score(texts: DataFrame, model: Model, broadcast_terms: int = BROADCAST_TERMS
     rare = model.terms.where(scale < lowest).select("gram", "term")
     more = not room.all()
     context = texts.sparkSession.sparkContext
-    # The zero stands for no n-gram; it keeps the table from being empty.
-    files = [
-        _send(context, [np.zeros(1, np.uint64), *[part.to_numpy().view(np.uint64) for part in frequent["gram"].chunks]]),
-        _send(context, [np.zeros(1, np.float32), *[part.to_numpy() for part in frequent["term"].chunks]]),
-    ]
+    files = [_send(context, parts) for parts in _tables(frequent, piece_encoder(model.vocabulary).library.get_piece_size())]
     del frequent
-    if more:
-        files.append(_send(context, [_filter(rare)]))
+    others = _send(context, [_filter(rare)]) if more else None
     keyed = texts.select(_text_key(F.col("text")).alias("key"), F.col("text").cast("string").alias("text")).where(_has_word("text"))
-    found = keyed.mapInArrow(tidy(_look_up(context.broadcast((model.unknown, model.vocabulary)), files)), "key binary, gram long, log_p double, size long")
+    found = keyed.mapInArrow(tidy(_look_up(context.broadcast((model.unknown, model.vocabulary)), files, others)), "key binary, gram long, log_p double, size long")
     if more:
         found = found.join(rare, "gram", "left")
         found = found.withColumn("log_p", F.col("log_p") + F.coalesce("term", F.lit(0.0)))

@@ -6,6 +6,7 @@ import hashlib
 import pickle
 import random
 import re
+import time
 import types
 import zipfile
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pitchline.llm import licenses, packing, perplexity, sharding, token_counts, web_archive
 from pitchline.llm.piece_encoding import piece_encoder
 from pitchline.llm.quality_rules import apply_quality_rules
+from pitchline.llm.storage import stored
 
 ENCODER = piece_encoder(perplexity.installed_vocabulary())
 COMMON = "the of and to in that is was for on with as at by from this which or had not are but be have one were all we when there".split()
@@ -354,6 +356,32 @@ def test_workers_hold_neither_terms_nor_encoder_of_their_own(spark, monkeypatch)
     assert [r["kept"] for r in keyed.mapInArrow(kept, "kept long").collect()] == [0]
 
 
+def test_executors_get_short_tables_of_terms(spark, monkeypatch):
+    draw = random.Random(9)
+    docs = spark.createDataFrame([(" ".join(draw.choices(COMMON, k=200)),) for _ in range(400)], "text string")
+    model = perplexity.train(docs)
+    sent = []
+    send = perplexity._send
+    monkeypatch.setattr(perplexity, "_send", lambda context, parts: sent.append(sum(p.nbytes for p in parts)) or send(context, parts))
+    assert perplexity.score(docs, model).count() == 400
+    assert model.terms.count() > 20_000 and sum(sent) < 8 * model.terms.count()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" ")))
+
+    before = shuffled()
+    table = stored(spark.range(10_000).groupBy((F.col("id") % 5_000).alias("key")).count(), "shuffled")
+    for _ in range(50):
+        left = shuffled() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and table.count() == 5_000
+
+
 def test_model_keeps_rare_ngrams_of_large_texts(spark):
     letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8)
     drawn = np.random.default_rng(8).choice(letters, (400_000, 10))
