@@ -49,9 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step gathers a node's neighbours in one place.
     """
     a, b = edges.columns
-    pairs = edges.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root"))
+    pairs = edges.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root")).where("node is not null and root is not null")
+    # A round reads its edges several times, and these can be costly to find.
+    pairs = stored(pairs.mapInArrow(_contract, "node long, root long"), "component_edges")
     while True:
-        pairs = pairs.where("node is not null and root is not null").mapInArrow(_contract, "node long, root long").distinct()
+        pairs = pairs.mapInArrow(_contract, "node long, root long").distinct()
         both = pairs.unionByName(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.col("node"), F.min("root")).alias("least"))
         larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))

@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.joins import bounded_broadcast
-from pitchline.llm.piece_encoding import Encoder, piece_encoder
+from pitchline.llm.piece_encoding import Encoder, piece_count, piece_encoder
 from pitchline.llm.storage import stored
-from pitchline.llm.words import portions, tidy
+from pitchline.llm.words import give_back_memory, portions, tidy
 
 ORDER = 3
 BITS = 20
@@ -152,7 +152,7 @@ def train(trusted: DataFrame, text_column: str = "text", vocabulary: bytes | Non
         shorter = level.groupBy(_last("gram", order - 1).alias("gram")).agg(F.count("*").alias("n"))
         level = shorter.unionByName(of_order(order - 1)).groupBy("gram").agg(F.sum("n").alias("n")) if order > 1 else None
 
-    pieces = piece_encoder(vocabulary).library.get_piece_size() + 1
+    pieces = piece_count(vocabulary) + 1
     below, parts, unknown = None, [], 0.0
     for order in range(1, ORDER + 1):
         d1, d2, d3 = taken[order]
@@ -304,9 +304,10 @@ def score(texts: DataFrame, model: Model, broadcast_terms: int = BROADCAST_TERMS
     rare = model.terms.where(scale < lowest).select("gram", "term")
     more = not room.all()
     context = texts.sparkSession.sparkContext
-    files = [_send(context, parts) for parts in _tables(frequent, piece_encoder(model.vocabulary).library.get_piece_size())]
+    files = [_send(context, parts) for parts in _tables(frequent, piece_count(model.vocabulary))]
     del frequent
     others = _send(context, [_filter(rare)]) if more else None
+    give_back_memory()
     keyed = texts.select(_text_key(F.col("text")).alias("key"), F.col("text").cast("string").alias("text")).where(_has_word("text"))
     found = keyed.mapInArrow(tidy(_look_up(context.broadcast((model.unknown, model.vocabulary)), files, others)), "key binary, gram long, log_p double, size long")
     if more:

@@ -240,6 +240,11 @@ def piece_encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+def piece_count(model: bytes) -> int:
+    """The number of pieces, without the tables that encoding needs."""
+    return SentencePieceProcessor(model_proto=model).get_piece_size()
+
+
 def _encode(shared, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(shared.value)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import portions, tidy, words
+from pitchline.llm.words import give_back_memory, portions, tidy, words
 
 #: Stands before the first piece of each word in vocabularies of this kind.
 WORD_START = "▁"
@@ -139,6 +139,7 @@ def token_counts(docs: DataFrame, pieces: Iterable[str], id_columns: tuple[str,
     Repeated ids stay separate rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(build_automaton(pieces))
+    give_back_memory()
     rows = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(id_columns)], F.col(f"`{text_column}`").cast("string").alias("text"))
     schema = rows.drop("text").withColumns({"n_words": F.lit(None).cast("long"), "n_tokens": F.lit(None).cast("long")}).schema
     return rows.mapInArrow(tidy(_count(shared)), schema).toDF(*id_columns, "n_words", "n_tokens")

@@ -356,6 +356,13 @@ def test_workers_hold_neither_terms_nor_encoder_of_their_own(spark, monkeypatch)
     assert [r["kept"] for r in keyed.mapInArrow(kept, "kept long").collect()] == [0]
 
 
+def test_driver_holds_no_encoder(spark):
+    docs = spark.createDataFrame([(f"made up text {i} of words {i % 7}",) for i in range(60)], "text string")
+    piece_encoder.cache_clear()
+    assert perplexity.score(docs, perplexity.train(docs)).count() == 60
+    assert piece_encoder.cache_info().currsize == 0
+
+
 def test_executors_get_short_tables_of_terms(spark, monkeypatch):
     draw = random.Random(9)
     docs = spark.createDataFrame([(" ".join(draw.choices(COMMON, k=200)),) for _ in range(400)], "text string")

@@ -75,5 +75,18 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r["node"]: r["root"] for r in found.collect()} == expected
 
 
+def test_edges_are_found_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(100).selectExpr("id", "id + 1 AS other").mapInArrow(count, "id long, other long")
+    assert connected_components(edges).count() == 100
+    assert rows.value == 100
+
+
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
