out_of_order_arrivals: put each match's updates in order with one shuffle

Symptom: The query shuffled 82 MB to look through an update log of 25 MB.
Evidence: Ranges of 2 million consecutive seq values held about one row each, since seq has large gaps. The table that links ranges was therefore as long as the log, was joined back to every row, and two distinct counts then doubled the rows.
Fix: Rows are shuffled once by match, and late rows and repeats are found in the same pass. Only matches with over 2 million updates are cut into ranges, by quantiles of seq, so gaps no longer matter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 219 -> 140 s, shuffle 0.89 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 735 -> 335 s, shuffle 5.50 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.66 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 256 -> 147 s, shuffle 0.85 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 202 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitchline.schema import PARENT_FIELDS, WIRE_COLUMNS
 from pitchline.session import materialize
 from pitchline.sources.tables import ParentKeys
+from pitchline.operators.busy import busy_matches, in_ranges, without
 from pitchline.operators.dedupe import drop_repeats
 from pitchline.operators.validation import validate, with_parent_flags, _orphan
 
@@ -36,32 +37,43 @@ def updates_per_match(updates: DataFrame) -> DataFrame:
     )
 
 
+def _late_rows(rows: DataFrame, keys: list[str], carry: DataFrame | None = None) -> DataFrame:
+    """Per id, the late and all distinct updates. Rows are compared within ``keys``; ``carry`` has the
+    largest ingest second before them."""
+    ts = "starting_at_timestamp"
+    # Of rows with the same seq only the first counts, which has the oldest ingest second.
+    arrival = Window.partitionBy(*keys).orderBy("seq", F.asc_nulls_last(ts))
+    rows = rows.withColumns({
+        "__prior": F.max(ts).over(arrival.rowsBetween(Window.unboundedPreceding, -1)),
+        "__counts": ~F.col("seq").eqNullSafe(F.lag("seq").over(arrival)),
+    })
+    if carry is not None:
+        rows = rows.join(carry, keys, "left").withColumn("__prior", F.greatest("__prior", "__carry"))
+    return (
+        rows.where("__counts")
+        .groupBy("id")
+        .agg(F.count_if(F.col("__prior") > F.col(ts)).alias("late_rows"), F.count(F.lit(1)).alias("updates"))
+        .where(F.col("late_rows") > 0)
+    )
+
+
 def out_of_order_arrivals(updates: DataFrame, block: int = 2_000_000) -> DataFrame:
     """Matches with at least one late row: a row whose ingest second is older than that of an
     earlier arrival (smaller ``seq``) of the same id.
 
-    Blocks are ranges of ``block`` consecutive ``seq`` values. The running maximum of earlier ingest seconds is computed per (id, seq block) with a window,
-    and the maximum of all earlier blocks of the same id is carried in from a small per-block
-    table, so no window ever spans more than one block of rows.
+    The rows of an id are put in order by one task, in a single shuffle. Ids with more than ``block``
+    rows are cut into ranges of about that many; the maximum of all earlier ranges is carried in
+    from a small table with one row per range.
     """
-    ts = "starting_at_timestamp"
-    rows = updates.where(F.col("id").isNotNull()).select("id", "seq", ts)
-    rows = rows.withColumn("__block", F.floor(F.col("seq") / block))
-    within = Window.partitionBy("id", "__block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__prior", F.max(ts).over(within))
-    per_block = rows.groupBy("id", "__block").agg(F.max(ts).alias("__block_max"))
+    rows = updates.where(F.col("id").isNotNull()).select("id", "seq", "starting_at_timestamp")
+    busy = busy_matches(rows, block)
+    if busy is None:
+        return _late_rows(rows, ["id"])
+    ranges = in_ranges(rows, busy, block)
+    per_range = ranges.groupBy("id", "__block").agg(F.max("starting_at_timestamp").alias("__max"))
     earlier = Window.partitionBy("id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("id", "__block", F.max("__block_max").over(earlier).alias("__carry"))
-    rows = rows.join(carry, ["id", "__block"], "left")
-    late = F.greatest(F.col("__prior"), F.col("__carry")) > F.col(ts)
-    return (
-        rows.groupBy("id")
-        .agg(
-            F.count_distinct(F.when(late, F.col("seq"))).alias("late_rows"),
-            F.count_distinct("seq").alias("updates"),
-        )
-        .where(F.col("late_rows") > 0)
-    )
+    carry = per_range.select("id", "__block", F.max("__max").over(earlier).alias("__carry"))
+    return _late_rows(without(rows, busy), ["id"]).unionByName(_late_rows(ranges, ["id", "__block"], carry))
 
 
 def approx_distinct_matches_per_league(updates: DataFrame, lg_config_k: int = 14) -> DataFrame:
