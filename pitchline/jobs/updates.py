match_version_history: find each match's versions with one shuffle

Symptom: The query shuffled 503 MB for an update log of 25 MB and stored 0.7 GB on the way.
Evidence: Every row was shuffled with a second copy of 18 of its columns, then stored, joined with a table of arrival ranges, stored again and joined with itself. That table had about one row per update, since seq has large gaps.
Fix: Accepted updates are shuffled once by match. Version, successor and number of updates come from windows over that order. Only matches with over 2 million updates are cut into linked ranges, by quantiles of seq.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 690 s, shuffle 5.36 -> 0.71 GB, spill 0.04 -> 0.00 GB, read 0.59 -> 1.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 2938 -> 2332 s, shuffle 32.78 -> 4.23 GB, spill 0.17 -> 0.00 GB, read 3.53 -> 6.70 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1443 -> 503 MB; with hot keys, at 1 GB of input CPU 697 -> 718 s, shuffle 5.39 -> 1.14 GB, spill 0.02 -> 0.00 GB, read 0.59 -> 1.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -142,7 +142,7 @@ def daily_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version each match went through, with its span in the log. The match as of arrival s
     is the version with ``from_seq <= s`` and ``to_seq`` null or greater than s."""
-    return history.version_history(validate_updates(spark, tables_dir))
+    return history.version_history(validate_updates(spark, tables_dir), log=read_updates(spark, tables_dir))
 
 
 def backfill_missing_parents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,19 @@ match or by (status, day), and no step holds more than one match's days or one s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.status import match_status
+from pitchline.operators.busy import busy_matches, in_ranges, without
 from pitchline.schema import WIRE_COLUMNS
 from pitchline.session import materialize
 
+#: What tells one version of a match from the next.
+_TRACKED = [c for c in WIRE_COLUMNS if c not in ("id", "starting_at_timestamp")]
+
 
 def utc_day(epoch_seconds: str) -> F.Column:
     """The UTC calendar date of an epoch second, independent of the session time zone."""
@@ -76,7 +82,7 @@ def daily_status_history(base: DataFrame, accepted_updates: DataFrame) -> DataFr
     return spans.where(F.col("matches") > 0).select("day", "match_status", F.col("matches").cast("long"))
 
 
-def version_history(accepted: DataFrame, block: int = 2_000_000) -> DataFrame:
+def version_history(accepted: DataFrame, block: int = 2_000_000, log: DataFrame | None = None) -> DataFrame:
     """Every version of every match, from accepted updates with distinct ``seq``.
 
     A version starts with the first update of an id and wherever a field other than ``id`` and
@@ -84,14 +90,44 @@ def version_history(accepted: DataFrame, block: int = 2_000_000) -> DataFrame:
     from_seq, to_seq (``seq`` at which the next version starts, null for the latest), updates, and
     the columns of the version's first update.
 
-    Updates are compared within ranges of ``block`` consecutive ``seq`` values. A small table with
-    one row per id and range links the ranges, and versions find their successor by number, so no
-    task needs all updates of a busy match.
+    The updates of an id are put in order by one task, in a single shuffle. Ids with more than
+    ``block`` updates are cut into ranges of about that many. To find them, the updates in ``log``
+    are counted if it is given: it has all accepted ones, and needs no validation.
     """
-    tracked = [c for c in WIRE_COLUMNS if c not in ("id", "starting_at_timestamp")]
+    rows = accepted.select("seq", *WIRE_COLUMNS)
+    busy = busy_matches(rows if log is None else log, block)
+    if busy is None:
+        return _versions(rows)
+    return _versions(without(rows, busy)).unionByName(_linked_versions(in_ranges(rows, busy, block)))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The versions of matches whose updates fit one task."""
+    arrival = Window.partitionBy("id").orderBy("seq")
+    # Each column is compared by itself: a struct of them would be shuffled beside them.
+    changed = [~F.col(c).eqNullSafe(F.lag(c).over(arrival)) for c in _TRACKED]
+    rows = rows.withColumns({
+        "__at": F.row_number().over(arrival),
+        "__total": F.count(F.lit(1)).over(arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "__changed": reduce(Column.__or__, changed),
+    })
+    starts = rows.where((F.col("__at") == 1) | F.col("__changed"))
+    return starts.select(
+        "id",
+        F.row_number().over(arrival).cast("long").alias("version"),
+        F.col("seq").alias("from_seq"),
+        F.lead("seq").over(arrival).alias("to_seq"),
+        (F.coalesce(F.lead("__at").over(arrival), F.col("__total") + 1) - F.col("__at")).alias("updates"),
+        *[c for c in WIRE_COLUMNS if c != "id"],
+    )
+
+
+def _linked_versions(rows: DataFrame) -> DataFrame:
+    """The versions of busy matches. Updates are compared within ranges (``__block``). A small table
+    with one row per id and range links the ranges, and versions find their successor by number, so
+    no task needs all updates of a match."""
     within = Window.partitionBy("id", "__block").orderBy("seq")
-    rows = accepted.select("seq", *WIRE_COLUMNS, F.floor(F.col("seq") / block).alias("__block"), F.struct(*tracked).alias("__state"))
-    rows = rows.withColumn("__pos", F.row_number().over(within)).withColumn(
+    rows = rows.withColumn("__state", F.struct(*_TRACKED)).withColumn("__pos", F.row_number().over(within)).withColumn(
         "__changes", ((F.col("__pos") > 1) & ~F.col("__state").eqNullSafe(F.lag("__state").over(within))).cast("long")
     )
     rows = materialize(rows.withColumn("__changed", F.sum("__changes").over(within.rowsBetween(Window.unboundedPreceding, 0))))
