match_version_history: cut busy matches into shorter ranges

Symptom: With one match holding a fifth of the log, a single task used up to 671 MB.
Evidence: A range of up to 2 million whole updates was put in order by one task. Before versions were found with one shuffle, the largest task of the same run used 252 MB.
Fix: Matches with over 250,000 updates, not 2 million, are cut into ranges, each of about that many.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 690 s, shuffle 5.36 -> 0.71 GB, spill 0.04 -> 0.00 GB, read 0.59 -> 1.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 2938 -> 2332 s, shuffle 32.78 -> 4.23 GB, spill 0.17 -> 0.00 GB, read 3.53 -> 6.70 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1443 -> 503 MB; with hot keys, at 1 GB of input CPU 697 -> 718 s, shuffle 5.39 -> 1.14 GB, spill 0.02 -> 0.00 GB, read 0.59 -> 1.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -1,7 +1,7 @@
 """Matches with more updates than one task should put in order.
 
 Steps that follow a match through the log need its updates together, in order of arrival. That is
-one shuffle by match, which suits all matches but the few with millions of updates (hot fixtures,
+one shuffle by match, which suits all matches but the few with very many updates (hot fixtures,
 defaulted ids). Those are cut into ranges of arrivals, which a small table links again.
 """
 

@@ -82,7 +82,7 @@ def daily_status_history(base: DataFrame, accepted_updates: DataFrame) -> DataFr
     return spans.where(F.col("matches") > 0).select("day", "match_status", F.col("matches").cast("long"))
 
 
-def version_history(accepted: DataFrame, block: int = 2_000_000, log: DataFrame | None = None) -> DataFrame:
+def version_history(accepted: DataFrame, block: int = 250_000, log: DataFrame | None = None) -> DataFrame:
     """Every version of every match, from accepted updates with distinct ``seq``.
 
     A version starts with the first update of an id and wherever a field other than ``id`` and
@@ -92,7 +92,8 @@ def version_history(accepted: DataFrame, block: int = 2_000_000, log: DataFrame
 
     The updates of an id are put in order by one task, in a single shuffle. Ids with more than
     ``block`` updates are cut into ranges of about that many. To find them, the updates in ``log``
-    are counted if it is given: it has all accepted ones, and needs no validation.
+    are counted if it is given: it has all accepted ones, and needs no validation. A task holds whole
+    updates here, so ranges are kept short.
     """
     rows = accepted.select("seq", *WIRE_COLUMNS)
     busy = busy_matches(rows if log is None else log, block)
